@@ -133,26 +133,22 @@ def layout_version_diff(layouts: DataFrame) -> DataFrame:
         F.struct("rule", "list_values", "min_length", "max_length", "pattern").alias("rule_def"),
         F.struct("reaction_code", "reaction_type").alias("reaction"),
     )
-    a = fields.alias("a")
-    b = fields.alias("b")
-    left = pairs.join(a, F.col("a.layout_id") == F.col("from_layout_id"))
-    right = pairs.join(b, F.col("b.layout_id") == F.col("to_layout_id"))
-    joined = left.join(
-        right,
-        (left["from_layout_id"] == right["from_layout_id"])
-        & (left["to_layout_id"] == right["to_layout_id"])
-        & (F.col("a.field") == F.col("b.field")),
-        "full_outer",
+    a = pairs.join(fields, F.col("layout_id") == F.col("from_layout_id")).select(
+        "from_layout_id", "to_layout_id", "field", *[F.col(c).alias(f"a_{c}") for c in ("field", "place", "rule_def", "reaction")]
     )
-    both = F.col("a.field").isNotNull() & F.col("b.field").isNotNull()
-    moved = both & ~F.col("a.place").eqNullSafe(F.col("b.place"))
-    rule_changed = both & ~F.col("a.rule_def").eqNullSafe(F.col("b.rule_def"))
-    reaction_changed = both & ~F.col("a.reaction").eqNullSafe(F.col("b.reaction"))
-    status = F.when(F.col("a.field").isNull(), "added").when(F.col("b.field").isNull(), "removed").otherwise("changed")
+    b = pairs.join(fields, F.col("layout_id") == F.col("to_layout_id")).select(
+        "from_layout_id", "to_layout_id", "field", *[F.col(c).alias(f"b_{c}") for c in ("field", "place", "rule_def", "reaction")]
+    )
+    joined = a.join(b, ["from_layout_id", "to_layout_id", "field"], "full_outer")
+    both = F.col("a_field").isNotNull() & F.col("b_field").isNotNull()
+    moved = both & ~F.col("a_place").eqNullSafe(F.col("b_place"))
+    rule_changed = both & ~F.col("a_rule_def").eqNullSafe(F.col("b_rule_def"))
+    reaction_changed = both & ~F.col("a_reaction").eqNullSafe(F.col("b_reaction"))
+    status = F.when(F.col("a_field").isNull(), "added").when(F.col("b_field").isNull(), "removed").otherwise("changed")
     out = joined.select(
-        F.coalesce(left["from_layout_id"], right["from_layout_id"]).alias("from_layout_id"),
-        F.coalesce(left["to_layout_id"], right["to_layout_id"]).alias("to_layout_id"),
-        F.coalesce(F.col("a.field"), F.col("b.field")).alias("field"),
+        "from_layout_id",
+        "to_layout_id",
+        "field",
         status.alias("status"),
         moved.alias("moved"),
         rule_changed.alias("rule_changed"),

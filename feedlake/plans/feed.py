@@ -20,6 +20,26 @@ from feedlake.operators.validate import FeedValidator
 from feedlake.sources.tables import FeedTables
 
 
+# Session settings feed jobs rely on.  Validation plans carry one large
+# expression per field and verdict; constraint propagation over them costs the
+# optimizer seconds per query for no gain (nothing in them is a join key), so
+# it is turned off, as Spark documents for plans with many predicates and
+# aliases.  Adaptive execution re-plans joins and aggregates from runtime sizes
+# and splits skewed join partitions.
+SESSION_SETTINGS = {
+    "spark.sql.constraintPropagation.enabled": "false",
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+}
+
+
+def configure(spark: SparkSession) -> None:
+    """Apply ``SESSION_SETTINGS`` to ``spark``."""
+    for k, v in SESSION_SETTINGS.items():
+        if spark.conf.get(k, None) != v:
+            spark.conf.set(k, v)
+
+
 class FeedJob:
     """Layers of one load over one set of feed tables under one verdict policy."""
 
@@ -27,6 +47,7 @@ class FeedJob:
         self.tables = tables
         self.policy = policy
         self.fields = tuple(fields)
+        configure(tables.lines.sparkSession)
 
     @classmethod
     def read(cls, spark: SparkSession, folder: str, policy: str = "documented") -> "FeedJob":
