@@ -195,9 +195,12 @@ class FeedValidator:
         severity = F.coalesce(F.greatest(*parts, F.lit(0)), F.lit(0)) if parts else F.lit(0)
         return F.element_at(F.array(F.lit("Load"), F.lit("Report"), F.lit("Reject")), severity + 1)
 
+    # Violation lists are built as ``array_compact(array(when(flag, struct)))``:
+    # one small branch per field, which compiles far faster than
+    # concatenating per-field arrays.
+
     def violations(self) -> Column:
         """Every failing field in layout list order as {field, rule, reaction_code, reaction}."""
-        empty = F.array().cast(VIOLATIONS_TYPE)
         branches = {}
         for lid, lay in self.layouts.items():
             checked = [f for f in lay.fields if f.checked]
@@ -205,24 +208,20 @@ class FeedValidator:
             parts = [
                 F.when(
                     F.col(self.flag_name(f.name)),
-                    F.array(
-                        F.struct(
-                            F.lit(f.name).alias("field"),
-                            F.lit(f.rule).alias("rule"),
-                            F.lit(f.reaction_code).alias("reaction_code"),
-                            F.lit(f.reaction_type).alias("reaction"),
-                        )
+                    F.struct(
+                        F.lit(f.name).alias("field"),
+                        F.lit(f.rule).alias("rule"),
+                        F.lit(f.reaction_code).alias("reaction_code"),
+                        F.lit(f.reaction_type).alias("reaction"),
                     ),
-                ).otherwise(empty)
+                )
                 for f in checked
             ]
-            branches[lid] = (key, F.concat(*parts) if parts else empty)
+            branches[lid] = (key, F.array_compact(F.array(*parts)) if parts else F.array().cast(VIOLATIONS_TYPE))
         return by_layout(branches)
 
     def failing_values(self) -> Column:
         """Every failing field with its rule and parsed value, for value-shape profiles."""
-        elem = "array<struct<field:string,rule:string,value:string>>"
-        empty = F.array().cast(elem)
         branches = {}
         for lid, lay in self.layouts.items():
             checked = [f for f in lay.fields if f.checked]
@@ -230,11 +229,12 @@ class FeedValidator:
             parts = [
                 F.when(
                     F.col(self.flag_name(f.name)),
-                    F.array(F.struct(F.lit(f.name).alias("field"), F.lit(f.rule).alias("rule"), F.col(f.name).alias("value"))),
-                ).otherwise(empty)
+                    F.struct(F.lit(f.name).alias("field"), F.lit(f.rule).alias("rule"), F.col(f.name).alias("value")),
+                )
                 for f in checked
             ]
-            branches[lid] = (key, F.concat(*parts) if parts else empty)
+            empty = F.array().cast("array<struct<field:string,rule:string,value:string>>")
+            branches[lid] = (key, F.array_compact(F.array(*parts)) if parts else empty)
         return by_layout(branches)
 
     def record_length(self) -> Column:

@@ -88,7 +88,22 @@ class FeedJob:
     @property
     def lines(self) -> DataFrame:
         """Raw lines of usable deliveries with their ``layout_id``."""
-        return dl.usable_lines(self.tables.lines, self.tables.deliveries, self.catalog)
+        return dl.usable_lines(self.spread_lines, self.tables.deliveries, self.catalog)
+
+    @cached_property
+    def spread_lines(self) -> DataFrame:
+        """The raw lines, spread over at least the session's default parallelism.
+
+        Validation is CPU-bound per line.  A large feed arrives as many file
+        splits and is used as read; a feed stored as a few large row groups
+        would otherwise be validated by a few tasks, so it is hash-partitioned
+        on (delivery_id, line_no), which also spreads one very large delivery.
+        """
+        lines = self.tables.lines
+        want = self.spark.sparkContext.defaultParallelism
+        if lines.rdd.getNumPartitions() >= want:
+            return lines
+        return lines.repartition(want, "delivery_id", "line_no")
 
     @property
     def parsed(self) -> DataFrame:
