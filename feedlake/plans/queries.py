@@ -19,7 +19,7 @@ from feedlake.operators import deliveries as dl
 from feedlake.operators import layouts as lo
 from feedlake.operators import members as mb
 from feedlake.operators import quality as qa
-from feedlake.operators import refine, sketches
+from feedlake.operators import profiling, refine, sketches
 from feedlake.operators.validate import KEYS, FeedValidator
 from feedlake.plans import medallion
 from feedlake.plans.feed import FeedJob
@@ -379,3 +379,18 @@ def approx_field_cardinality(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_heavy_groups(spark: SparkSession, folder: str) -> DataFrame:
     return sketches.approx_heavy_groups(_job(spark, folder).parsed)
+
+
+# ---- operations profiles ------------------------------------------------------
+
+
+def layout_inference(spark: SparkSession, folder: str) -> DataFrame:
+    """Proposed field boundaries of deliveries without a usable layout, with the closest known layout."""
+    job = _job(spark, folder)
+    return profiling.layout_inference(job.spread_lines, job.quarantine, lo.layout_fields(job.tables.layouts))
+
+
+def delivery_anomaly_detection(spark: SparkSession, folder: str) -> DataFrame:
+    """Deliveries whose defect rates depart from their sender's usual deliveries."""
+    job = _job(spark, folder)
+    return profiling.delivery_anomalies(profiling.delivery_defect_profile(job.lines, job.validator), job.manifest)
