@@ -9,22 +9,24 @@ from pyspark.sql import functions as F
 def approx_field_cardinality(parsed: DataFrame, fields, rsd: float = 0.01, exact_below: int = 2_000) -> DataFrame:
     """Estimated distinct non-blank values per field.
 
-    One pass of HyperLogLog sketches for all fields (a few kilobytes of state
-    per task, merged in one small exchange).  Fields whose estimate is small get
-    an exact distinct count in a second pass restricted to those fields, whose
-    values are few by construction; large fields keep the estimate.
+    Values are unpivoted to (field, value) and one HyperLogLog sketch is kept
+    per field (a few kilobytes of state per task, merged in one small
+    exchange).  Fields whose estimate is small get an exact distinct count in a
+    second pass restricted to those fields, whose values are few by
+    construction; large fields keep the estimate.
     """
     fields = list(fields)
-    nb = {f: F.when(F.col(f) != "", F.col(f)) for f in fields}
-    est = parsed.agg(*[F.approx_count_distinct(nb[f], rsd).alias(f) for f in fields]).collect()[0].asDict()
-    small = [f for f in fields if est[f] < exact_below]
     spark = parsed.sparkSession
+    values = parsed.select(*fields).unpivot([], fields, "field", "value").where(F.col("value") != "")
+    est = {r["field"]: r["est"] for r in values.groupBy("field").agg(F.approx_count_distinct("value", rsd).alias("est")).collect()}
+    small = [f for f in fields if est.get(f, 0) < exact_below]
     rows = [(f, float(est[f])) for f in fields if f not in small]
     approx = spark.createDataFrame(rows, "field string, approx_distinct double")
     if not small:
         return approx
-    exact = parsed.select(*small).unpivot([], small, "field", "value").where(F.col("value") != "")
-    exact = exact.groupBy("field").agg(F.count_distinct("value").cast("double").alias("approx_distinct"))
+    exact = values.where(F.col("field").isin(small)).groupBy("field").agg(
+        F.count_distinct("value").cast("double").alias("approx_distinct")
+    )
     # A field with only blanks has no row in the exact pass.
     zero = spark.createDataFrame([(f, 0.0) for f in small], "field string, approx_distinct double")
     exact = zero.join(exact, "field", "left_anti").unionByName(exact)
