@@ -260,3 +260,20 @@ def member_identity_clusters(records: DataFrame, max_rounds: int = 64) -> DataFr
     sized = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
     out = keys.join(labels, "k").join(sized, "label").where(F.col("cluster_size") >= 2)
     return out.select(*MEMBER, F.col("label").alias("cluster_id"), "cluster_size")
+
+
+def coverage_gaps(spans: DataFrame) -> DataFrame:
+    """Uncovered days between a member's consecutive coverage spans.
+
+    One row per gap: the first and last uncovered day and their count, for
+    eligibility follow-up.  Spans come from ``coverage_spans`` and never touch,
+    so every pair of consecutive spans leaves a gap of at least one day.
+    """
+    w = Window.partitionBy(*MEMBER).orderBy("span_start")
+    prev_end = F.lag("span_end").over(w)
+    gaps = spans.select(
+        *MEMBER,
+        F.date_add(prev_end, 1).alias("gap_start"),
+        F.date_sub(F.col("span_start"), 1).alias("gap_end"),
+    ).where(F.col("gap_start").isNotNull())
+    return gaps.withColumn("gap_days", (F.datediff("gap_end", "gap_start") + 1).cast("int"))

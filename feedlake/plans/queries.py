@@ -394,3 +394,8 @@ def delivery_anomaly_detection(spark: SparkSession, folder: str) -> DataFrame:
     """Deliveries whose defect rates depart from their sender's usual deliveries."""
     job = _job(spark, folder)
     return profiling.delivery_anomalies(profiling.delivery_defect_profile(job.lines, job.validator), job.manifest)
+
+
+def coverage_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Uncovered days between each member's coverage spans."""
+    return mb.coverage_gaps(mb.coverage_spans(_records(_job(spark, folder))))

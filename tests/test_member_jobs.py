@@ -106,6 +106,21 @@ def test_coverage_spans(records, recs_pd):
     assert got == want
 
 
+def test_coverage_gaps_lie_between_spans(records):
+    spans = mb.coverage_spans(records)
+    gaps = mb.coverage_gaps(spans).collect()
+    by_member = defaultdict(list)
+    for r in spans.collect():
+        by_member[(r.client_name, r.memberId)].append((r.span_start, r.span_end))
+    want = set()
+    for k, ss in by_member.items():
+        ss.sort()
+        for (s1, e1), (s2, e2) in zip(ss, ss[1:]):
+            want.add((k[0], k[1], e1 + dt.timedelta(days=1), s2 - dt.timedelta(days=1), (s2 - e1).days - 1))
+    assert {(g.client_name, g.memberId, g.gap_start, g.gap_end, g.gap_days) for g in gaps} == want
+    assert all(g.gap_days >= 1 for g in gaps)
+
+
 def test_identity_clusters(records, recs_pd):
     parent = {}
 
