@@ -65,28 +65,65 @@ def _fields_struct(prefix: str = "") -> Column:
 
 
 def member_history_scd2(records: DataFrame) -> DataFrame:
-    """One row per member version; a version starts when any of the 16 fields changes."""
-    w = Window.partitionBy(*MEMBER).orderBy(*ORDER)
-    marked = records.select(
-        *MEMBER,
-        *ORDER,
-        *PAYLOAD,
-        _fields_struct().alias("_f"),
-    ).withColumn("_prev", F.lag("_f").over(w))
-    starts = marked.where(F.col("_prev").isNull() | ~F.col("_prev").eqNullSafe(F.col("_f")))
-    starts = starts.withColumn("version", F.row_number().over(w).cast("int"))
-    w2 = Window.partitionBy(*MEMBER).orderBy("version")
-    out = starts.withColumn("valid_to", F.lead("effective_date").over(w2))
-    return out.select(
-        *MEMBER,
-        "version",
-        F.col("effective_date").alias("valid_from"),
-        "valid_to",
-        "delivery_id",
-        "line_no",
-        *PAYLOAD,
+    """One row per member version; a version starts when any of the 16 fields changes.
+
+    Built in two levels so that no task holds all records of one member: a
+    member's records inside one delivery share everything in the record order
+    but the line number, so changes inside a delivery are found by a window
+    keyed by (member, delivery); each delivery's first and last record (a
+    partial aggregate) then decide, in a window over the member's deliveries
+    only, whether the delivery opens a version, how many versions precede it,
+    and when the last version it opens ends.
+    """
+    rec = records.select(*MEMBER, *ORDER, *PAYLOAD, _fields_struct().alias("_f"))
+    inner = Window.partitionBy(*MEMBER, "delivery_id").orderBy("line_no")
+    changed = F.col("_prev").isNotNull() & ~F.col("_prev").eqNullSafe(F.col("_f"))
+    rec = rec.withColumn("_prev", F.lag("_f").over(inner)).withColumn("_chg", changed.cast("int"))
+    rec = rec.withColumn("_k", F.sum("_chg").over(inner.rowsBetween(Window.unboundedPreceding, 0)))
+
+    per_delivery = records.groupBy(*MEMBER, "delivery_id").agg(
+        F.max("effective_date").alias("effective_date"),
+        F.max("received_at").alias("received_at"),
+        F.min("line_no").alias("first_line"),
+        F.min_by(_fields_struct(), "line_no").alias("_first"),
+        F.max_by(_fields_struct(), "line_no").alias("_last"),
+    )
+    in_delivery = rec.groupBy(*MEMBER, "delivery_id").agg(F.sum("_chg").alias("n_in"))
+    wd = Window.partitionBy(*MEMBER).orderBy("effective_date", "received_at", "delivery_id")
+    d = per_delivery.join(in_delivery, [*MEMBER, "delivery_id"])
+    prev_last = F.lag("_last").over(wd)
+    d = d.withColumn("_opens", (prev_last.isNull() | ~prev_last.eqNullSafe(F.col("_first"))).cast("int"))
+    d = d.withColumn("n_starts", F.col("_opens") + F.col("n_in"))
+    d = d.withColumn("offset", F.coalesce(F.sum("n_starts").over(wd.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+    d = d.withColumn(
+        "next_eff",
+        F.first(F.when(F.col("n_starts") > 0, F.col("effective_date")), ignorenulls=True).over(
+            wd.rowsBetween(1, Window.unboundedFollowing)
+        ),
     )
 
+    def versions(df: DataFrame, version, line_no, fields) -> DataFrame:
+        last = version == F.col("offset") + F.col("n_starts")
+        return df.select(
+            *MEMBER,
+            version.cast("int").alias("version"),
+            F.col("effective_date").alias("valid_from"),
+            F.when(last, F.col("next_eff")).otherwise(F.col("effective_date")).alias("valid_to"),
+            "delivery_id",
+            line_no.alias("line_no"),
+            *[fields[f].alias(f) for f in PAYLOAD],
+        )
+
+    opening = versions(
+        d.where(F.col("_opens") == 1), F.col("offset") + 1, F.col("first_line"), {f: F.col(f"_first.{f}") for f in PAYLOAD}
+    )
+    keys = d.select(*MEMBER, "delivery_id", "effective_date", "_opens", "n_starts", "offset", "next_eff")
+    inside = rec.where(F.col("_chg") == 1).select(*MEMBER, "delivery_id", "line_no", "_k", *PAYLOAD).join(keys, [*MEMBER, "delivery_id"])
+    within = versions(
+        inside, F.col("offset") + F.col("_opens") + F.col("_k"), F.col("line_no"), {f: F.col(f) for f in PAYLOAD}
+    )
+    return opening.unionByName(within)
+
 
 def _per_delivery_last(records: DataFrame) -> DataFrame:
     """Each member's last record within each delivery."""
@@ -149,8 +186,16 @@ def monthly_enrollment_by_plan(
     interval, so the work is linear in records times months, with no per-month
     re-scan of the data.
     """
-    w = Window.partitionBy(*MEMBER).orderBy(*ORDER)
-    cur = records.select(*MEMBER, *ORDER, "plan", "effectiveDate", "terminationDate")
+    # Records of one delivery share its effective date, so only each delivery's
+    # last record per member can ever be current: reduce to those first
+    # (partial aggregation), then order a member's deliveries.
+    per_delivery = records.groupBy(*MEMBER, "delivery_id").agg(
+        F.max("effective_date").alias("effective_date"),
+        F.max("received_at").alias("received_at"),
+        F.max_by(F.struct("plan", "effectiveDate", "terminationDate"), "line_no").alias("r"),
+    )
+    w = Window.partitionBy(*MEMBER).orderBy("effective_date", "received_at", "delivery_id")
+    cur = per_delivery.select(*MEMBER, "effective_date", "received_at", "delivery_id", "r.*")
     # The record is current for month ends M with effective_date <= M < the next
     # record's effective date.  With month index m of M, that is
     # index(effective_date) <= m <= index(next) - 1.
@@ -196,6 +241,9 @@ def coverage_spans(records: DataFrame) -> DataFrame:
         & F.col("terminationDate").isNotNull()
         & (F.col("effectiveDate") <= F.col("terminationDate"))
     ).select(*MEMBER, F.col("effectiveDate").alias("s"), F.col("terminationDate").alias("e"))
+    # Repeated ranges (the same record in many deliveries) collapse map-side
+    # first, so a member's window holds each distinct range once.
+    ranges = ranges.dropDuplicates([*MEMBER, "s", "e"])
     w = Window.partitionBy(*MEMBER).orderBy("s", "e")
     prior_end = F.max("e").over(w.rowsBetween(Window.unboundedPreceding, -1))
     starts = ranges.withColumn("_new", F.when(prior_end.isNull() | (F.col("s") > F.date_add(prior_end, 1)), 1).otherwise(0))

@@ -217,3 +217,26 @@ def test_out_of_order_and_resent(job):
             want[d] = (first, by_delivery.get(d, {}) == by_delivery.get(first, {}))
     got = {r.delivery_id: (r.first_delivery_id, r.same_lines) for r in dl.resent_deliveries(job.tables.deliveries, job.tables.lines).collect()}
     assert got == want
+
+
+def test_history_versions_inside_and_across_deliveries(spark):
+    # Made-up records of one member: changes inside a delivery, a change back,
+    # and a later delivery repeating the last value.
+    rows = []
+    plans = [(1, 1, "A"), (1, 2, "A"), (1, 3, "B"), (1, 4, "A"), (2, 1, "A"), (2, 2, "C"), (3, 1, "C"), (3, 2, "C")]
+    for d, line, plan in plans:
+        r = {f: "x" for f in MEMBER_FIELDS}
+        r.update(memberId="M1", plan=plan, dateOfBirth=None, effectiveDate=None, terminationDate=None)
+        rows.append(dict(r, client_name="ACME", delivery_id=d, line_no=line, effective_date=dt.date(2024, d, 1), received_at=dt.datetime(2024, d, 2)))
+    schema = "client_name string, delivery_id bigint, line_no int, effective_date date, received_at timestamp, " + ", ".join(
+        f"{f} {'date' if f in ('dateOfBirth', 'effectiveDate', 'terminationDate') else 'string'}" for f in MEMBER_FIELDS
+    )
+    df = spark.createDataFrame([tuple(r[c.split()[0]] for c in schema.split(", ")) for r in rows], schema)
+    got = [(r.version, r.valid_from, r.valid_to, r.delivery_id, r.line_no, r.plan) for r in mb.member_history_scd2(df).orderBy("version").collect()]
+    d = dt.date
+    assert got == [
+        (1, d(2024, 1, 1), d(2024, 1, 1), 1, 1, "A"),
+        (2, d(2024, 1, 1), d(2024, 1, 1), 1, 3, "B"),
+        (3, d(2024, 1, 1), d(2024, 2, 1), 1, 4, "A"),
+        (4, d(2024, 2, 1), None, 2, 2, "C"),
+    ]
