@@ -80,17 +80,20 @@ def member_history_scd2(records: DataFrame) -> DataFrame:
     changed = F.col("_prev").isNotNull() & ~F.col("_prev").eqNullSafe(F.col("_f"))
     rec = rec.withColumn("_prev", F.lag("_f").over(inner)).withColumn("_chg", changed.cast("int"))
     rec = rec.withColumn("_k", F.sum("_chg").over(inner.rowsBetween(Window.unboundedPreceding, 0)))
+    # Both the per-delivery summary and the in-delivery starts read this frame;
+    # materialising it once keeps the input (and its shuffle) from running twice.
+    rec = checkpoint(rec)
 
-    per_delivery = records.groupBy(*MEMBER, "delivery_id").agg(
+    # Same keys as the window above, so this aggregate needs no further exchange.
+    d = rec.groupBy(*MEMBER, "delivery_id").agg(
         F.max("effective_date").alias("effective_date"),
         F.max("received_at").alias("received_at"),
         F.min("line_no").alias("first_line"),
-        F.min_by(_fields_struct(), "line_no").alias("_first"),
-        F.max_by(_fields_struct(), "line_no").alias("_last"),
+        F.min_by("_f", "line_no").alias("_first"),
+        F.max_by("_f", "line_no").alias("_last"),
+        F.sum("_chg").alias("n_in"),
     )
-    in_delivery = rec.groupBy(*MEMBER, "delivery_id").agg(F.sum("_chg").alias("n_in"))
     wd = Window.partitionBy(*MEMBER).orderBy("effective_date", "received_at", "delivery_id")
-    d = per_delivery.join(in_delivery, [*MEMBER, "delivery_id"])
     prev_last = F.lag("_last").over(wd)
     d = d.withColumn("_opens", (prev_last.isNull() | ~prev_last.eqNullSafe(F.col("_first"))).cast("int"))
     d = d.withColumn("n_starts", F.col("_opens") + F.col("n_in"))
