@@ -12,9 +12,9 @@ Two verdict policies are supported:
     Each failing rule's own reaction decides: any failing ``Reject Record``
     rule rejects, any other failure reports.  Dates need years 0001-9999.
 ``compat``
-    The coded behaviour of the original job: the last failing field's code is
-    the status, and the layout's last listed field decides reject or report for
-    every failure.  Dates of year 0000 pass.
+    The status is the last failing field's code, and the layout's last listed
+    field alone decides reject or report for every failure, as older loads of
+    these feeds did.  Dates of year 0000 pass.
 """
 
 from __future__ import annotations

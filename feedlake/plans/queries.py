@@ -44,7 +44,7 @@ def member_feed_medallion(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def member_feed_medallion_compat(spark: SparkSession, folder: str) -> DataFrame:
-    """Whole load under the coded policy of the original job; returns gold."""
+    """Whole load under the compat policy (the last listed field decides); returns gold."""
     job = _job(spark, folder, "compat")
     return medallion.run_medallion(job, medallion.LoadFolders.under(new_run_folder(spark, "medallion-compat")))
 
