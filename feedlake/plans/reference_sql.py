@@ -266,3 +266,47 @@ SELECT u.delivery_id,
 FROM usable u LEFT JOIN h USING (delivery_id)
 WHERE NOT (coalesce(h.b, false) AND coalesce(h.s, false) AND coalesce(h.g, false) AND coalesce(h.d, false))
 """
+
+# Compat verdicts: year 0000 passes the date rule (year 0 is a leap year, like
+# 2000), the status is the last failing field's code, and the layout's last
+# listed field decides between reject and report.
+COMPAT_VERDICTS_SQL = FEED_BASE + """,
+compat_cells AS (
+    SELECT *,
+        CASE WHEN rule = 'date' THEN NOT coalesce(
+                regexp_full_match(v, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+                AND try_strptime(CASE WHEN substr(v, 1, 4) = '0000' THEN '2000' || substr(v, 5) ELSE v END, '%Y-%m-%d') IS NOT NULL,
+                false)
+             ELSE fails END AS cfails
+    FROM judged_cells
+),
+last_field AS (
+    SELECT layout_id, arg_max(reaction_type = 'Reject Record' AND rule <> 'optional', field_order) AS last_rejects
+    FROM fields GROUP BY layout_id
+),
+compat_last AS (
+    SELECT delivery_id, line_no, layout_id, max(field_order) FILTER (WHERE cfails) AS last_fail
+    FROM compat_cells GROUP BY delivery_id, line_no, layout_id
+),
+compat AS (
+    SELECT c.delivery_id, c.line_no, coalesce(jc.reaction_code, '') AS validation_status, lf.last_rejects
+    FROM compat_last c
+    JOIN last_field lf USING (layout_id)
+    LEFT JOIN judged_cells jc
+      ON jc.delivery_id = c.delivery_id AND jc.line_no = c.line_no AND jc.field_order = c.last_fail
+)
+"""
+
+COMPAT_DISPOSITION_SQL = COMPAT_VERDICTS_SQL + """
+SELECT delivery_id, line_no, validation_status,
+    CASE WHEN validation_status = '' THEN 'Load' WHEN last_rejects THEN 'Reject' ELSE 'Report' END AS reaction_type
+FROM compat
+"""
+
+# Lines whose documented and compat verdicts differ.
+POLICY_DIFF_SQL = COMPAT_VERDICTS_SQL + """
+SELECT v.delivery_id, v.line_no, v.reaction_type AS documented,
+    CASE WHEN c.validation_status = '' THEN 'Load' WHEN c.last_rejects THEN 'Reject' ELSE 'Report' END AS compat
+FROM verdicts v JOIN compat c USING (delivery_id, line_no)
+WHERE v.reaction_type <> CASE WHEN c.validation_status = '' THEN 'Load' WHEN c.last_rejects THEN 'Reject' ELSE 'Report' END
+"""

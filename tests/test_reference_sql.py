@@ -30,6 +30,8 @@ CASES = [
     ("resume_plan", q.resume_plan, R.RESUME_PLAN_SQL),
     ("bronze_to_silver", q.bronze_to_silver, R.SILVER_ROWS_SQL),
     ("cast_dates", q.cast_dates, R.TYPED_DATES_SQL),
+    ("disposition_compat", q.disposition_compat, R.COMPAT_DISPOSITION_SQL),
+    ("policy_verdict_diff", q.policy_verdict_diff, R.POLICY_DIFF_SQL),
 ]
 
 
