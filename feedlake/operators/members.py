@@ -279,14 +279,17 @@ def approx_distinct_members_by_client(records: DataFrame, rsd: float = 0.01) ->
     )
 
 
-def member_identity_clusters(records: DataFrame, max_rounds: int = 64) -> DataFrame:
+def member_identity_clusters(records: DataFrame) -> DataFrame:
     """Member keys linked through shared social security numbers, as connected sets.
 
     Minimum-label propagation on the bipartite key/SSN graph: every round sends
     each SSN the smallest label of its keys and each key the smallest label of
-    its SSNs, until no label changes.  Labels are checkpointed every round so
-    the lineage stays short; a very common SSN is only aggregated (partial
-    aggregation) and joined, never collected.
+    its SSNs, then lets each key adopt its label's own label (pointer
+    jumping), so long chains settle in about log(diameter) rounds.  Rounds
+    repeat until no label changes; labels only ever decrease, so this ends.
+    Labels are checkpointed every round so the lineage stays short; a very
+    common SSN is only aggregated (partial aggregation) and joined, never
+    collected, and adaptive execution splits its skewed join partition.
     """
     key = F.concat_ws("|", "client_name", "memberId")
     edges = (
@@ -296,17 +299,17 @@ def member_identity_clusters(records: DataFrame, max_rounds: int = 64) -> DataFr
     )
     edges = checkpoint(edges)
     labels = checkpoint(edges.groupBy("k").agg(F.min("k").alias("label")))
-    for _ in range(max_rounds):
+    while True:
         ssn_label = edges.join(labels, "k").groupBy("ssn").agg(F.min("label").alias("sl"))
         key_best = edges.join(ssn_label, "ssn").groupBy("k").agg(F.min("sl").alias("nl"))
         nxt = labels.join(key_best, "k", "left").select("k", F.least("label", F.coalesce("nl", "label")).alias("label"))
+        hop = nxt.select(F.col("k").alias("label"), F.col("label").alias("label_of_label"))
+        nxt = nxt.join(hop, "label", "left").select("k", F.least("label", F.coalesce("label_of_label", "label")).alias("label"))
         nxt = checkpoint(nxt)
         changed = nxt.join(labels.withColumnRenamed("label", "old"), "k").where(F.col("label") != F.col("old")).limit(1).count()
         labels = nxt
         if changed == 0:
             break
-    else:
-        raise RuntimeError(f"member clusters did not settle within {max_rounds} rounds")
     keys = edges.select(*MEMBER, "k").dropDuplicates(["k"])
     sized = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
     out = keys.join(labels, "k").join(sized, "label").where(F.col("cluster_size") >= 2)

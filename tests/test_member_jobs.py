@@ -240,3 +240,13 @@ def test_history_versions_inside_and_across_deliveries(spark):
         (3, d(2024, 1, 1), d(2024, 2, 1), 1, 4, "A"),
         (4, d(2024, 2, 1), None, 2, 2, "C"),
     ]
+
+
+def test_identity_clusters_on_a_long_chain(spark):
+    # Made-up keys linked in a chain of 40 shared numbers, plus a lone key.
+    rows = [("C", f"M{i:03d}", f"S{i:03d}") for i in range(41)] + [("C", f"M{i + 1:03d}", f"S{i:03d}") for i in range(40)]
+    rows.append(("D", "LONE", "S999"))
+    df = spark.createDataFrame(rows, "client_name string, memberId string, socialSecurityNumber string")
+    got = mb.member_identity_clusters(df).collect()
+    assert len(got) == 41
+    assert {r.cluster_id for r in got} == {"C|M000"} and {r.cluster_size for r in got} == {41}
