@@ -310,3 +310,72 @@ SELECT v.delivery_id, v.line_no, v.reaction_type AS documented,
 FROM verdicts v JOIN compat c USING (delivery_id, line_no)
 WHERE v.reaction_type <> CASE WHEN c.validation_status = '' THEN 'Load' WHEN c.last_rejects THEN 'Reject' ELSE 'Report' END
 """
+
+# Manifest with dates and instants as ISO-8601 UTC text.
+ISO_MANIFEST_SQL = """
+SELECT DISTINCT delivery_id, client_name, file_name, layout_id,
+    strftime(business_date, '%Y-%m-%dT00:00:00.000Z') AS business_date,
+    strftime(timezone('UTC', received_at), '%Y-%m-%dT%H:%M:%S.%gZ') AS received_at
+FROM feed_deliveries
+"""
+
+# Framing and encoding defects per usable delivery.
+LINE_HYGIENE_SQL = FEED_BASE + """,
+rec AS (SELECT layout_id, max(position + length - 1) AS rec_len FROM fields GROUP BY layout_id)
+SELECT u.delivery_id, count(l.line_no) AS lines,
+    count(*) FILTER (WHERE starts_with(l.value, chr(65279))) AS with_bom,
+    count(*) FILTER (WHERE ends_with(l.value, chr(13))) AS with_cr,
+    count(*) FILTER (WHERE trim(l.clean, ' ') = '') AS blank,
+    count(*) FILTER (WHERE length(l.clean) < r.rec_len) AS short,
+    count(*) FILTER (WHERE length(l.clean) > r.rec_len) AS long,
+    count(*) FILTER (WHERE contains(l.value, chr(9))) AS with_tab,
+    count(*) FILTER (WHERE regexp_matches(l.value, '[^\\x00-\\x7F]')) AS non_ascii
+FROM usable u JOIN rec r USING (layout_id) LEFT JOIN lines l USING (delivery_id)
+GROUP BY u.delivery_id
+"""
+
+# Blanks, distinct values and length range per field over all parsed lines.
+FIELD_PROFILE_SQL = FEED_BASE + """
+SELECT field, count(*) AS lines,
+    count(*) FILTER (WHERE v = '') AS blank,
+    count(DISTINCT v) FILTER (WHERE v <> '') AS distinct_values,
+    min(length(v)) FILTER (WHERE v <> '') AS min_length,
+    max(length(v)) FILTER (WHERE v <> '') AS max_length
+FROM cells GROUP BY field
+"""
+
+# Lines, rejects, reports and reject rate per sender and business month.
+REJECT_RATE_SQL = FEED_BASE + """
+SELECT u.client_name,
+    date_trunc('month', coalesce(u.business_date, CAST(timezone('UTC', u.received_at) AS DATE)))::DATE AS month,
+    count(*) AS lines,
+    count(*) FILTER (WHERE v.reaction_type = 'Reject') AS rejected,
+    count(*) FILTER (WHERE v.reaction_type = 'Report') AS reported,
+    count(*) FILTER (WHERE v.reaction_type = 'Reject') / count(*) AS reject_rate
+FROM verdicts v JOIN usable u USING (delivery_id)
+GROUP BY ALL
+"""
+
+# Violations and affected lines per sender and reaction code.
+REACTION_CODES_SQL = FEED_BASE + """
+SELECT u.client_name, jc.reaction_code, count(*) AS violations,
+    count(DISTINCT (jc.delivery_id, jc.line_no)) AS lines
+FROM judged_cells jc JOIN usable u USING (delivery_id)
+WHERE jc.fails
+GROUP BY ALL
+"""
+
+# Shapes of failing values: digits to 9, letters to A.
+VALUE_SHAPES_SQL = FEED_BASE + """
+SELECT field, rule, regexp_replace(regexp_replace(v, '[0-9]', '9', 'g'), '\\pL', 'A', 'g') AS shape, count(*) AS occurrences
+FROM judged_cells WHERE fails
+GROUP BY ALL
+"""
+
+# Member ids on two or more lines of one delivery.
+DUPLICATE_MEMBERS_SQL = FEED_BASE + """
+SELECT c.delivery_id, c.v AS "memberId", count(*) AS lines, count(DISTINCT l.clean) AS distinct_lines
+FROM cells c JOIN lines l USING (delivery_id, line_no)
+WHERE c.field = 'memberId' AND c.v <> ''
+GROUP BY ALL HAVING count(*) >= 2
+"""

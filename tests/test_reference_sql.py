@@ -32,6 +32,13 @@ CASES = [
     ("cast_dates", q.cast_dates, R.TYPED_DATES_SQL),
     ("disposition_compat", q.disposition_compat, R.COMPAT_DISPOSITION_SQL),
     ("policy_verdict_diff", q.policy_verdict_diff, R.POLICY_DIFF_SQL),
+    ("format_temporal_iso", q.format_temporal_iso, R.ISO_MANIFEST_SQL),
+    ("line_hygiene_counts", q.line_hygiene_counts, R.LINE_HYGIENE_SQL),
+    ("field_profile", q.field_profile, R.FIELD_PROFILE_SQL),
+    ("reject_rate_by_client_month", q.reject_rate_by_client_month, R.REJECT_RATE_SQL),
+    ("reaction_code_counts", q.reaction_code_counts, R.REACTION_CODES_SQL),
+    ("invalid_value_shapes", q.invalid_value_shapes, R.VALUE_SHAPES_SQL),
+    ("duplicate_member_ids", q.duplicate_member_ids, R.DUPLICATE_MEMBERS_SQL),
 ]
 
 
