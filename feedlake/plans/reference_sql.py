@@ -379,3 +379,66 @@ FROM cells c JOIN lines l USING (delivery_id, line_no)
 WHERE c.field = 'memberId' AND c.v <> ''
 GROUP BY ALL HAVING count(*) >= 2
 """
+
+_STATE_COLS = ", ".join(
+    ["client_name", '"memberId"', "delivery_id", "line_no", "effective_date"] + [f'"{f}"' for f in MEMBER_FIELDS if f != "memberId"]
+)
+
+# Gold records with a member id, their sender and effective date.
+MEMBER_RECORDS_BASE = FEED_BASE + f""",
+wide AS (
+    SELECT delivery_id, line_no,
+        {_WIDE}
+    FROM cells GROUP BY delivery_id, line_no
+),
+gold AS (
+    SELECT w.* REPLACE ({_DATE_CAST})
+    FROM wide w JOIN verdicts v USING (delivery_id, line_no)
+    WHERE v.reaction_type <> 'Reject'
+),
+records AS (
+    SELECT g.*, u.client_name, u.received_at,
+        coalesce(u.business_date, CAST(timezone('UTC', u.received_at) AS DATE)) AS effective_date
+    FROM gold g JOIN usable u USING (delivery_id)
+    WHERE g."memberId" <> ''
+)
+"""
+
+_LATEST = """
+    SELECT * FROM records
+    QUALIFY row_number() OVER (PARTITION BY client_name, "memberId"
+        ORDER BY effective_date DESC, received_at DESC, delivery_id DESC, line_no DESC) = 1
+"""
+
+# Each member's last gold record.
+LATEST_MEMBER_SQL = MEMBER_RECORDS_BASE + f"""
+SELECT {_STATE_COLS} FROM ({_LATEST})
+"""
+
+# Members whose last record known on 2025-06-30 covers that day.
+ACTIVE_COVERAGE_SQL = MEMBER_RECORDS_BASE + """
+SELECT client_name, "memberId", "groupId", plan, "effectiveDate", "terminationDate"
+FROM (
+    SELECT * FROM records WHERE effective_date <= DATE '2025-06-30'
+    QUALIFY row_number() OVER (PARTITION BY client_name, "memberId"
+        ORDER BY effective_date DESC, received_at DESC, delivery_id DESC, line_no DESC) = 1
+)
+WHERE "effectiveDate" <= DATE '2025-06-30' AND DATE '2025-06-30' <= "terminationDate"
+"""
+
+# Members and members active on 2025-12-31 per employer group.
+GROUP_ENROLLMENT_SQL = MEMBER_RECORDS_BASE + f"""
+SELECT "groupId", count(*) AS members,
+    count(*) FILTER (WHERE "effectiveDate" <= DATE '2025-12-31' AND DATE '2025-12-31' <= "terminationDate") AS active_members
+FROM ({_LATEST}) GROUP BY "groupId"
+"""
+
+# Members per family by relationship code.
+FAMILY_ROSTER_SQL = MEMBER_RECORDS_BASE + f"""
+SELECT client_name, "familyId", count(*) AS members,
+    count(*) FILTER (WHERE relationship = '1') AS subscribers,
+    count(*) FILTER (WHERE relationship = '2') AS spouses,
+    count(*) FILTER (WHERE relationship = 'X') AS dependents,
+    count(*) FILTER (WHERE relationship IS NULL OR relationship NOT IN ('1', '2', 'X')) AS other_codes
+FROM ({_LATEST}) GROUP BY ALL
+"""

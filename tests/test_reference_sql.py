@@ -39,6 +39,11 @@ CASES = [
     ("reaction_code_counts", q.reaction_code_counts, R.REACTION_CODES_SQL),
     ("invalid_value_shapes", q.invalid_value_shapes, R.VALUE_SHAPES_SQL),
     ("duplicate_member_ids", q.duplicate_member_ids, R.DUPLICATE_MEMBERS_SQL),
+    ("latest_member_state", q.latest_member_state, R.LATEST_MEMBER_SQL),
+    ("gold_upsert_by_member", q.gold_upsert_by_member, R.LATEST_MEMBER_SQL),
+    ("active_coverage_on_date", q.active_coverage_on_date, R.ACTIVE_COVERAGE_SQL),
+    ("group_enrollment_counts", q.group_enrollment_counts, R.GROUP_ENROLLMENT_SQL),
+    ("family_roster", q.family_roster, R.FAMILY_ROSTER_SQL),
 ]
 
 
