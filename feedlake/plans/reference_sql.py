@@ -442,3 +442,93 @@ SELECT client_name, "familyId", count(*) AS members,
     count(*) FILTER (WHERE relationship IS NULL OR relationship NOT IN ('1', '2', 'X')) AS other_codes
 FROM ({_LATEST}) GROUP BY ALL
 """
+
+_STRUCT = "struct_pack(" + ", ".join(f'"{f}" := "{f}"' for f in MEMBER_FIELDS) + ")"
+_PAYLOAD = ", ".join(f'"{f}"' for f in MEMBER_FIELDS if f != "memberId")
+_ORDER = "effective_date, received_at, delivery_id, line_no"
+
+# Bronze keys wrapped with source file, line hash, layout labels and a fixed run stamp.
+BRONZE_METADATA_SQL = FEED_BASE + """
+SELECT l.delivery_id, l.line_no, u.file_name AS _source_file, sha256(l.value) AS _record_hash,
+    json_extract_string(fl.layout_json, '$.clientName') AS _client_name,
+    json_extract_string(fl.layout_json, '$.memberFileLayout[0].recordType') AS _record_type,
+    1::BIGINT AS _run_id, TIMESTAMP '2025-01-01 00:00:00' AS _ingested_at
+FROM lines l JOIN usable u USING (delivery_id) JOIN feed_layouts fl ON fl.layout_id = u.layout_id
+"""
+
+# First five rejected lines per validation status.
+REJECT_EXAMPLES_SQL = FEED_BASE + """
+SELECT validation_status, row_number() OVER (PARTITION BY validation_status ORDER BY delivery_id, line_no) AS rank,
+    delivery_id, line_no
+FROM verdicts WHERE reaction_type = 'Reject'
+QUALIFY rank <= 5
+"""
+
+# Coverage ranges merged where they overlap or touch.
+COVERAGE_SPANS_SQL = MEMBER_RECORDS_BASE + """,
+ranges AS (
+    SELECT DISTINCT client_name, "memberId", "effectiveDate" AS s, "terminationDate" AS e FROM records
+    WHERE "effectiveDate" IS NOT NULL AND "terminationDate" IS NOT NULL AND "effectiveDate" <= "terminationDate"
+),
+marked AS (
+    SELECT *, max(e) OVER (PARTITION BY client_name, "memberId" ORDER BY s, e
+        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior_end
+    FROM ranges
+),
+grouped AS (
+    SELECT *, sum(CASE WHEN prior_end IS NULL OR s > prior_end + 1 THEN 1 ELSE 0 END)
+        OVER (PARTITION BY client_name, "memberId" ORDER BY s, e ROWS UNBOUNDED PRECEDING) AS g
+    FROM marked
+)
+SELECT client_name, "memberId", min(s) AS span_start, max(e) AS span_end FROM grouped GROUP BY client_name, "memberId", g
+"""
+
+# One row per member version.
+MEMBER_HISTORY_SQL = MEMBER_RECORDS_BASE + f""",
+ordered AS (
+    SELECT *, {_STRUCT} AS cur,
+        lag({_STRUCT}) OVER (PARTITION BY client_name, "memberId" ORDER BY {_ORDER}) AS prev
+    FROM records
+),
+starts AS (SELECT * FROM ordered WHERE prev IS NULL OR prev IS DISTINCT FROM cur)
+SELECT client_name, "memberId",
+    CAST(row_number() OVER w AS INTEGER) AS version,
+    effective_date AS valid_from, lead(effective_date) OVER w AS valid_to,
+    delivery_id, line_no, {_PAYLOAD}
+FROM starts
+WINDOW w AS (PARTITION BY client_name, "memberId" ORDER BY {_ORDER})
+"""
+
+# Active members per plan at each month end of 2024-2025.
+MONTHLY_ENROLLMENT_SQL = MEMBER_RECORDS_BASE + f""",
+months AS (
+    SELECT CAST(last_day(CAST(m AS DATE)) AS DATE) AS month_end
+    FROM generate_series(TIMESTAMP '2024-01-01', TIMESTAMP '2025-12-01', INTERVAL 1 MONTH) t(m)
+),
+current_at AS (
+    SELECT m.month_end, r.* FROM months m JOIN records r ON r.effective_date <= m.month_end
+    QUALIFY row_number() OVER (PARTITION BY m.month_end, r.client_name, r."memberId"
+        ORDER BY r.effective_date DESC, r.received_at DESC, r.delivery_id DESC, r.line_no DESC) = 1
+)
+SELECT month_end, plan, count(*) AS active_members FROM current_at
+WHERE "effectiveDate" <= month_end AND month_end <= "terminationDate"
+GROUP BY ALL
+"""
+
+# Members per delivery that are new, changed or unchanged.
+MEMBER_CHANGES_SQL = MEMBER_RECORDS_BASE + f""",
+per_delivery AS (
+    SELECT client_name, "memberId", delivery_id, max(effective_date) AS effective_date, max(received_at) AS received_at,
+        arg_max({_STRUCT}, line_no) AS f
+    FROM records GROUP BY client_name, "memberId", delivery_id
+),
+compared AS (
+    SELECT *, lag(f) OVER (PARTITION BY client_name, "memberId" ORDER BY effective_date, received_at, delivery_id) AS prev
+    FROM per_delivery
+)
+SELECT delivery_id, client_name, count(*) AS members,
+    count(*) FILTER (WHERE prev IS NULL) AS new_members,
+    count(*) FILTER (WHERE prev IS NOT NULL AND prev IS DISTINCT FROM f) AS changed_members,
+    count(*) FILTER (WHERE prev IS NOT NULL AND prev IS NOT DISTINCT FROM f) AS unchanged_members
+FROM compared GROUP BY delivery_id, client_name
+"""

@@ -44,6 +44,12 @@ CASES = [
     ("active_coverage_on_date", q.active_coverage_on_date, R.ACTIVE_COVERAGE_SQL),
     ("group_enrollment_counts", q.group_enrollment_counts, R.GROUP_ENROLLMENT_SQL),
     ("family_roster", q.family_roster, R.FAMILY_ROSTER_SQL),
+    ("bronze_metadata", q.bronze_metadata, R.BRONZE_METADATA_SQL),
+    ("reject_examples_per_code", q.reject_examples_per_code, R.REJECT_EXAMPLES_SQL),
+    ("coverage_spans", q.coverage_spans, R.COVERAGE_SPANS_SQL),
+    ("member_history_scd2", q.member_history_scd2, R.MEMBER_HISTORY_SQL),
+    ("monthly_enrollment_by_plan", q.monthly_enrollment_by_plan, R.MONTHLY_ENROLLMENT_SQL),
+    ("member_changes_between_deliveries", q.member_changes_between_deliveries, R.MEMBER_CHANGES_SQL),
 ]
 
 
