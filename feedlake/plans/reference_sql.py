@@ -532,3 +532,80 @@ SELECT delivery_id, client_name, count(*) AS members,
     count(*) FILTER (WHERE prev IS NOT NULL AND prev IS NOT DISTINCT FROM f) AS unchanged_members
 FROM compared GROUP BY delivery_id, client_name
 """
+
+# Kept lines with their fields as text, verdict columns removed.
+KEPT_FIELDS_SQL = FEED_BASE + f""",
+wide AS (
+    SELECT delivery_id, line_no,
+        {_WIDE}
+    FROM cells GROUP BY delivery_id, line_no
+)
+SELECT w.* FROM wide w JOIN verdicts v USING (delivery_id, line_no) WHERE v.reaction_type <> 'Reject'
+"""
+
+# Files delivered again, and whether their lines equal the first delivery's.
+RESENT_SQL = """
+WITH d AS (SELECT DISTINCT delivery_id, file_name, received_at FROM feed_deliveries),
+ranked AS (
+    SELECT delivery_id, file_name,
+        first_value(delivery_id) OVER (PARTITION BY file_name ORDER BY received_at, delivery_id) AS first_delivery_id
+    FROM d
+),
+pairs AS (SELECT * FROM ranked WHERE delivery_id <> first_delivery_id),
+mism AS (
+    SELECT p.delivery_id, count(*) FILTER (WHERE a.value IS DISTINCT FROM b.value) AS n
+    FROM pairs p
+    JOIN (SELECT * FROM feed_lines) a ON a.delivery_id = p.delivery_id
+    FULL OUTER JOIN (SELECT * FROM feed_lines) b ON b.delivery_id = p.first_delivery_id AND b.line_no = a.line_no
+    GROUP BY p.delivery_id
+)
+SELECT p.delivery_id, p.file_name, p.first_delivery_id,
+    coalesce(m.n, 0) = 0
+      AND (SELECT count(*) FROM feed_lines l WHERE l.delivery_id = p.delivery_id)
+        = (SELECT count(*) FROM feed_lines l WHERE l.delivery_id = p.first_delivery_id) AS same_lines
+FROM pairs p LEFT JOIN mism m USING (delivery_id)
+"""
+
+# Deliveries received after a later-dated delivery of the same series.
+OUT_OF_ORDER_SQL = """
+WITH d AS (
+    SELECT DISTINCT delivery_id, regexp_extract(file_name, '^(.*)/[^/]*$', 1) AS series, business_date, received_at
+    FROM feed_deliveries WHERE business_date IS NOT NULL
+)
+SELECT a.delivery_id, a.series, a.business_date, a.received_at, count(*) AS overtaken_by
+FROM d a JOIN d b ON a.series = b.series AND b.business_date > a.business_date AND b.received_at < a.received_at
+GROUP BY ALL
+"""
+
+# Fields that changed per member and delivery.
+FIELD_CHANGES_SQL = MEMBER_RECORDS_BASE + f""",
+per_delivery AS (
+    SELECT client_name, "memberId", delivery_id, max(effective_date) AS effective_date, max(received_at) AS received_at,
+        arg_max({_STRUCT}, line_no) AS f
+    FROM records GROUP BY client_name, "memberId", delivery_id
+),
+compared AS (
+    SELECT *, lag(f) OVER (PARTITION BY client_name, "memberId" ORDER BY effective_date, received_at, delivery_id) AS prev
+    FROM per_delivery
+)
+""" + "\nUNION ALL\n".join(
+    f"""SELECT client_name, "memberId", delivery_id, '{f}' AS field FROM compared
+WHERE prev IS NOT NULL AND prev."{f}" IS DISTINCT FROM f."{f}\""""
+    for f in MEMBER_FIELDS
+)
+
+# Uncovered days between consecutive coverage spans.
+COVERAGE_GAPS_SQL = COVERAGE_SPANS_SQL.replace(
+    'SELECT client_name, "memberId", min(s) AS span_start, max(e) AS span_end FROM grouped GROUP BY client_name, "memberId", g',
+    """, spans AS (
+    SELECT client_name, "memberId", min(s) AS span_start, max(e) AS span_end FROM grouped GROUP BY client_name, "memberId", g
+),
+gaps AS (
+    SELECT client_name, "memberId",
+        lag(span_end) OVER (PARTITION BY client_name, "memberId" ORDER BY span_start) + 1 AS gap_start,
+        span_start - 1 AS gap_end
+    FROM spans
+)
+SELECT client_name, "memberId", gap_start, gap_end, CAST(gap_end - gap_start + 1 AS INTEGER) AS gap_days
+FROM gaps WHERE gap_start IS NOT NULL""",
+)

@@ -50,6 +50,11 @@ CASES = [
     ("member_history_scd2", q.member_history_scd2, R.MEMBER_HISTORY_SQL),
     ("monthly_enrollment_by_plan", q.monthly_enrollment_by_plan, R.MONTHLY_ENROLLMENT_SQL),
     ("member_changes_between_deliveries", q.member_changes_between_deliveries, R.MEMBER_CHANGES_SQL),
+    ("drop_control_columns", q.drop_control_columns, R.KEPT_FIELDS_SQL),
+    ("resent_deliveries", q.resent_deliveries, R.RESENT_SQL),
+    ("out_of_order_deliveries", q.out_of_order_deliveries, R.OUT_OF_ORDER_SQL),
+    ("member_field_changes", q.member_field_changes, R.FIELD_CHANGES_SQL),
+    ("coverage_gaps", q.coverage_gaps, R.COVERAGE_GAPS_SQL),
 ]
 
 
