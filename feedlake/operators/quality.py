@@ -44,7 +44,8 @@ def run_metrics(bronze: DataFrame, usable: DataFrame) -> DataFrame:
         F.count_if(F.col("reaction_type") == "Load").alias("loaded"),
         F.count_if(F.col("reaction_type") == "Report").alias("reported"),
         F.count_if(F.col("reaction_type") == "Reject").alias("rejected"),
-        F.sum(F.size("violations")).alias("violations"),
+        # Counting one leaf of the violations lets Parquet read that column only.
+        F.sum(F.size(F.col("violations.field"))).alias("violations"),
     )
     return _zero_filled(counts, usable, ["lines", "loaded", "reported", "rejected", "violations"])
 
