@@ -9,10 +9,11 @@ rows; the appending document export runs last.
 
 from __future__ import annotations
 
+import logging
 import time
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -24,6 +25,8 @@ from feedlake.sinks import layers
 
 STAGES = ("bronze", "silver", "gold", "documents")
 
+log = logging.getLogger("feedlake.load")
+
 
 @dataclass(frozen=True)
 class LoadFolders:
@@ -51,7 +54,17 @@ def run_medallion(job: FeedJob, out: LoadFolders) -> DataFrame:
     spark = job.spark
     job.catalog  # every layout is checked before any line is read
     layers.write_layer(job.quarantine, out.quarantine)
-    bronze = layers.write_layer(job.bronze, out.bronze)
+    # Run totals are gathered while bronze is written, without another job.
+    totals = Observation("bronze_totals")
+    observed = job.bronze.observe(
+        totals,
+        F.count(F.lit(1)).alias("lines"),
+        F.count_if(F.col("reaction_type") == "Load").alias("loaded"),
+        F.count_if(F.col("reaction_type") == "Report").alias("reported"),
+        F.count_if(F.col("reaction_type") == "Reject").alias("rejected"),
+    )
+    bronze = layers.write_layer(observed, out.bronze)
+    log.info("bronze written to %s: %s", out.bronze, totals.get)
     silver = layers.write_layer(job.silver_of(bronze), out.silver)
     gold = layers.write_layer(refine.silver_to_gold(spark.read.parquet(out.silver)), out.gold)
     layers.write_documents(refine.gold_to_documents(gold), out.documents)
