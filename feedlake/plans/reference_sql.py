@@ -609,3 +609,15 @@ gaps AS (
 SELECT client_name, "memberId", gap_start, gap_end, CAST(gap_end - gap_start + 1 AS INTEGER) AS gap_days
 FROM gaps WHERE gap_start IS NOT NULL""",
 )
+
+# One row per field of each valid layout, rule canonical, arguments unpacked.
+LAYOUT_FIELDS_SQL = FEED_BASE + """
+SELECT layout_id, CAST(field_order AS INTEGER) AS field_order, field, position, length, rule,
+    CASE WHEN rule = 'list' THEN json_extract_string(vv, '$[*]') END AS list_values,
+    CASE WHEN rule = 'checkStringLengthBounds' THEN (vv ->> 'min')::INTEGER END AS min_length,
+    CASE WHEN rule = 'checkStringLengthBounds' THEN (vv ->> 'max')::INTEGER END AS max_length,
+    CASE WHEN rule = 'regex' THEN vv ->> '$' END AS pattern,
+    reaction_code, reaction_type,
+    reaction_type = 'Reject Record' AND rule <> 'optional' AS rejects
+FROM fields
+"""

@@ -55,6 +55,7 @@ CASES = [
     ("out_of_order_deliveries", q.out_of_order_deliveries, R.OUT_OF_ORDER_SQL),
     ("member_field_changes", q.member_field_changes, R.FIELD_CHANGES_SQL),
     ("coverage_gaps", q.coverage_gaps, R.COVERAGE_GAPS_SQL),
+    ("layout_fields", q.layout_fields, R.LAYOUT_FIELDS_SQL),
 ]
 
 
