@@ -85,7 +85,7 @@ def learn_prototypes(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAG
 
     Learns from at most ``per_language`` documents of a language, those whose
     ``doc_id`` has the least hashes.  Rows without text or language are not used.
-    The result holds one vector per language, so it is small.
+    That also bounds the ids sent to all tasks, and the result to one vector per language.
     """
     rows = labelled.select(labelled["doc_id"].alias("doc_id"), labelled["text"].alias("text"), labelled["lang"].alias("lang"))
     usable = rows.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
@@ -98,7 +98,7 @@ def learn_prototypes(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAG
             total += text_vectors(list(group["text"][at : at + 64]), dimensions)[0].sum(axis=0)
         return pd.DataFrame({"lang": group["lang"][:1], "prototype": [total / max(np.linalg.norm(total), 1e-9)]})
 
-    learned = usable.join(sample, "doc_id").groupBy("lang").applyInPandas(bundle, "lang string, prototype array<double>")
+    learned = usable.join(F.broadcast(sample), "doc_id").groupBy("lang").applyInPandas(bundle, "lang string, prototype array<double>")
     return {r.lang: np.array(r.prototype, np.float32) for r in sorted(learned.collect())}
 
 

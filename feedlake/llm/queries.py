@@ -8,8 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlake.llm.bpe import encode_documents
+from feedlake.llm.byte_runs import cut_repeated_bytes
 from feedlake.llm.language import identify, learn_prototypes
 from feedlake.llm.simhash import near_duplicate_groups
+from feedlake.llm.substrings import cut_repeats
 from feedlake.llm.url_rules import ALLOW, BLOCK, judge_pages
 from feedlake.llm.winnowing import fingerprint_edits
 from feedlake.sources.tables import table_path
@@ -60,3 +62,15 @@ def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
 def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each page may be used, by the host and path rules and by the pages it redirects to."""
     return judge_pages(read(spark, folder, "pages"), URL_RULES)
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of every document without 20-word passages that occur earlier in the corpus."""
+    cut = cut_repeats(read(spark, folder, "documents"), passage_words=20)
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"))
+
+
+def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of every document without 50-byte strings that occur in an earlier one."""
+    cut = cut_repeated_bytes(read(spark, folder, "documents"), length=50)
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
