@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from feedlake.llm.bpe import encode_documents
 from feedlake.llm.byte_runs import cut_repeated_bytes
 from feedlake.llm.language import identify, learn_prototypes
+from feedlake.llm.lines import drop_similar_lines
 from feedlake.llm.simhash import near_duplicate_groups
 from feedlake.llm.substrings import cut_repeats
 from feedlake.llm.url_rules import ALLOW, BLOCK, judge_pages
@@ -74,3 +75,8 @@ def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
     """Digests of every document without 50-byte strings that occur in an earlier one."""
     cut = cut_repeated_bytes(read(spark, folder, "documents"), length=50)
     return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def similar_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without lines whose words are 80% the same as an earlier line's."""
+    return drop_similar_lines(read(spark, folder, "documents"), similarity=0.8)

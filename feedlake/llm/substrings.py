@@ -17,11 +17,16 @@ ANCHOR_WORDS = 8
 _SPACE = np.isin(np.arange(256), [32, *range(9, 14)]).astype(np.int8)
 
 
+def word_edges(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where the runs of anything but ASCII white space start and end."""
+    edges = np.flatnonzero(np.diff(_SPACE[data], prepend=1, append=1))
+    return edges[::2], edges[1::2]
+
+
 def word_hashes(text: bytes) -> np.ndarray:
-    """One hash for each run of anything but ASCII white space."""
+    """One hash for each word."""
     data = np.frombuffer(text, np.uint8)
-    edges = np.flatnonzero(np.diff(_SPACE[data], prepend=1, append=1))
-    return span_hashes(byte_symbols(data), edges[::2], edges[1::2])
+    return span_hashes(byte_symbols(data), *word_edges(data))
 
 
 def _in_order(block: pa.Table) -> tuple[list[int], list[bytes]]:
