@@ -58,7 +58,7 @@ class _Lines:
 
     def __init__(self, block: int, table: pa.Table, counts: np.ndarray):
         table = table.sort_by([("doc_id", "ascending"), ("text", "ascending")])
-        self.ids, self.texts = table["doc_id"], [t.encode() for t in table["text"].to_pylist()]
+        self.table, self.texts = table, [t.encode() for t in table["text"].to_pylist()]
         self.lengths = np.array([t.count(b"\n") + 1 for t in self.texts], np.int64)
         found = [_words(t) for t in self.texts]
         first = np.cumsum(self.lengths) - self.lengths
@@ -140,6 +140,15 @@ def _similar(mine: np.ndarray, my_sizes: np.ndarray, theirs: np.ndarray, their_s
 
 
 def drop_similar_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
+    """The documents, all columns kept, with a ``text`` without lines that are similar to an earlier one.
+
+    See ``similar_lines``.  A null text becomes empty.
+    """
+    found = similar_lines(docs, similarity, carry=True)
+    return found.select(*(F.col("kept").alias(c) if c == "text" else F.col(f"rest.`{c}`") for c in docs.columns))
+
+
+def similar_lines(docs: DataFrame, similarity: float = 0.8, carry: bool = False) -> DataFrame:
     """Every document without the lines that are similar to an earlier one.
 
     A line goes if the Jaccard similarity of its set of words and that of an
@@ -147,14 +156,14 @@ def drop_similar_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     judged on the input.  Lines without words stay.  Returns ``doc_id``,
     ``n_lines``, ``n_removed`` and ``kept``, the other lines.  A null text is
     one empty line.  Rows with one ``doc_id`` count as documents in the order of
-    their texts.
+    their texts.  With ``carry``, ``rest`` holds the input's other columns.
 
     A line is first compared with a few earlier lines for each of its rare words,
     which settles most lines in groups of many similar ones.  Lines that are then
     still open are compared with all that may be similar.
     """
-    docs = documents(docs)
-    counts = docs.sparkSession.sparkContext.broadcast(word_counts(docs))
+    counts = docs.sparkSession.sparkContext.broadcast(word_counts(documents(docs)))
+    docs = documents(docs, carry)
     blocks, n = in_blocks(docs).groupBy("block"), buckets(docs)
     packed = "bucket long, asks boolean, entries binary"
 
@@ -231,7 +240,10 @@ def drop_similar_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
             at += length
             removed.append(int(here.sum()))
             kept.append((b"\n".join(x for x, g in zip(text.split(b"\n"), here.tolist()) if not g) if removed[-1] else text).decode())
-        return pa.table({"doc_id": lines.ids, "n_lines": pa.array(lines.lengths), "n_removed": pa.array(removed, pa.int64()), "kept": pa.array(kept, pa.string())})
+        out = lines.table.select(["doc_id", *(["rest"] if carry else [])])
+        for name, values in (("n_lines", pa.array(lines.lengths)), ("n_removed", pa.array(removed, pa.int64())), ("kept", pa.array(kept, pa.string()))):
+            out = out.append_column(name, values)
+        return out
 
     words = "block long, pairs binary, names binary, sizes binary, words binary"
     entries = blocks.applyInArrow(enter, packed)
@@ -240,4 +252,7 @@ def drop_similar_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     open_ = blocks.cogroup(sent.groupBy("block")).applyInArrow(still_open, packed)
     others = entries.groupBy("bucket").cogroup(open_.groupBy("bucket")).applyInArrow(meet_all, "block long, pairs binary")
     sent = sent.union(blocks.cogroup(others.groupBy("block")).applyInArrow(fetch, words))
-    return blocks.cogroup(sent.groupBy("block")).applyInArrow(cut, "doc_id long, n_lines long, n_removed long, kept string")
+    schema = docs.drop("text").schema
+    for name, kind in (("n_lines", "long"), ("n_removed", "long"), ("kept", "string")):
+        schema = schema.add(name, kind)
+    return blocks.cogroup(sent.groupBy("block")).applyInArrow(cut, schema)

@@ -7,12 +7,14 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedlake.llm import lines
+from feedlake.llm.benchmarks import find_passages
 from feedlake.llm.bpe import encode_documents
 from feedlake.llm.byte_runs import cut_repeated_bytes
 from feedlake.llm.language import identify, learn_prototypes
-from feedlake.llm.lines import drop_similar_lines
 from feedlake.llm.simhash import near_duplicate_groups
 from feedlake.llm.substrings import cut_repeats
+from feedlake.llm.surrogates import replace_personal_data
 from feedlake.llm.url_rules import ALLOW, BLOCK, judge_pages
 from feedlake.llm.winnowing import fingerprint_edits
 from feedlake.sources.tables import table_path
@@ -79,4 +81,14 @@ def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
 
 def similar_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without lines whose words are 80% the same as an earlier line's."""
-    return drop_similar_lines(read(spark, folder, "documents"), similarity=0.8)
+    return lines.similar_lines(read(spark, folder, "documents"), similarity=0.8)
+
+
+def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """The benchmark items that documents contain, with up to a fifth of their words changed."""
+    return find_passages(read(spark, folder, "documents"), read(spark, folder, "benchmark"), similarity=0.8)
+
+
+def surrogate_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with stand-ins for its personal data, drawn with the key in SURROGATE_KEY."""
+    return replace_personal_data(read(spark, folder, "documents"), os.environ.get("SURROGATE_KEY", "not secret").encode())

@@ -13,15 +13,18 @@ from pyspark.sql import functions as F
 SLICE_BYTES = 4 << 20
 
 
-def documents(docs: DataFrame) -> DataFrame:
+def documents(docs: DataFrame, carry: bool = False) -> DataFrame:
     """``doc_id`` (long) and ``text`` of every row that has a ``doc_id``; a null text is empty.
 
     All other columns are left behind, so no name in the input can clash with
-    the names that an operator uses.  A row without ``doc_id`` names no document.
+    the names that an operator uses; with ``carry`` they are kept together in one
+    column ``rest``.  A row without ``doc_id`` names no document.
     """
+    rest = [F.struct(*(docs[f"`{c}`"] for c in docs.columns if c != "text")).alias("rest")] if carry else []
     return docs.select(
         docs["doc_id"].cast("long").alias("doc_id"),
         F.coalesce(docs["text"].cast("string"), F.lit("")).alias("text"),
+        *rest,
     ).where(F.col("doc_id").isNotNull())
 
 
