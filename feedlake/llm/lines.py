@@ -22,10 +22,11 @@ from feedlake.llm.substrings import word_edges
 from feedlake.llm.text import documents, slices
 
 CELLS = 1 << 16  # words are counted by hash, in a table of fixed size
-PARTNERS = 4  # earlier lines tried at first for each of a line's rare words
+PARTNERS = 1  # earlier lines tried at first for each of a line's rare words
 PAIRS_AT_ONCE = 20_000
+PORTION_BYTES = 1 << 19
 
-ENTRY = np.dtype([("word", "u8"), ("line", "i8"), ("size", "i4"), ("at", "i4"), ("sketch", "u8", 2)])
+ENTRY = np.dtype([("word", "u4"), ("line", "i8"), ("size", "i4"), ("at", "i4"), ("sketch", "u8", 2)])
 PAIR = np.dtype([("line", "i8"), ("partner", "i8"), ("more", "i8")])
 
 
@@ -36,8 +37,18 @@ def _words(text: bytes) -> tuple[np.ndarray, np.ndarray]:
     return span_hashes(byte_symbols(data), starts, ends), np.searchsorted(np.flatnonzero(data == 10), starts)
 
 
-def word_counts(docs: DataFrame) -> np.ndarray:
-    """How often the words of each hash cell occur in all documents."""
+def _portions(lines: list[bytes]) -> Iterator[tuple[int, bytes]]:
+    """Lines joined again to texts of some size, each with the number of its first line."""
+    first, size = 0, 0
+    for i, line in enumerate(lines):
+        size += len(line)
+        if size > PORTION_BYTES or i == len(lines) - 1:
+            yield first, b"\n".join(lines[first : i + 1])
+            first, size = i + 1, 0
+
+
+def word_ranks(docs: DataFrame) -> np.ndarray:
+    """The place of each hash cell when they are ordered by how often their words occur in all documents."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(CELLS, np.int64)
@@ -50,30 +61,42 @@ def word_counts(docs: DataFrame) -> np.ndarray:
     counts = np.zeros(CELLS, np.int64)
     for cell, n in docs.mapInArrow(count, "cell long, n long").groupBy("cell").agg(F.sum("n")).collect():  # CELLS rows at most
         counts[cell] = n
-    return counts
+    ranks = np.empty(CELLS, np.uint64)
+    ranks[np.argsort(counts, kind="stable")] = np.arange(CELLS)
+    return ranks
 
 
 class _Lines:
-    """A block's lines, numbered in document order, with their different words from rare to frequent."""
-
-    def __init__(self, block: int, table: pa.Table, counts: np.ndarray):
-        table = table.sort_by([("doc_id", "ascending"), ("text", "ascending")])
-        self.table, self.texts = table, [t.encode() for t in table["text"].to_pylist()]
-        self.lengths = np.array([t.count(b"\n") + 1 for t in self.texts], np.int64)
-        found = [_words(t) for t in self.texts]
-        first = np.cumsum(self.lengths) - self.lengths
+    """A block's lines, numbered in document order, with their different words from rare to frequent.
+
+    With ``only``, just the lines with these names are read.  A word is a number
+    whose upper bits are the rank of its cell, so rare words are small.
+    """
+
+    def __init__(self, block: int, table: pa.Table, ranks: np.ndarray, only: np.ndarray | None = None):
+        self.table = table.sort_by([("doc_id", "ascending"), ("text", "ascending")])
+        self.texts = [t.encode() for t in self.table["text"].to_pylist()]
+        rows = b"\n".join(self.texts).split(b"\n")
+        numbers = np.arange(len(rows)) if only is None else np.unique(only) - (block << 32)
+        if only is not None:
+            rows = [rows[i] for i in numbers.tolist()]
+        found = [(w, n + first) for first, text in _portions(rows) for w, n in (_words(text),)]
         words = np.concatenate([np.zeros(0, np.uint64), *(w for w, _ in found)])
-        lines = np.concatenate([np.zeros(0, np.int64), *(n + at for (_, n), at in zip(found, first.tolist()))])
-        order = np.lexsort((words, counts[(words % np.uint64(CELLS)).astype(np.int64)], lines))
+        lines = np.concatenate([np.zeros(0, np.int64), *(n for _, n in found)])
+        words = ranks[(words % np.uint64(CELLS)).astype(np.int64)] << np.uint64(48) | words >> np.uint64(16)
+        order = np.argsort(words)
+        order = order[np.argsort(lines[order].astype(np.min_scalar_type(len(rows))), kind="stable")]
         words, lines = words[order], lines[order]
         new = np.append(True, (words[1:] != words[:-1]) | (lines[1:] != lines[:-1]))[: len(words)]
         self.words, lines = words[new], lines[new]
         self.starts = np.flatnonzero(np.append(True, lines[1:] != lines[:-1])[: len(lines)])
         self.sizes = np.diff(np.append(self.starts, len(lines)))
-        self.numbers = lines[self.starts]  # of the lines with words
+        self.numbers = numbers[lines[self.starts]]  # of the lines with words
         self.names = (block << 32) + self.numbers
-        sets = np.add.reduceat(mix(self.words), self.starts) if len(lines) else self.words
-        self.new = first_of_each(sets)
+
+    def first_copies(self) -> np.ndarray:
+        """Whether no line before has the same set of words."""
+        return first_of_each(np.add.reduceat(mix(self.words), self.starts) if len(self.starts) else self.words)
 
     def words_of(self, rows: np.ndarray) -> np.ndarray:
         """The words of the given lines, one line after the other."""
@@ -84,7 +107,7 @@ class _Lines:
         """One entry for each of the rarest words of the given lines, as many as similar lines must share one of."""
         sizes = self.sizes[rows]
         words, first = self.words_of(rows), np.cumsum(sizes) - sizes
-        bits = words >> np.uint64(57)
+        bits = mix(words) >> np.uint64(57)
         sketch = np.zeros((len(rows), 2), np.uint64)
         for half in (0, 1):
             ones = np.where(bits >> np.uint64(6) == half, np.uint64(1) << (bits & np.uint64(63)), np.uint64(0))
@@ -162,18 +185,18 @@ def similar_lines(docs: DataFrame, similarity: float = 0.8, carry: bool = False)
     which settles most lines in groups of many similar ones.  Lines that are then
     still open are compared with all that may be similar.
     """
-    counts = docs.sparkSession.sparkContext.broadcast(word_counts(documents(docs)))
+    ranks = docs.sparkSession.sparkContext.broadcast(word_ranks(documents(docs)))
     docs = documents(docs, carry)
     blocks, n = in_blocks(docs).groupBy("block"), buckets(docs)
-    packed = "bucket long, asks boolean, entries binary"
+    packed = "bucket long, entries binary"
 
-    def send(entries: np.ndarray, asks: bool) -> pa.Table:
-        parts = by_bucket(entries["word"], n)
-        return pa.table({"bucket": pa.array([b for b, _ in parts], pa.int64()), "asks": pa.array([asks] * len(parts), pa.bool_()), "entries": pa.array([entries[p].tobytes() for _, p in parts], pa.binary())})
+    def send(entries: np.ndarray) -> pa.Table:
+        parts = by_bucket(entries["word"].astype(np.uint64), n)
+        return pa.table({"bucket": pa.array([b for b, _ in parts], pa.int64()), "entries": pa.array([entries[p].tobytes() for _, p in parts], pa.binary())})
 
     def enter(key: tuple, table: pa.Table) -> pa.Table:
-        lines = _Lines(key[0].as_py(), table, counts.value)
-        return send(lines.entries(np.flatnonzero(lines.new), similarity), True)
+        lines = _Lines(key[0].as_py(), table, ranks.value)
+        return send(lines.entries(np.flatnonzero(lines.first_copies()), similarity))
 
     def to_partners(pairs: np.ndarray) -> pa.Table:
         blocks_ = pairs["partner"] >> 32
@@ -197,7 +220,7 @@ def similar_lines(docs: DataFrame, similarity: float = 0.8, carry: bool = False)
         pairs = unpack(asked["pairs"], PAIR)
         rows = []
         if len(pairs):
-            lines = _Lines(key[0].as_py(), table, counts.value)
+            lines = _Lines(key[0].as_py(), table, ranks.value, pairs["partner"])
             order = np.lexsort((pairs["more"], pairs["partner"], pairs["line"]))
             pairs = pairs[order]
             last = np.append((pairs["line"][1:] != pairs["line"][:-1]) | (pairs["partner"][1:] != pairs["partner"][:-1]), True)
@@ -210,7 +233,7 @@ def similar_lines(docs: DataFrame, similarity: float = 0.8, carry: bool = False)
 
     def compare(lines: _Lines, sent: pa.Table) -> tuple[np.ndarray, np.ndarray]:
         """Which lines are similar to an earlier one, and which of the others may have more partners."""
-        similar, more = ~lines.new, np.zeros(len(lines.new), bool)
+        similar, more = np.zeros((2, len(lines.names)), bool)
         for pairs, names, sizes, words in zip(*(sent[c].to_pylist() for c in ("pairs", "names", "sizes", "words"))):
             pairs, names, sizes, words = np.frombuffer(pairs, PAIR), np.frombuffer(names, np.int64), np.frombuffer(sizes, np.int64), np.frombuffer(words, np.uint64)
             starts = np.cumsum(sizes) - sizes
@@ -225,23 +248,26 @@ def similar_lines(docs: DataFrame, similarity: float = 0.8, carry: bool = False)
         return similar, more & ~similar
 
     def still_open(key: tuple, table: pa.Table, sent: pa.Table) -> pa.Table:
-        if not any(np.frombuffer(p, PAIR)["more"].any() for p in sent["pairs"].to_pylist()):
-            return send(np.zeros(0, ENTRY), True)
-        lines = _Lines(key[0].as_py(), table, counts.value)
-        return send(lines.entries(np.flatnonzero(compare(lines, sent)[1]), similarity), True)
+        """Asks again for lines that none of their first partners matches."""
+        pairs = unpack(sent["pairs"], PAIR)
+        if not pairs["more"].any():
+            return send(np.zeros(0, ENTRY))
+        lines = _Lines(key[0].as_py(), table, ranks.value, pairs["line"])
+        return send(lines.entries(np.flatnonzero(compare(lines, sent)[1]), similarity))
 
     def cut(key: tuple, table: pa.Table, sent: pa.Table) -> pa.Table:
-        lines = _Lines(key[0].as_py(), table, counts.value)
-        gone = np.zeros(int(lines.lengths.sum()), bool)
-        gone[lines.numbers[compare(lines, sent)[0]]] = True
+        lines = _Lines(key[0].as_py(), table, ranks.value)
+        lengths = [t.count(b"\n") + 1 for t in lines.texts]
+        gone = np.zeros(sum(lengths), bool)
+        gone[lines.numbers[compare(lines, sent)[0] | ~lines.first_copies()]] = True
         removed, kept, at = [], [], 0
-        for text, length in zip(lines.texts, lines.lengths.tolist()):
+        for text, length in zip(lines.texts, lengths):
             here = gone[at : at + length]
             at += length
             removed.append(int(here.sum()))
             kept.append((b"\n".join(x for x, g in zip(text.split(b"\n"), here.tolist()) if not g) if removed[-1] else text).decode())
         out = lines.table.select(["doc_id", *(["rest"] if carry else [])])
-        for name, values in (("n_lines", pa.array(lines.lengths)), ("n_removed", pa.array(removed, pa.int64())), ("kept", pa.array(kept, pa.string()))):
+        for name, values in (("n_lines", pa.array(lengths, pa.int64())), ("n_removed", pa.array(removed, pa.int64())), ("kept", pa.array(kept, pa.string()))):
             out = out.append_column(name, values)
         return out
 
