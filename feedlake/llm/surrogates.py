@@ -29,6 +29,7 @@ KINDS = {
     "name": rf"(?<=\b)(?:{TITLES})\.? [^\W\d_]\w+(?: (?=[^\W\d_a-zа-я])\w+)?",
 }
 PATTERN = re.compile("|".join(f"(?P<{kind}>{pattern})" for kind, pattern in KINDS.items()))
+HINT = rf"[0-9][0-9. )-]?[0-9]|@|[0-9a-f]{{32}}|({TITLES})[.]? "  # stands in every text with personal data
 # Letters are replaced within their group, so that script, case and sound stay.
 GROUPS = ("0123456789", "aeiou", "bcdfghklmnprstvwz", "AEIOU", "BCDFGHKLMNPRSTVWZ", "äöü", "éèê", "аеиоу", "бвгдзклмнпрст", "АЕИОУ", "БВГДЗКЛМНПРСТ")
 _GROUP = {letter: group for group in GROUPS for letter in group}
@@ -129,7 +130,7 @@ def replace_personal_data(docs: DataFrame, key: bytes) -> DataFrame:
                 counts.append(n)
             yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(counts, pa.int64()), pa.array(texts, pa.string())], ["doc_id", "n_replaced", "text"])
 
-    mentions = checkpoint(docs.mapInArrow(detect, "doc_id long, kind string, entity string").distinct())
+    mentions = checkpoint(docs.where(F.col("text").rlike(HINT)).mapInArrow(detect, "doc_id long, kind string, entity string").distinct())
     chosen = _choose(mentions.select("kind", "entity").distinct(), key)
     given = mentions.join(chosen, ["kind", "entity"]).groupBy("doc_id").agg(F.collect_list(F.struct("kind", "entity", "new")).alias("given"))
     return docs.join(given, "doc_id", "left").mapInArrow(replace, "doc_id long, n_replaced long, text string")
