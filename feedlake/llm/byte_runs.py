@@ -20,6 +20,7 @@ from feedlake.llm.text import documents
 
 SEED_BYTES = 16
 ALL = np.uint64(2**64 - 1)
+INDEXED = 20_000  # stretches in one index, about
 MAX_LENGTH = SEED_BYTES + 63  # the strings around a seed are flagged in 64 bits
 
 
@@ -27,22 +28,30 @@ def suffix_order(data: np.ndarray, left: np.ndarray) -> np.ndarray:
     """All positions of ``data`` by the text from there to the end of their stretch.
 
     ``left`` has the number of bytes to that end.  Equal texts are ordered by
-    position.  Sorts by the first 4 bytes, then by twice as many each time.
+    position.  Sorts by the first 7 bytes, then those still equal by twice as
+    many each time.
     """
-    padded = np.append(data, np.zeros(4, np.uint8)).astype(np.uint64) + np.uint64(1)
+    span, longest = 7, int(left.max(initial=0))
+    padded = np.append(data, np.zeros(span, np.uint8)).astype(np.uint64) + np.uint64(1)
     key = np.zeros(len(data), np.uint64)
-    for i in range(4):
+    for i in range(span):
         key = key << np.uint64(9) | np.where(left > i, padded[i : len(data) + i], 0)
-    span, longest = 4, int(left.max(initial=0))
-    while True:
-        order = np.argsort(key, kind="stable")
-        rank = np.empty(len(data), np.uint64)
-        rank[order] = np.cumsum(np.diff(key[order], prepend=key[order[:1]]) != 0, dtype=np.uint64) + np.uint64(1)
-        if span >= longest or int(rank.max(initial=0)) == len(data):
-            return order
-        ahead = np.where(left > span, np.append(rank[span:], np.zeros(min(span, len(rank)), np.uint64)), 0)
-        key = rank << np.uint64(32) | ahead
+    order = np.argsort(key, kind="stable")
+    slots, key = np.arange(len(data)), key[order]
+    rank = np.zeros(len(data) + 1, np.uint64)  # one more than the slot of the first equal text
+    while len(slots):
+        new = np.append(True, key[1:] != key[:-1])
+        rank[order[slots]] = slots[new][np.cumsum(new) - 1] + 1
+        if span >= longest:
+            break
+        slots = slots[~(new & np.append(new[1:], True))]  # of texts that have an equal
+        here = order[slots]
+        ahead = rank[np.where(left[here] > span, here + span, len(data))]
+        key = rank[here] << np.uint64(32) | ahead
+        again = np.argsort(key, kind="stable")
+        order[slots], key = here[again], key[again]
         span *= 2
+    return order
 
 
 def longest_matches(data: np.ndarray, left: np.ndarray, order: np.ndarray) -> np.ndarray:
@@ -156,18 +165,20 @@ def cut_repeated_bytes(docs: DataFrame, length: int = 50) -> DataFrame:
         first = np.append(True, stretches[order[1:]] != stretches[order[:-1]])
         different = order[first]  # one of each text, from its earliest document
         kind = np.cumsum(first) - 1
-        _, place, count = np.unique(seeds[different], return_inverse=True, return_counts=True)
-        unsure = np.flatnonzero(count[place] > 1)  # a text that is alone with its seed shares no string with others
+        by_seed = np.argsort(seeds[different], kind="stable")
+        equal = np.append(False, np.diff(seeds[different[by_seed]]) == 0)
+        unsure = by_seed[equal | np.append(equal[1:], False)]  # a text that is alone with its seed shares no string with others
         found = np.zeros(len(different), np.uint64)
-        if len(unsure):
-            text, starts = np.frombuffer(b"".join(table["texts"].to_pylist()), np.uint8), np.cumsum(sizes) - sizes
-            chosen = different[unsure]
+        text, starts = np.frombuffer(b"".join(table["texts"].to_pylist()), np.uint8), np.cumsum(sizes) - sizes
+        for _, part in by_bucket(seeds[different[unsure]] >> np.uint64(8), 1 + len(unsure) // INDEXED):
+            part = unsure[part]
+            chosen = different[part]
             own = sizes[chosen]
             inner = np.arange(own.sum()) - np.repeat(np.cumsum(own) - own, own)
             least = first_documents(text[np.repeat(starts[chosen], own) + inner], own, owners[chosen], length)
             earlier = (least < np.repeat(owners[chosen], own)) & (inner <= np.repeat(own, own) - length)
             bits = np.where(earlier, np.uint64(1) << np.minimum(inner, 63).astype(np.uint64), np.uint64(0))
-            found[unsure] = np.bitwise_or.reduceat(bits, np.cumsum(own) - own)
+            found[part] = np.bitwise_or.reduceat(bits, np.cumsum(own) - own)
         flags = np.empty(len(stretches), np.uint64)
         flags[order] = np.where(owners[order] == owners[different][kind], found[kind], ALL)
         blocks_, sent = table["block"].to_pylist(), [len(s) // 8 for s in table["sizes"].to_pylist()]

@@ -31,7 +31,7 @@ def first_of_each(values: np.ndarray) -> np.ndarray:
 
 def buckets(docs: DataFrame) -> int:
     """How many parts the questions are dealt into; grows with the documents, so that a part fits in memory."""
-    return max(2 * partitions(docs), docs.count() // (2 * BLOCK_DOCUMENTS))
+    return max(partitions(docs), docs.count() // (2 * BLOCK_DOCUMENTS))
 
 
 def by_bucket(hashes: np.ndarray, n: int) -> list[tuple[int, np.ndarray]]:
