@@ -7,6 +7,7 @@ DataFrame over the raw lines until something writes or collects it.
 
 from __future__ import annotations
 
+from dataclasses import replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -63,6 +64,12 @@ class FeedJob:
             other.__dict__["catalog"] = self.catalog
         return other
 
+    def with_deliveries(self, deliveries: DataFrame) -> "FeedJob":
+        """The same job, layouts already checked, with another delivery manifest."""
+        other = FeedJob(replace(self.tables, deliveries=deliveries), self.policy, self.fields)
+        other.__dict__.update(catalog=self.catalog, validator=self.validator)
+        return other
+
     @cached_property
     def catalog(self) -> LayoutCatalog:
         return LayoutCatalog.load(self.tables.layouts)

@@ -6,17 +6,20 @@ batch after a failure cannot double rows:
 
 * bronze and quarantine batches go to one folder per batch id, overwritten
   when a batch is replayed;
-* per-delivery metrics are a streaming aggregation whose state lives in the
-  checkpoint; each batch replaces the metrics table;
+* per-delivery metrics are counts of each batch, in such folders too;
 * the member table is versioned by batch id (``plans.upsert.MemberTable``).
 
-The validation itself is the same compiled projection as in batch loads; a
-stream-static join with the usable-delivery keys (broadcast after a size
-check) attaches each line's layout.
+The validation itself is the same compiled projection as in batch loads.  Each
+batch reads the delivery manifest anew and joins it with the lines; lines without
+a manifest row wait for it.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import reduce
+from operator import add
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -28,67 +31,86 @@ from feedlake.plans.feed import FeedJob
 from feedlake.plans.upsert import MemberTable
 from feedlake.session import sized_broadcast
 
+Manifest = Callable[[], DataFrame]
+
 
 def _batch_folder(root: str, batch_id: int) -> str:
     return f"{root.rstrip('/')}/batch_id={batch_id:012d}"
 
 
-def read_batched(spark, root: str) -> DataFrame:
-    """All rows written by a per-batch stream sink, without the batch column."""
-    return spark.read.parquet(root).drop("batch_id")
+def read_batched(spark, root: str, before: int | None = None) -> DataFrame:
+    """All rows written by a per-batch stream sink, or those of batches ``before`` one, without the batch column."""
+    rows = spark.read.parquet(root)
+    return (rows if before is None else rows.where(F.col("batch_id") < before)).drop("batch_id")
+
+
+def _announced(job: FeedJob, batch: DataFrame, batch_id: int, waiting: str, manifest: Manifest | None) -> tuple[FeedJob, DataFrame]:
+    """The lines of this and earlier batches whose delivery is in the manifest by now.
+
+    ``manifest`` reads the delivery manifest anew; without it the job's own is
+    used.  Lines that came before their manifest row are kept in ``waiting``, one
+    folder for each batch, and are tried again with the next one.
+    """
+    now = job.with_deliveries(manifest()) if manifest else job
+    if batch_id:
+        before = batch.sparkSession.read.schema(batch.schema).parquet(_batch_folder(waiting, batch_id - 1))
+        batch = batch.unionByName(before)
+    known = sized_broadcast(now.manifest.select("delivery_id"))
+    batch.join(known, "delivery_id", "left_anti").write.mode("overwrite").parquet(_batch_folder(waiting, batch_id))
+    return now, batch.join(known, "delivery_id", "left_semi")
 
 
 def _with_layout(job: FeedJob, lines: DataFrame) -> DataFrame:
-    keys = job.usable.select("delivery_id", "layout_id")
-    return lines.join(sized_broadcast(keys), "delivery_id")
+    return lines.join(sized_broadcast(job.usable.select("delivery_id", "layout_id")), "delivery_id")
+
+
+def _start(rows: DataFrame, write, checkpoint: str, trigger: dict | None) -> StreamingQuery:
+    w = rows.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+    return w.trigger(**(trigger or {"availableNow": True})).start()
 
 
 def start_bronze_ingest(
-    job: FeedJob, lines: DataFrame, bronze: str, quarantine: str, checkpoint: str, trigger: dict | None = None
+    job: FeedJob, lines: DataFrame, bronze: str, quarantine: str, checkpoint: str, trigger: dict | None = None, manifest: Manifest | None = None
 ) -> StreamingQuery:
     """Validate streamed lines into bronze, and quarantine unusable deliveries as they show up."""
-    usable_keys = job.usable.select("delivery_id", "layout_id")
-    unusable = job.quarantine
-    validator = job.validator
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        keyed = batch.join(sized_broadcast(usable_keys), "delivery_id")
-        validator.bronze(keyed).write.mode("overwrite").parquet(_batch_folder(bronze, batch_id))
-        seen = batch.select("delivery_id").distinct()
-        seen.join(unusable, "delivery_id").write.mode("overwrite").parquet(_batch_folder(quarantine, batch_id))
+        now, arrived = _announced(job, batch, batch_id, f"{bronze}-waiting", manifest)
+        job.validator.bronze(_with_layout(now, arrived)).write.mode("overwrite").parquet(_batch_folder(bronze, batch_id))
+        seen = arrived.select("delivery_id").distinct()
+        seen.join(now.quarantine, "delivery_id").write.mode("overwrite").parquet(_batch_folder(quarantine, batch_id))
 
-    w = lines.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
-    return w.trigger(**(trigger or {"availableNow": True})).start()
+    return _start(lines, write, checkpoint, trigger)
 
 
 def start_delivery_metrics(
-    job: FeedJob, lines: DataFrame, metrics: str, checkpoint: str, trigger: dict | None = None
+    job: FeedJob, lines: DataFrame, metrics: str, checkpoint: str, trigger: dict | None = None, manifest: Manifest | None = None
 ) -> StreamingQuery:
-    """Per-delivery counts maintained as lines stream in (complete output each batch)."""
-    judged = job.validator.judge(_with_layout(job, lines))
-    failing = None
-    for name in job.validator.all_fields:
-        f = F.col(job.validator.flag_name(name)).cast("long")
-        failing = f if failing is None else failing + f
-    counts = judged.groupBy("delivery_id").agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.count_if(F.col("reaction_type") == "Load").alias("loaded"),
-        F.count_if(F.col("reaction_type") == "Report").alias("reported"),
-        F.count_if(F.col("reaction_type") == "Reject").alias("rejected"),
-        F.sum(failing).alias("violations"),
-    )
+    """Per-delivery counts of each batch, to be summed by ``delivery_metrics_result``.
+
+    A batch writes only the deliveries that it has lines of, and no state is kept.
+    """
+    failing = reduce(add, (F.col(job.validator.flag_name(name)).cast("long") for name in job.validator.all_fields))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(metrics)
+        now, arrived = _announced(job, batch, batch_id, f"{metrics}-waiting", manifest)
+        counts = job.validator.judge(_with_layout(now, arrived)).groupBy("delivery_id").agg(
+            F.count(F.lit(1)).alias("lines"),
+            F.count_if(F.col("reaction_type") == "Load").alias("loaded"),
+            F.count_if(F.col("reaction_type") == "Report").alias("reported"),
+            F.count_if(F.col("reaction_type") == "Reject").alias("rejected"),
+            F.sum(failing).alias("violations"),
+        )
+        counts.write.mode("overwrite").parquet(_batch_folder(metrics, batch_id))
 
-    w = counts.writeStream.outputMode("complete").foreachBatch(write).option("checkpointLocation", checkpoint)
-    return w.trigger(**(trigger or {"availableNow": True})).start()
+    return _start(lines, write, checkpoint, trigger)
 
 
 def delivery_metrics_result(job: FeedJob, metrics: str) -> DataFrame:
     """The streamed metrics with every usable delivery, empty ones as zeros."""
-    counts = job.spark.read.parquet(metrics)
-    return quality._zero_filled(counts, job.usable, ["lines", "loaded", "reported", "rejected", "violations"])
+    names = ["lines", "loaded", "reported", "rejected", "violations"]
+    counts = read_batched(job.spark, metrics).groupBy("delivery_id").agg(*(F.sum(n).alias(n) for n in names))
+    return quality._zero_filled(counts, job.usable, names)
 
 
 def start_delivery_quarantine(
@@ -96,36 +118,33 @@ def start_delivery_quarantine(
 ) -> StreamingQuery:
     """Quarantine unusable deliveries as manifest rows stream in, each delivery once.
 
-    Repeated manifest rows are identical copies (same arrival time), so
-    de-duplicating on (delivery_id, received_at) under a watermark on the
-    arrival time keeps the state bounded.
+    A delivery that an earlier batch has written is left out, however late its
+    copy comes.  Read the result with ``read_batched``.
     """
-    deduped = manifest_rows.withWatermark("received_at", "1 day").dropDuplicates(["delivery_id", "received_at"])
-    reasons = deduped.select(
-        "delivery_id", "client_name", "file_name", "layout_id", dl.quarantine_reason(job.catalog).alias("reason")
-    ).where(F.col("reason").isNotNull())
-    w = reasons.writeStream.format("parquet").option("path", out).option("checkpointLocation", checkpoint)
-    return w.outputMode("append").trigger(**(trigger or {"availableNow": True})).start()
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        found = dl.delivery_quarantine(batch, job.catalog)
+        if batch_id:
+            before = read_batched(job.spark, out, batch_id)
+            found = found.join(before, "delivery_id", "left_anti")
+        found.write.mode("overwrite").parquet(_batch_folder(out, batch_id))
+
+    return _start(manifest_rows, write, checkpoint, trigger)
 
 
 def start_gold_upsert(
-    job: FeedJob, lines: DataFrame, table_root: str, checkpoint: str, trigger: dict | None = None
+    job: FeedJob, lines: DataFrame, table_root: str, checkpoint: str, trigger: dict | None = None, manifest: Manifest | None = None
 ) -> StreamingQuery:
     """Keep the member table current as lines stream in; version n is written by batch n."""
     table = MemberTable(table_root)
-    usable_keys = job.usable.select("delivery_id", "layout_id")
-    manifest = job.manifest.select(
-        "delivery_id", "client_name", "received_at", dl.effective_date().alias("effective_date")
-    )
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        keyed = batch.join(sized_broadcast(usable_keys), "delivery_id")
-        gold = refine.silver_to_gold(refine.bronze_to_silver(job.validator.bronze(keyed), job.validator))
-        records = mb.member_records(gold.join(sized_broadcast(manifest), "delivery_id"))
-        table.merge(records, batch_id)
+        now, arrived = _announced(job, batch, batch_id, f"{table_root}-waiting", manifest)
+        gold = refine.silver_to_gold(refine.bronze_to_silver(job.validator.bronze(_with_layout(now, arrived)), job.validator))
+        senders = now.manifest.select("delivery_id", "client_name", "received_at", dl.effective_date().alias("effective_date"))
+        table.merge(mb.member_records(gold.join(sized_broadcast(senders), "delivery_id")), batch_id)
 
-    w = lines.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
-    return w.trigger(**(trigger or {"availableNow": True})).start()
+    return _start(lines, write, checkpoint, trigger)
 
 
 def gold_upsert_result(spark, table_root: str, last_batch_id: int) -> DataFrame:
