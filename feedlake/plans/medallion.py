@@ -67,9 +67,10 @@ def run_medallion(job: FeedJob, out: LoadFolders) -> DataFrame:
     log.info("bronze written to %s: %s", out.bronze, totals.get)
     silver = layers.write_layer(job.silver_of(bronze), out.silver)
     gold = layers.write_layer(refine.silver_to_gold(spark.read.parquet(out.silver)), out.gold)
-    layers.write_documents(refine.gold_to_documents(gold), out.documents)
     layers.write_layer(quality.validation_audit(bronze), out.audit)
     layers.write_layer(quality.run_metrics(bronze, job.usable), out.metrics)
+    # Appends, so it comes last: a rerun after an earlier failure doubles nothing.
+    layers.write_documents(refine.gold_to_documents(gold), out.documents)
     return spark.read.parquet(out.gold)
 
 

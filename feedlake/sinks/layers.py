@@ -6,9 +6,15 @@ writes overwrite their folder, so a rerun leaves the same rows once.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from feedlake.session import checkpoint
+
+_BUCKET = T.StructField("_bucket", T.IntegerType())
+
 
 def write_layer(df: DataFrame, path: str) -> DataFrame:
     """Overwrite ``path`` with ``df`` as Parquet and return the rows read back."""
@@ -46,25 +52,35 @@ def read_documents(spark, path: str, schema: T.StructType) -> DataFrame:
     return spark.read.schema(schema).json(path)
 
 
-def upsert_documents(df: DataFrame, path: str, unit: str = "delivery_id") -> None:
-    """Write documents keyed by ``unit`` so a rerun replaces instead of duplicating.
+def _stored(spark, path: str, schema: T.StructType) -> DataFrame | None:
+    """Keyed documents under ``path`` with their bucket, or None before the first write."""
+    try:
+        return spark.read.schema(T.StructType([*schema.fields, _BUCKET])).json(path)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
+def upsert_documents(df: DataFrame, path: str, keys: tuple[str, ...] = ("delivery_id", "line_no"), buckets: int = 64) -> None:
+    """Write documents so that each replaces the stored one with the same ``keys``, if any.
 
-    Documents are partitioned by a copy of ``unit`` and written with dynamic
-    partition overwrite: rewriting a delivery replaces exactly that delivery's
-    documents, and deliveries written by other runs stay as they are.  A stop
-    in the middle leaves whole deliveries either old or new, never doubled.
+    Documents lie in a fixed number of folders, by a hash of their keys, so the
+    number of files doesn't grow with the deliveries.  Only folders that get new
+    documents are rewritten.  The merged rows are checkpointed before that, and a
+    rerun of a stopped write gives the same documents.
     """
-    part = f"_{unit}"
-    out = df.withColumn(part, df[unit])
-    (
-        out.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .option("ignoreNullFields", "false")
-        .partitionBy(part)
-        .json(path)
-    )
-
-
-def read_upserted_documents(spark, path: str, schema: T.StructType, unit: str = "delivery_id") -> DataFrame:
-    part = T.StructField(f"_{unit}", T.LongType())
-    return spark.read.schema(T.StructType(schema.fields + [part])).json(path).drop(f"_{unit}")
+    new = df.dropDuplicates(list(keys)).withColumn(_BUCKET.name, F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int"))
+    old = _stored(df.sparkSession, path, df.schema)
+    if old is not None:
+        touched = new.select(_BUCKET.name).distinct()
+        new = new.unionByName(old.join(F.broadcast(touched), _BUCKET.name, "left_semi").join(new, list(keys), "left_anti"))
+    merged = checkpoint(new).repartition(buckets, _BUCKET.name)
+    writer = merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.option("ignoreNullFields", "false").partitionBy(_BUCKET.name).json(path)
+
+
+def read_upserted_documents(spark, path: str, schema: T.StructType) -> DataFrame:
+    """All keyed documents under ``path``."""
+    stored = _stored(spark, path, schema)
+    return spark.createDataFrame([], schema) if stored is None else stored.drop(_BUCKET.name)
