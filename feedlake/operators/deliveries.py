@@ -2,13 +2,8 @@
 
 from __future__ import annotations
 
-import bisect
-from typing import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from feedlake.operators.layouts import LayoutCatalog
 from feedlake.session import sized_broadcast, utc_date
@@ -75,49 +70,18 @@ def file_series(file_name: str = "file_name"):
     return F.regexp_extract(F.col(file_name), "^(.*)/[^/]*$", 1)
 
 
-_OVERTAKEN_SCHEMA = T.StructType(
-    [
-        T.StructField("delivery_id", T.LongType()),
-        T.StructField("series", T.StringType()),
-        T.StructField("business_date", T.DateType()),
-        T.StructField("received_at", T.TimestampType()),
-        T.StructField("overtaken_by", T.LongType()),
-    ]
-)
-
-
-def _count_overtakers(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Per delivery, how many deliveries of its series have a later business date
-    and an earlier arrival: a sweep over business dates, newest first, with a
-    sorted list of the arrivals seen so far."""
-    pdf = pdf.sort_values("business_date", ascending=False, kind="mergesort").reset_index(drop=True)
-    arrivals: list = []
-    counts = [0] * len(pdf)
-    dates = pdf["business_date"].tolist()
-    recv = pdf["received_at"].tolist()
-    i = 0
-    while i < len(pdf):
-        j = i
-        while j < len(pdf) and dates[j] == dates[i]:
-            j += 1
-        for k in range(i, j):
-            counts[k] = bisect.bisect_left(arrivals, recv[k])
-        for k in range(i, j):
-            bisect.insort(arrivals, recv[k])
-        i = j
-    pdf["overtaken_by"] = counts
-    return pdf[pdf["overtaken_by"] > 0][[f.name for f in _OVERTAKEN_SCHEMA.fields]]
-
-
 def out_of_order_deliveries(deliveries: DataFrame) -> DataFrame:
     """Deliveries received after a later-dated delivery of the same file series.
 
-    Grouped per series (one sender's monthly file, a few dozen deliveries at
-    most), each group is swept once in O(n log n) without forming pairs.
+    Each delivery is held against the others of its series: one sender's monthly
+    file, so a few dozen at most.  Arrival times are compared as instants.
     """
     m = manifest(deliveries).where(F.col("business_date").isNotNull())
     m = m.select("delivery_id", file_series().alias("series"), "business_date", "received_at")
-    return m.groupBy("series").applyInPandas(_count_overtakers, _OVERTAKEN_SCHEMA)
+    others = F.collect_list(F.struct("business_date", "received_at")).over(Window.partitionBy("series"))
+    overtakes = lambda o: (o["business_date"] > F.col("business_date")) & (o["received_at"] < F.col("received_at"))
+    overtaken = F.size(F.filter("others", overtakes)).cast("long")
+    return m.withColumn("others", others).withColumn("overtaken_by", overtaken).drop("others").where("overtaken_by > 0")
 
 
 def resent_deliveries(deliveries: DataFrame, lines: DataFrame) -> DataFrame:

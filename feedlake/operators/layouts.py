@@ -17,10 +17,6 @@ from pyspark.sql import types as T
 
 from feedlake.layout import Layout, check_layout, layout_field_rows, parse_layout
 
-# Catalogs larger than this are not layout tables; they would not fit the
-# compiled per-layout expressions either.
-MAX_LAYOUTS = 10_000
-
 _CHECK_SCHEMA = T.StructType(
     [
         T.StructField("layout_id", T.LongType()),
@@ -104,13 +100,10 @@ class LayoutCatalog:
         return frozenset(self.valid) | self.invalid
 
     @classmethod
-    def load(cls, layouts: DataFrame, max_layouts: int = MAX_LAYOUTS) -> "LayoutCatalog":
+    def load(cls, layouts: DataFrame) -> "LayoutCatalog":
         checked = layout_validation(layouts).join(layouts.select("layout_id", "layout_json"), "layout_id")
-        rows = checked.limit(max_layouts + 1).collect()
-        if len(rows) > max_layouts:
-            raise ValueError(f"more than {max_layouts} layouts; not a layout table")
         valid, invalid = {}, set()
-        for r in rows:
+        for r in checked.collect():
             if r.is_valid:
                 valid[int(r.layout_id)] = parse_layout(int(r.layout_id), r.layout_json)
             else:
@@ -122,10 +115,13 @@ def layout_version_diff(layouts: DataFrame) -> DataFrame:
     """Field-by-field differences between consecutive valid versions of a layout."""
     valid = layout_validation(layouts).where("is_valid").select("layout_id")
     heads = layouts.join(valid, "layout_id", "left_semi").select("layout_id", "client_name", "record_type", "layout_version")
-    w = Window.partitionBy("client_name", "record_type").orderBy("layout_version", "layout_id")
-    pairs = heads.select(
-        F.col("layout_id").alias("from_layout_id"), F.lead("layout_id").over(w).alias("to_layout_id")
-    ).where(F.col("to_layout_id").isNotNull())
+    owner = ["client_name", "record_type"]
+    steps = heads.select(*owner, "layout_version").distinct()
+    steps = steps.withColumn("next_version", F.lead("layout_version").over(Window.partitionBy(*owner).orderBy("layout_version")))
+    later = heads.select(*owner, F.col("layout_version").alias("next_version"), F.col("layout_id").alias("to_layout_id"))
+    # Layouts that share a version are each held against every layout of the next higher one.
+    pairs = heads.join(steps, [*owner, "layout_version"]).join(later, [*owner, "next_version"])
+    pairs = pairs.select(F.col("layout_id").alias("from_layout_id"), "to_layout_id")
     fields = layout_fields(layouts).select(
         "layout_id",
         "field",

@@ -291,7 +291,9 @@ def member_identity_clusters(records: DataFrame) -> DataFrame:
     common SSN is only aggregated (partial aggregation) and joined, never
     collected, and adaptive execution splits its skewed join partition.
     """
-    key = F.concat_ws("|", "client_name", "memberId")
+    # The joined text names a cluster.  The length behind it tells keys apart that join to the same text,
+    # and its separator sorts before all others, so that the order of the texts stays.
+    key = F.concat("client_name", F.lit("|"), "memberId", F.lit("\0"), F.length("client_name"))
     edges = (
         records.where(F.col("socialSecurityNumber") != "")
         .select(*MEMBER, key.alias("k"), F.col("socialSecurityNumber").alias("ssn"))
@@ -313,7 +315,7 @@ def member_identity_clusters(records: DataFrame) -> DataFrame:
     keys = edges.select(*MEMBER, "k").dropDuplicates(["k"])
     sized = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
     out = keys.join(labels, "k").join(sized, "label").where(F.col("cluster_size") >= 2)
-    return out.select(*MEMBER, F.col("label").alias("cluster_id"), "cluster_size")
+    return out.select(*MEMBER, F.substring_index("label", "\0", 1).alias("cluster_id"), "cluster_size")
 
 
 def coverage_gaps(spans: DataFrame) -> DataFrame:

@@ -119,7 +119,7 @@ def delivery_defect_profile(lines: DataFrame, v: FeedValidator) -> DataFrame:
         (F.count_if(F.length(clean) < rec) / n).alias("short_rate"),
         (F.count_if(F.length(clean) > rec) / n).alias("long_rate"),
         (F.count_if(F.col("value").contains("\t")) / n).alias("tab_rate"),
-        (F.count_if(F.col("value").rlike("[^\\x00-\\x7F]")) / n).alias("non_ascii_rate"),
+        (F.count_if(clean.rlike("[^\\x00-\\x7F]")) / n).alias("non_ascii_rate"),
         (F.count_if(F.trim(clean) == "") / n).alias("blank_rate"),
     )
 

@@ -87,7 +87,7 @@ def line_hygiene_counts(lines: DataFrame, usable: DataFrame, v: FeedValidator) -
         (F.trim(clean) == "").alias("blank"),
         (F.length(clean) - v.record_length()).alias("excess"),
         F.col("value").contains("\t").alias("tab"),
-        F.col("value").rlike("[^\\x00-\\x7F]").alias("non_ascii"),
+        clean.rlike("[^\\x00-\\x7F]").alias("non_ascii"),
     )
     counts = flags.groupBy("delivery_id").agg(
         F.count(F.lit(1)).alias("lines"),

@@ -37,8 +37,9 @@ def silver_to_gold(silver: DataFrame) -> DataFrame:
 def _utc_iso(ts: Column) -> Column:
     """UTC text of an instant, milliseconds cut, from integer arithmetic on epoch micros."""
     micros = F.unix_micros(ts)
-    day = F.date_from_unix_date(F.floor(micros / F.lit(_MICROS_PER_DAY)).cast("int"))
     tod = F.pmod(micros, F.lit(_MICROS_PER_DAY))
+    # Whole days divide exactly; the microseconds of far dates would be rounded.
+    day = F.date_from_unix_date(((micros - tod) / F.lit(_MICROS_PER_DAY)).cast("int"))
     h = F.floor(tod / 3_600_000_000)
     m = F.floor(F.pmod(tod, F.lit(3_600_000_000)) / 60_000_000)
     s = F.floor(F.pmod(tod, F.lit(60_000_000)) / 1_000_000)

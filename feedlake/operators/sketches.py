@@ -6,31 +6,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def approx_field_cardinality(parsed: DataFrame, fields, rsd: float = 0.01, exact_below: int = 2_000) -> DataFrame:
+def approx_field_cardinality(parsed: DataFrame, fields, log_entries: int = 14) -> DataFrame:
     """Estimated distinct non-blank values per field.
 
-    Values are unpivoted to (field, value) and one HyperLogLog sketch is kept
-    per field (a few kilobytes of state per task, merged in one small
-    exchange).  Fields whose estimate is small get an exact distinct count in a
-    second pass restricted to those fields, whose values are few by
-    construction; large fields keep the estimate.
+    One theta sketch is kept for each field, in one pass.  It is exact up to
+    ``2 ** log_entries`` distinct values and has a standard error of about
+    ``1 / sqrt(2 ** log_entries)``, or 0.8%, beyond.
     """
     fields = list(fields)
-    spark = parsed.sparkSession
-    values = parsed.select(*fields).unpivot([], fields, "field", "value").where(F.col("value") != "")
-    est = {r["field"]: r["est"] for r in values.groupBy("field").agg(F.approx_count_distinct("value", rsd).alias("est")).collect()}
-    small = [f for f in fields if est.get(f, 0) < exact_below]
-    rows = [(f, float(est[f])) for f in fields if f not in small]
-    approx = spark.createDataFrame(rows, "field string, approx_distinct double")
-    if not small:
-        return approx
-    exact = values.where(F.col("field").isin(small)).groupBy("field").agg(
-        F.count_distinct("value").cast("double").alias("approx_distinct")
-    )
-    # A field with only blanks has no row in the exact pass.
-    zero = spark.createDataFrame([(f, 0.0) for f in small], "field string, approx_distinct double")
-    exact = zero.join(exact, "field", "left_anti").unionByName(exact)
-    return approx.unionByName(exact)
+    sketches = [F.theta_sketch_agg(F.when(F.col(f) != "", F.col(f)), log_entries).alias(f) for f in fields]
+    values = parsed.agg(*sketches).unpivot([], fields, "field", "sketch")
+    return values.select("field", F.coalesce(F.theta_sketch_estimate("sketch"), F.lit(0)).cast("double").alias("approx_distinct"))
 
 
 def approx_heavy_groups(parsed: DataFrame, share: float = 0.02) -> DataFrame:

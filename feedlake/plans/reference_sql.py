@@ -329,7 +329,7 @@ SELECT u.delivery_id, count(l.line_no) AS lines,
     count(*) FILTER (WHERE length(l.clean) < r.rec_len) AS short,
     count(*) FILTER (WHERE length(l.clean) > r.rec_len) AS long,
     count(*) FILTER (WHERE contains(l.value, chr(9))) AS with_tab,
-    count(*) FILTER (WHERE regexp_matches(l.value, '[^\\x00-\\x7F]')) AS non_ascii
+    count(*) FILTER (WHERE regexp_matches(l.clean, '[^\\x00-\\x7F]')) AS non_ascii
 FROM usable u JOIN rec r USING (layout_id) LEFT JOIN lines l USING (delivery_id)
 GROUP BY u.delivery_id
 """
