@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from feedlake.llm.order import in_blocks
 from feedlake.llm.rolling import byte_symbols, mix, span_hashes
 from feedlake.llm.sightings import buckets, by_bucket, first_of_each, unpack
-from feedlake.llm.substrings import word_edges
+from feedlake.llm.substrings import word_edges, word_hashes
 from feedlake.llm.text import documents, slices
 
 CELLS = 1 << 16  # words are counted by hash, in a table of fixed size
@@ -53,7 +53,7 @@ def word_ranks(docs: DataFrame) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(CELLS, np.int64)
         for part in slices(batches):
-            words, _ = _words("\n".join(part.column("text").to_pylist()).encode())
+            words = word_hashes("\n".join(part.column("text").to_pylist()).encode())
             total += np.bincount((words % np.uint64(CELLS)).astype(np.int64), minlength=CELLS)
         cells = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(cells), pa.array(total[cells])], ["cell", "n"])
