@@ -12,12 +12,14 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from feedlake.llm.components import connected_components
+from feedlake.llm.order import partitions
 from feedlake.llm.text import documents, free_name, slices
 from feedlake.session import checkpoint
 
 SEED = 42
 BITS = 64
 SEGMENT_BITS = 16
+PRINTS_PER_PART = 10_000
 
 
 def simhash(text: str, shingle_words: int) -> int:
@@ -71,8 +73,10 @@ def near_links(prints: DataFrame, max_bits: int) -> DataFrame:
     for segment in range(0, BITS, SEGMENT_BITS) if max_bits else ():
         changes += [1 << bit for bit in range(segment, segment + SEGMENT_BITS)]
     signed = [c - (1 << BITS) if c >> (BITS - 1) else c for c in changes]
-    entries = prints.select("fingerprint", F.explode(F.array(*map(F.lit, signed))).alias("change"))
-    entries = entries.select("fingerprint", F.col("fingerprint").bitwiseXOR(F.col("change")).alias("entry"))
+    # Each fingerprint becomes 65 rows, so the number of parts follows their count.  One shuffle serves the sum and the join.
+    parts = max(partitions(prints), prints.count() // PRINTS_PER_PART)
+    entries = prints.repartition(parts).select("fingerprint", F.explode(F.array(*map(F.lit, signed))).alias("change"))
+    entries = entries.select("fingerprint", F.col("fingerprint").bitwiseXOR(F.col("change")).alias("entry")).repartition(parts, "entry")
     centre = F.min("fingerprint") if max_bits == 2 else F.max(F.when(F.col("fingerprint") == F.col("entry"), F.col("fingerprint")))
     shared = entries.groupBy("entry").agg(centre.alias("centre"), F.count("*").alias("n")).where("n > 1 and centre is not null").drop("n")
     distance = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("centre")))
@@ -87,7 +91,7 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_bits: int
     Repeated rows are returned as often as they occur.
     """
     prints = checkpoint(fingerprints(docs, shingle_words))
-    different = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first"))
+    different = checkpoint(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first")))
     linked = connected_components(near_links(different, max_bits))
     members = different.join(linked, different["fingerprint"] == linked["node"], "left").select("fingerprint", "first", F.coalesce("component", "fingerprint").alias("component"))
     roots = members.groupBy("component").agg(F.min("first").alias("component_id"))
