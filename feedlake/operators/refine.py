@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from feedlake.layout import DATE_FIELDS
 from feedlake.operators.validate import CONTROL_COLUMNS, FeedValidator
 
 # Columns that bronze metadata adds; they never reach silver.
@@ -24,9 +25,9 @@ def drop_control_columns(df: DataFrame) -> DataFrame:
     return df.drop(*CONTROL_COLUMNS, *METADATA_COLUMNS)
 
 
-def bronze_to_silver(bronze: DataFrame, validator: FeedValidator) -> DataFrame:
+def bronze_to_silver(bronze: DataFrame, validator: FeedValidator, date_fields=DATE_FIELDS) -> DataFrame:
     """Silver: kept rows, record fields only, date fields typed."""
-    return validator.cast_dates(drop_control_columns(filter_rejects(bronze)))
+    return validator.cast_dates(drop_control_columns(filter_rejects(bronze)), date_fields)
 
 
 def silver_to_gold(silver: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedlake.layout import MEMBER_FIELDS
+from feedlake.layout import DATE_FIELDS, MEMBER_FIELDS
 from feedlake.operators import deliveries as dl
 from feedlake.operators import refine
 from feedlake.operators.layouts import LayoutCatalog
@@ -44,10 +44,11 @@ def configure(spark: SparkSession) -> None:
 class FeedJob:
     """Layers of one load over one set of feed tables under one verdict policy."""
 
-    def __init__(self, tables: FeedTables, policy: str = "documented", fields=MEMBER_FIELDS):
+    def __init__(self, tables: FeedTables, policy: str = "documented", fields=MEMBER_FIELDS, date_fields=DATE_FIELDS):
         self.tables = tables
         self.policy = policy
         self.fields = tuple(fields)
+        self.date_fields = tuple(date_fields)
         configure(tables.lines.sparkSession)
 
     @classmethod
@@ -59,14 +60,14 @@ class FeedJob:
         return self.tables.lines.sparkSession
 
     def with_policy(self, policy: str) -> "FeedJob":
-        other = FeedJob(self.tables, policy, self.fields)
+        other = FeedJob(self.tables, policy, self.fields, self.date_fields)
         if "catalog" in self.__dict__:
             other.__dict__["catalog"] = self.catalog
         return other
 
     def with_deliveries(self, deliveries: DataFrame) -> "FeedJob":
         """The same job, layouts already checked, with another delivery manifest."""
-        other = FeedJob(replace(self.tables, deliveries=deliveries), self.policy, self.fields)
+        other = FeedJob(replace(self.tables, deliveries=deliveries), self.policy, self.fields, self.date_fields)
         other.__dict__.update(catalog=self.catalog, validator=self.validator)
         return other
 
@@ -126,7 +127,7 @@ class FeedJob:
         return self.validator.bronze(self.lines)
 
     def silver_of(self, bronze: DataFrame) -> DataFrame:
-        return refine.bronze_to_silver(bronze, self.validator)
+        return refine.bronze_to_silver(bronze, self.validator, self.date_fields)
 
     @property
     def silver(self) -> DataFrame:

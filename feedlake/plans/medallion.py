@@ -11,9 +11,10 @@ from __future__ import annotations
 
 import logging
 import time
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -22,6 +23,7 @@ from feedlake.operators.validate import KEYS, by_layout
 from feedlake.plans.feed import FeedJob
 from feedlake.session import checkpoint, sized_broadcast
 from feedlake.sinks import layers
+from feedlake.sources.tables import FeedTables
 
 STAGES = ("bronze", "silver", "gold", "documents")
 
@@ -74,6 +76,17 @@ def run_medallion(job: FeedJob, out: LoadFolders) -> DataFrame:
     return spark.read.parquet(out.gold)
 
 
+def load_text(spark: SparkSession, text_path: str, layout_path: str, date_fields: Sequence[str], out: LoadFolders, policy: str = "documented") -> DataFrame:
+    """Load one fixed-width text file, cut by the layout in a JSON file; returns its gold rows.
+
+    All fields of the layout are kept; those named in ``date_fields`` become dates.
+    """
+    job = FeedJob(FeedTables.of_text(spark, text_path, layout_path), policy)
+    if not job.catalog.valid:
+        raise ValueError(f"not a valid layout: {layout_path}")
+    return run_medallion(FeedJob(job.tables, policy, job.catalog.valid[1].field_names, date_fields), out)
+
+
 # ---- restart after a stop ---------------------------------------------------
 
 HISTORY_SCHEMA = T.StructType(

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from feedlake.sources.text import scan_text
 
 TABLES = ("feed_layouts", "feed_deliveries", "feed_lines", "load_history")
 
@@ -31,3 +35,19 @@ class FeedTables:
             lines=r.parquet(table_path(folder, "feed_lines")),
             history=r.parquet(table_path(folder, "load_history")),
         )
+
+    @classmethod
+    def of_text(cls, spark: SparkSession, text_path: str, layout_path: str) -> "FeedTables":
+        """The tables of a single delivery: a fixed-width text file and the JSON file of its layout.
+
+        Delivery and layout have the id 1.  ``line_no`` ascends in the file's
+        order, with gaps where a large file is split between tasks.
+        """
+        layout = spark.read.text(layout_path, wholetext=True).select(F.lit(1).cast("long").alias("layout_id"), F.col("value").alias("layout_json"))
+        manifest = [(1, None, text_path, 1, None, dt.datetime.now(dt.timezone.utc))]
+        return cls(
+            layouts=layout,
+            deliveries=spark.createDataFrame(manifest, "delivery_id long, client_name string, file_name string, layout_id long, business_date date, received_at timestamp"),
+            lines=scan_text(spark, text_path).select(F.lit(1).cast("long").alias("delivery_id"), (F.monotonically_increasing_id() + 1).alias("line_no"), "value"),
+            history=spark.createDataFrame([], "run_id long, delivery_id long, stage string, status string, started_at timestamp, finished_at timestamp, error_message string"),
+        )

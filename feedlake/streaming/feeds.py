@@ -140,7 +140,7 @@ def start_gold_upsert(
 
     def write(batch: DataFrame, batch_id: int) -> None:
         now, arrived = _announced(job, batch, batch_id, f"{table_root}-waiting", manifest)
-        gold = refine.silver_to_gold(refine.bronze_to_silver(job.validator.bronze(_with_layout(now, arrived)), job.validator))
+        gold = refine.silver_to_gold(job.silver_of(job.validator.bronze(_with_layout(now, arrived))))
         senders = now.manifest.select("delivery_id", "client_name", "received_at", dl.effective_date().alias("effective_date"))
         table.merge(mb.member_records(gold.join(sized_broadcast(senders), "delivery_id")), batch_id)
 
