@@ -29,6 +29,7 @@ KEYS = 6  # for each walk and window size
 PLACES = 5  # sampled for a key
 MAX_WINDOW = 32
 ITEMS_AT_ONCE = 20_000
+CELLS_AT_ONCE = 1 << 18
 
 
 def _word_hashes(text: str) -> np.ndarray:
@@ -61,14 +62,18 @@ def walk_keys(words: np.ndarray, starts: np.ndarray, sizes: list[int]) -> Iterat
             yield size, mix(found)
 
 
-def least_edits(item: np.ndarray, region: np.ndarray) -> int:
-    """The fewest words to change, add or drop to turn ``item`` into some part of ``region``."""
-    column = np.arange(len(region) + 1)
-    row = np.zeros(len(region) + 1, np.int64)
-    for i, word in enumerate(item, 1):
-        new = np.minimum(row + 1, np.append(i, row[:-1] + (region != word)))
-        row = np.minimum.accumulate(new - column) + column
-    return int(row.min())
+def least_edits(items: np.ndarray, regions: np.ndarray) -> np.ndarray:
+    """The fewest words to change, add or drop to turn each item into some part of its region.
+
+    Items and regions stand in columns, so that all of them take each step at once.
+    """
+    place = np.arange(len(regions) + 1, dtype=np.int32)[:, None]
+    row = np.zeros((len(place), items.shape[1]), np.int32)
+    for word in items:
+        new = row + 1
+        np.minimum(new[1:], row[:-1] + (regions != word), out=new[1:])
+        row = np.minimum.accumulate(new - place, axis=0) + place
+    return row.min(axis=0)
 
 
 class _Items:
@@ -77,6 +82,7 @@ class _Items:
     def __init__(self, ids: list, texts: list[str], min_words: int):
         found = [(i, w) for i, w in zip(ids, map(_word_hashes, texts)) if len(w) >= min_words]
         self.ids, self.words = [i for i, _ in found], [w for _, w in found]
+        self.lengths = np.array([len(w) for w in self.words], np.int64)
         self.sizes = sorted({window_size(len(w)) for w in self.words})
         keys, items, offsets = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
         for n, words in enumerate(self.words):
@@ -104,6 +110,28 @@ class _Items:
             pairs.append(np.stack([self.items[place], np.repeat(starts[hit], many) - self.offsets[place]], axis=1))
         return np.unique(np.concatenate(pairs), axis=0)
 
+    def find(self, words: np.ndarray, ends: np.ndarray, similarity: float) -> Iterator[tuple[int, int, int]]:
+        """Document, item and edits of each candidate with few enough edits; document ``i`` ends before word ``ends[i]``."""
+        item, start = self.candidates(words).T
+        sizes = self.lengths[item]
+        # An item that starts before its document's first word has its middle there.
+        reach = [np.searchsorted(ends, np.clip(start + o, 0, len(words) - 1), "right") for o in (0, sizes // 2)]
+        doc, item, start = np.unique(np.concatenate([np.stack([d, item, start]) for d in reach], axis=1), axis=1)
+        begins = np.append(0, ends)
+        for size in np.unique(sizes).tolist():
+            most = int((1 - similarity) * size + 1e-9)
+            width = size + 2 * most
+            alike = np.flatnonzero(self.lengths[item] == size)
+            for at in range(0, len(alike), 1 + CELLS_AT_ONCE // width):
+                part = alike[at : at + 1 + CELLS_AT_ONCE // width]
+                low = np.maximum(start[part] - most, begins[doc[part]])
+                places = low + np.arange(width)[:, None]
+                inside = places < np.minimum(start[part] + size + most, ends[doc[part]])
+                regions = np.where(inside, words[np.minimum(places, len(words) - 1)], np.uint64(0))
+                edits = least_edits(np.stack([self.words[i] for i in item[part]], axis=1), regions)
+                near = edits <= most
+                yield from zip(doc[part][near].tolist(), item[part][near].tolist(), edits[near].tolist())
+
 
 def find_passages(docs: DataFrame, items: DataFrame, similarity: float = 0.8, min_words: int = 8) -> DataFrame:
     """``doc_id``, ``item_id``, ``n_words`` and ``edits`` of all benchmark items found in documents.
@@ -133,16 +161,8 @@ def find_passages(docs: DataFrame, items: DataFrame, similarity: float = 0.8, mi
                 words = _word_hashes("\n".join(texts))
                 ends = np.cumsum([len(t.split()) for t in map(str.encode, texts)])
                 best: dict[tuple[int, int], int] = {}
-                for item, start in known.candidates(words).tolist():
-                    own = known.words[item]
-                    most = int((1 - similarity) * len(own) + 1e-9)
-                    for doc in {int(np.searchsorted(ends, min(max(start + o, 0), len(words) - 1), "right")) for o in (0, len(own) // 2)}:
-                        low = max(start - most, ends[doc - 1] if doc else 0)
-                        region = words[low : min(start + len(own) + most, ends[doc])]
-                        if best.get((doc, item), most + 1):
-                            edits = least_edits(own, region)
-                            if edits < best.get((doc, item), most + 1):
-                                best[doc, item] = edits
+                for doc, item, edits in known.find(words, ends, similarity):
+                    best[doc, item] = min(edits, best.get((doc, item), edits))
                 found = [(ids[d], known.ids[i], len(known.words[i]), e) for (d, i), e in best.items()]
                 columns = list(zip(*found)) or [()] * 4
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.string(), pa.int64(), pa.int64()))], ["doc_id", "item_id", "n_words", "edits"])

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from feedlake.llm.benchmarks import drop_contaminated, find_passages
+from feedlake.llm.benchmarks import drop_contaminated, find_passages, least_edits
 from feedlake.llm.bpe import PairEncoder, encode_documents
 from feedlake.llm.language import identify, keep_identified, learn_prototypes
 from feedlake.llm.queries import document_languages
@@ -77,6 +77,21 @@ def test_fingerprints_of_edited_texts(spark):
     assert fingerprint_edits(table(spark, ["x"]).where("false")).collect() == []
 
 
+def test_edits_equal_a_plain_count():
+    def edits(item, region):
+        row = [0] * (len(region) + 1)
+        for i, word in enumerate(item, 1):
+            new = [i]
+            for j, other in enumerate(region):
+                new.append(min(row[j] + (word != other), row[j + 1] + 1, new[j] + 1))
+            row = new
+        return min(row)
+
+    numbers = np.random.default_rng(0)
+    items, regions = numbers.integers(1, 5, (7, 300), np.uint64), numbers.integers(1, 5, (11, 300), np.uint64)
+    assert least_edits(items, regions).tolist() == [edits(i, r) for i, r in zip(items.T.tolist(), regions.T.tolist())]
+
+
 def test_benchmark_items_are_found_exact_and_edited(spark):
     rng = random.Random(6)
     say = lambda k: [f"{rng.choice('bdfgklm')}{rng.choice('aeiou')}{rng.choice('nrst')}{rng.randrange(40)}" for _ in range(k)]
