@@ -22,14 +22,14 @@ from feedlake.session import checkpoint
 TITLES = r"Mr|Mrs|Ms|Miss|Herr|Frau|Monsieur|Madame|Mme|Señor|Señora|Господин|Госпожа"
 KINDS = {
     "email": r"[\w.+-]*\w@[\w-]+(?:\.[\w-]+)+",
-    "secret": r"(?<=[\"'= ])[0-9a-f]{32,}\b",
+    "secret": r"(?<=[\"'= ])[0-9a-fA-F]{32,}\b",
     "address": r"(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?!\.?\d)",
     "card": r"(?<!\d)\d(?:[ -]?\d){12,18}(?!\d)",
     "phone": r"(?:\+\d{1,3}[ .-]?)?\(\d{2,4}\)[ .-]?\d{3}[ .-]?\d{3,4}(?!\d)|\+\d(?:[ .-]?\d){7,14}(?!\d)|(?<![\d-])\d{3}[-.]\d{2,3}[-.]\d{4}(?![\d-])",
     "name": rf"(?<=\b)(?:{TITLES})\.? [^\W\d_]\w+(?: (?=[^\W\d_a-zа-я])\w+)?",
 }
 PATTERN = re.compile("|".join(f"(?P<{kind}>{pattern})" for kind, pattern in KINDS.items()))
-HINT = rf"[0-9][0-9. )-]?[0-9]|@|[0-9a-f]{{32}}|({TITLES})[.]? "  # stands in every text with personal data
+HINT = rf"[0-9][0-9. )-]?[0-9]|@|[0-9a-fA-F]{{32}}|({TITLES})[.]? "  # stands in every text with personal data
 # Letters are replaced within their group, so that script, case and sound stay.
 GROUPS = ("0123456789", "aeiou", "bcdfghklmnprstvwz", "AEIOU", "BCDFGHKLMNPRSTVWZ", "äöü", "éèê", "аеиоу", "бвгдзклмнпрст", "АЕИОУ", "БВГДЗКЛМНПРСТ")
 _GROUP = {letter: group for group in GROUPS for letter in group}

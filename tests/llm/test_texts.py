@@ -128,6 +128,15 @@ def test_surrogates_keep_form_and_identity(spark):
     assert len({rows[i].text for i in range(5, 15)}) == 10
 
 
+def test_secrets_in_capitals_go(spark):
+    # The secrets are made up for this test.
+    secret = "00C0FFEE" * 5
+    rows = sorted(replace_personal_data(table(spark, [f'TOKEN = "{secret}"', f"token={secret.lower()}"]), b"made-up key").collect())
+    new = rows[0].text.split('"')[1]
+    assert [r.n_replaced for r in rows] == [1, 1] and new == new.upper() != secret and len(new) == 40
+    assert rows[1].text == f"token={new.lower()}"
+
+
 def test_page_verdicts(spark):
     rules = [("org/", "allow"), ("bad.org/x", "block"), ("com/de/", "block")]
     canonical = '<head><link rel="canonical" href="{}"></head>'
