@@ -1,7 +1,8 @@
 """Personal data replaced by stand-ins that look alike and stay apart.
 
 Each different e-mail address, phone number, network address, card number, secret
-or name gets one stand-in for the whole corpus, drawn with a secret key.
+or word of a name gets one stand-in for the whole corpus, drawn with a secret key.
+So a person's full name, surname and given name stay together.
 """
 
 from __future__ import annotations
@@ -19,30 +20,44 @@ from pyspark.sql import functions as F
 from feedlake.llm.text import documents, slices
 from feedlake.session import checkpoint
 
-TITLES = r"Mr|Mrs|Ms|Miss|Herr|Frau|Monsieur|Madame|Mme|Señor|Señora|Господин|Госпожа"
+TITLES = r"Mr|Mrs|Ms|Miss|Dr|Prof|Professor|Herr|Frau|Monsieur|Madame|Mme|Señor|Señora|Господин|Госпожа"
+PARTICLES = r"von|van|vom|zu|zum|zur|der|den|de|del|della|des|di|da|do|dos|du|la|le|ten|ter|bin|ibn|al|el"
+_CAPITAL = rf"[^\W\d_{''.join(c for c in map(chr, range(0x530)) if c.islower())}]"  # or a letter of a script without case
+# A name's word may have parts, as in O'Brien or Anne-Marie; initials have full stops.
+_NAME_WORD = rf"(?!(?:{TITLES})\b)(?:[dl]['’])?(?:(?:{_CAPITAL}\.-?)+|{_CAPITAL}(?:\w|['’-]\w)+)"
+_MORE_NAME = rf"(?: (?:(?:{PARTICLES}) )*{_NAME_WORD})*"
 KINDS = {
     "email": r"[\w.+-]*\w@[\w-]+(?:\.[\w-]+)+",
     "secret": r"(?<=[\"'= ])[0-9a-fA-F]{32,}\b",
     "address": r"(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?!\.?\d)",
     "card": r"(?<!\d)\d(?:[ -]?\d){12,18}(?!\d)",
     "phone": r"(?:\+\d{1,3}[ .-]?)?\(\d{2,4}\)[ .-]?\d{3}[ .-]?\d{3,4}(?!\d)|\+\d(?:[ .-]?\d){7,14}(?!\d)|(?<![\d-])\d{3}[-.]\d{2,3}[-.]\d{4}(?![\d-])",
-    "name": rf"(?<=\b)(?:{TITLES})\.? [^\W\d_]\w+(?: (?=[^\W\d_a-zа-я])\w+)?",
+    "name": rf"\b(?:(?:{TITLES})\.? )+(?:(?:{PARTICLES}) )*(?:{_NAME_WORD}|[^\W\d_]\w+){_MORE_NAME}",
 }
 PATTERN = re.compile("|".join(f"(?P<{kind}>{pattern})" for kind, pattern in KINDS.items()))
+WITH_UNTITLED = re.compile(rf"{PATTERN.pattern}|(?P<untitled>\b{_NAME_WORD}{_MORE_NAME})")
+WORD = re.compile(r"[^\W\d_]\w+")
+INITIAL = re.compile(r"\b[^\W\d_](?=\.)")
+NOT_NAMES = {*TITLES.split("|"), *PARTICLES.split("|")}
 HINT = rf"[0-9][0-9. )-]?[0-9]|@|[0-9a-fA-F]{{32}}|({TITLES})[.]? "  # stands in every text with personal data
-# Letters are replaced within their group, so that script, case and sound stay.
-GROUPS = ("0123456789", "aeiou", "bcdfghklmnprstvwz", "AEIOU", "BCDFGHKLMNPRSTVWZ", "äöü", "éèê", "аеиоу", "бвгдзклмнпрст", "АЕИОУ", "БВГДЗКЛМНПРСТ")
-_GROUP = {letter: group for group in GROUPS for letter in group}
+# Letters are replaced within their group, so that script and sound stay.
+GROUPS = ("0123456789", "aeiou", "bcdfghklmnprstvwz", "äöü", "éèê", "аеиоу", "бвгдзклмнпрст")
+_GROUP = {letter: group for group in GROUPS for letter in group} | dict.fromkeys("jqx", GROUPS[2]) | {"y": GROUPS[1]}
 
 
 LOOSE_AFTER = 8  # attempts that keep an entity's exact form
 
 
 def identity(kind: str, mention: str) -> str:
-    """What all mentions of one entity have in common: digits without their spacing, lower case, no title."""
+    """What all mentions of one entity have in common: digits without their spacing, or lower case."""
     if kind in ("phone", "card"):
         return re.sub(r"\D", "", mention)
-    return mention.split(" ", 1)[1] if kind == "name" else mention.lower()
+    return mention.lower()
+
+
+def entities(kind: str, mention: str) -> list[str]:
+    """The identities in a mention: each word of a name, without titles and particles, or the one of another kind."""
+    return [identity(kind, w) for w in WORD.findall(mention) if w not in NOT_NAMES] if kind == "name" else [identity(kind, mention)]
 
 
 def stand_in(kind: str, entity: str, attempt: int, key: bytes) -> str:
@@ -56,9 +71,9 @@ def stand_in(kind: str, entity: str, attempt: int, key: bytes) -> str:
         return "".join("0123456789abcdef"[next(draws) % 16] for _ in entity)
     body, sign, domain = entity.partition("@") if kind == "email" else (entity, "", "")
     letters = [group[next(draws) % len(group)] if (group := _GROUP.get(c)) else c for c in body]
-    if kind == "name":  # the last letter of a given name often tells the gender
-        end = len(body.split(" ")[0]) - 1
-        letters[end] = body[end]
+    if kind == "name":
+        if len(body) > 2:  # the last letter often tells the gender
+            letters[-1] = body[-1]
         letters += ["bdfklmnrst"[next(draws) % 10] + "aeiou"[next(draws) % 5] for _ in range(attempt - LOOSE_AFTER)]
     if kind == "card" and _checksum(entity) == 0:
         letters[-1] = "0"
@@ -74,13 +89,40 @@ def _checksum(digits: str) -> int:
 
 
 def in_form(kind: str, mention: str, new: str) -> str:
-    """The stand-in written as the mention is: with its spacing, capitals and title."""
+    """The stand-in written as the mention is: with its spacing and capitals."""
     if kind in ("phone", "card"):
         digits = iter(new)
         return re.sub(r"\d", lambda _: next(digits), mention)
-    if kind == "name":
-        return f"{mention.split(' ', 1)[0]} {new}"
-    return new.upper() if mention.isupper() else new
+    if mention.isupper():
+        return new.upper()
+    return "".join(n.upper() if m.isupper() else n for m, n in zip(mention, new)) + new[len(mention) :] if kind == "name" else new
+
+
+def replaced(text: str, new: dict[tuple[str, str], str], key: bytes) -> tuple[str, int]:
+    """The text with the stand-ins ``new`` of its entities, and the number of mentions replaced.
+
+    Words that follow a title with a capital are replaced wherever they stand with one.
+    """
+    names = [m[0] for m in PATTERN.finditer(text) if m.lastgroup == "name"] if any(kind == "name" for kind, _ in new) else []
+    linked = {w.lower() for name in names for w in WORD.findall(name) if w not in NOT_NAMES and not w[0].islower()}
+    count = 0
+
+    def rename(word: re.Match) -> str:
+        return word[0] if word[0] in NOT_NAMES else in_form("name", word[0], new["name", word[0].lower()])
+
+    def put(found: re.Match) -> str:
+        nonlocal count
+        kind, mention = found.lastgroup, found[0]
+        if kind not in ("name", "untitled"):
+            count += 1
+            return in_form(kind, mention, new[kind, identity(kind, mention)])
+        if kind == "untitled" and linked.isdisjoint(w.lower() for w in WORD.findall(mention)):
+            return mention
+        count += 1
+        mention = WORD.sub(lambda w: rename(w) if kind == "name" or w[0].lower() in linked else w[0], mention)
+        return INITIAL.sub(lambda i: in_form("initial", i[0], stand_in("initial", i[0].lower(), 0, key)), mention)
+
+    return (WITH_UNTITLED if linked else PATTERN).sub(put, text), count
 
 
 def _choose(entities: DataFrame, key: bytes) -> DataFrame:
@@ -107,7 +149,8 @@ def replace_personal_data(docs: DataFrame, key: bytes) -> DataFrame:
     """``doc_id``, ``n_replaced`` and ``text`` of every document, with stand-ins for personal data.
 
     All mentions of one entity get the same stand-in, in any spacing or case, and
-    different entities get different ones.  Who has ``key`` can draw the same
+    different entities get different ones.  A name is known by its title; its words
+    are then replaced in the whole document, also where no title stands.  Who has ``key`` can draw the same
     stand-ins again.  A null text is empty.  Stand-ins are drawn anew until none
     clashes; where that takes over ``LOOSE_AFTER`` attempts, names may grow longer
     and parts of network addresses may change their number of digits.
@@ -116,7 +159,7 @@ def replace_personal_data(docs: DataFrame, key: bytes) -> DataFrame:
 
     def detect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
-            found = {(i, m.lastgroup, identity(m.lastgroup, m[0])) for i, t in zip(part.column("doc_id").to_pylist(), part.column("text").to_pylist()) for m in PATTERN.finditer(t)}
+            found = {(i, m.lastgroup, e) for i, t in zip(part.column("doc_id").to_pylist(), part.column("text").to_pylist()) for m in PATTERN.finditer(t) for e in entities(m.lastgroup, m[0])}
             columns = list(zip(*found)) or [()] * 3
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.string(), pa.string()))], ["doc_id", "kind", "entity"])
 
@@ -125,7 +168,7 @@ def replace_personal_data(docs: DataFrame, key: bytes) -> DataFrame:
             texts, counts = [], []
             for text, given in zip(part.column("text").to_pylist(), part.column("given").to_pylist()):
                 new = {(g["kind"], g["entity"]): g["new"] for g in given or ()}
-                text, n = PATTERN.subn(lambda m: in_form(m.lastgroup, m[0], new[m.lastgroup, identity(m.lastgroup, m[0])]), text) if new else (text, 0)
+                text, n = replaced(text, new, key) if new else (text, 0)
                 texts.append(text)
                 counts.append(n)
             yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(counts, pa.int64()), pa.array(texts, pa.string())], ["doc_id", "n_replaced", "text"])

@@ -2,6 +2,7 @@
 
 import os
 import random
+import re
 
 import numpy as np
 import pytest
@@ -137,6 +138,19 @@ def test_secrets_in_capitals_go(spark):
     assert rows[1].text == f"token={new.lower()}"
 
 
+def test_names_stay_together_in_a_document(spark):
+    # All names are made up for this test.
+    texts = ["Mr. John Smith came. Then John Smith said: ask SMITH's aunt or Mr. Smith.", "Prof. Dr. Anna Fitzgerald Kennedy-Lopez met Herr Karl F. von Bergen. Anna left; Bergen and Kennedy stayed.", "John Smith has no title here, 10.20.3.250"]
+    rows = [r.text for r in sorted(replace_personal_data(table(spark, texts), b"made-up key").collect())]
+    john, smith = rows[0].removeprefix("Mr. ").split(" came")[0].split(" ")
+    assert rows[0] == f"Mr. {john} {smith} came. Then {john} {smith} said: ask {smith.upper()}'s aunt or Mr. {smith}."
+    assert not {"John", "Smith", "SMITH"} & {john, smith} and john.istitle() and smith.istitle()
+    words = re.fullmatch(r"Prof\. Dr\. (\w+) (\w+) (\w+)-(\w+) met Herr (\w+) \w\. von (\w+)\. (\w+) left; (\w+) and (\w+) stayed\.", rows[1]).groups()
+    assert (words[0], words[5], words[2]) == words[6:] and len(set(words)) == 6
+    assert not set(words) & set(re.findall(r"\w+", texts[1]))
+    assert rows[2].startswith("John Smith has no title here, ")
+
+
 def test_page_verdicts(spark):
     rules = [("org/", "allow"), ("bad.org/x", "block"), ("com/de/", "block")]
     canonical = '<head><link rel="canonical" href="{}"></head>'
