@@ -1,15 +1,14 @@
-"""Benchmark passages in documents, found by hashing that keeps edit distances.
-
-A random walk turns a list of words into another one: at each step it gives out
-the word that it stands on, and moves on or not, as a random bit of that word and
-step says.  Walks over two lists that differ by few edits fall into step again, so
-the edit distance becomes a number of differing places.  A few sampled places of a
-walk are a key.  Windows of documents and of benchmark items that share a key are
-compared by their exact edit distance.
+"""Benchmark passages in documents, found by the runs of words that edits leave.
+
+An edit changes at most as many of an item's ``k``-word runs as such a run has
+words, so a known number of them stays in every copy with few enough edits, at
+nearly the same distances.  Places of a document with that many runs of an item
+are compared with it by their exact edit distance.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from functools import reduce
 
@@ -18,48 +17,22 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedlake.llm.rolling import byte_symbols, mix, span_hashes
+from feedlake.llm.rolling import byte_symbols, gram_hashes, span_hashes
 from feedlake.llm.substrings import word_edges
 from feedlake.llm.text import documents, free_name, slices
 
-STRIDE = 4  # document windows start at every 4th word, item windows at each
-STEPS_PER_WORD = 1.5
-WALKS = 2
-KEYS = 6  # for each walk and window size
-PLACES = 5  # sampled for a key
-MAX_WINDOW = 32
+MAX_RUN = 3  # words; longer runs meet by chance less often, but fewer of them survive edits
 ITEMS_AT_ONCE = 20_000
 CELLS_AT_ONCE = 1 << 18
+# Scripts written without spaces: Thai, Lao, Burmese, Khmer, Japanese and Chinese.  Each character counts as a word.
+UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]")
 
 
-def _word_hashes(text: str) -> np.ndarray:
-    data = np.frombuffer(text.encode().lower(), np.uint8)
-    return span_hashes(byte_symbols(data), *word_edges(data))
-
-
-def window_size(words: int) -> int:
-    """The size of an item's windows: the largest power of two that fits at ``STRIDE`` offsets, at most ``MAX_WINDOW``."""
-    return min(MAX_WINDOW, 1 << max(1, words - STRIDE + 1).bit_length() - 1)
-
-
-def walk_keys(words: np.ndarray, starts: np.ndarray, sizes: list[int]) -> Iterator[tuple[int, np.ndarray]]:
-    """Keys of the windows that begin at ``starts``: for each walk, size and sample the size and all keys."""
-    padded = np.append(words, np.zeros(2 * MAX_WINDOW, np.uint64))
-    for walk in range(WALKS):
-        random = np.random.default_rng(walk)
-        places = {(size, i): set(random.choice(max(1, int(STEPS_PER_WORD * size)), min(PLACES, max(1, size)), replace=False).tolist()) for size in (1 << b for b in range(MAX_WINDOW.bit_length())) for i in range(KEYS)}
-        places = {k: v for k, v in places.items() if k[0] in sizes}
-        values = mix(padded + np.uint64(walk + 1))
-        keys = {k: np.full(len(starts), k[0] * 1000 + walk * 100 + k[1], np.uint64) for k in places}
-        at = starts.copy()
-        for step in range(1 + max((max(p) for p in places.values()), default=-1)):
-            here = values[at]
-            for k, sampled in places.items():
-                if step in sampled:
-                    keys[k] = keys[k] * np.uint64(0x9E3779B97F4A7C15) + here
-            at += (here >> np.uint64(step) & np.uint64(1)).astype(np.int64)
-        for (size, _), found in keys.items():
-            yield size, mix(found)
+def _word_hashes(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of all words of the texts, and the number of words up to the end of each text."""
+    spaced = [UNSPACED.sub(r" \g<0> ", t).encode().lower() for t in texts]
+    data = np.frombuffer(b"\n".join(spaced), np.uint8)
+    return span_hashes(byte_symbols(data), *word_edges(data)), np.cumsum([len(t.split()) for t in spaced], dtype=np.int64)
 
 
 def least_edits(items: np.ndarray, regions: np.ndarray) -> np.ndarray:
@@ -77,51 +50,62 @@ def least_edits(items: np.ndarray, regions: np.ndarray) -> np.ndarray:
 
 
 class _Items:
-    """Benchmark items and the keys of their windows."""
+    """Benchmark items and the runs of words in them."""
 
-    def __init__(self, ids: list, texts: list[str], min_words: int):
-        found = [(i, w) for i, w in zip(ids, map(_word_hashes, texts)) if len(w) >= min_words]
+    def __init__(self, ids: list, texts: list[str], similarity: float, min_words: int):
+        words, ends = _word_hashes(texts)
+        found = [(i, w) for i, w in zip(ids, np.split(words, ends[:-1])) if len(w) >= max(1, min_words)]
         self.ids, self.words = [i for i, _ in found], [w for _, w in found]
         self.lengths = np.array([len(w) for w in self.words], np.int64)
-        self.sizes = sorted({window_size(len(w)) for w in self.words})
-        keys, items, offsets = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
-        for n, words in enumerate(self.words):
-            own = window_size(len(words))
-            starts = np.arange(max(1, len(words) - own + 1))
-            for _, found_keys in walk_keys(words, starts, [own]):
-                keys.append(found_keys)
-                items.append(np.full(len(starts), n))
-                offsets.append(starts)
-        keys = np.concatenate(keys)
-        order = np.argsort(keys)
-        self.keys, self.items, self.offsets = keys[order], np.concatenate(items)[order], np.concatenate(offsets)[order]
-        self.known = np.zeros(1 << 20, bool)  # whether a key with these lower bits exists
-        self.known[(self.keys & np.uint64((1 << 20) - 1)).astype(np.int64)] = True
-
-    def candidates(self, words: np.ndarray) -> np.ndarray:
-        """Pairs of an item and the place where it may start, each once."""
-        pairs = [np.zeros((0, 2), np.int64)]
-        starts = np.arange(0, len(words), STRIDE)
-        for _, keys in walk_keys(words, starts, self.sizes):
-            hit = np.flatnonzero(self.known[(keys & np.uint64((1 << 20) - 1)).astype(np.int64)])
-            low, high = np.searchsorted(self.keys, keys[hit], "left"), np.searchsorted(self.keys, keys[hit], "right")
+        self.most = ((1 - similarity) * self.lengths + 1e-9).astype(np.int64)  # edits
+        self.run, self.left = np.ones((2, len(found)), np.int64)  # words in a run, and runs that are left after all edits
+        for k in range(1, MAX_RUN + 1):
+            left = self.lengths - k + 1 - k * self.most
+            self.run[left > 0], self.left[left > 0] = k, left[left > 0]
+        self.tables = {k: self._table(k) for k in np.unique(self.run).tolist()}
+
+    def _table(self, k: int) -> tuple[np.ndarray, ...]:
+        """The sorted hashes of ``k``-word runs, their items and places, and whether a hash with some lower bits exists."""
+        own = np.flatnonzero(self.run == k)
+        hashes = [gram_hashes(self.words[i], k) for i in own]
+        sizes = [len(h) for h in hashes]
+        hashes, items, places = np.concatenate(hashes), np.repeat(own, sizes), np.concatenate([np.arange(n) for n in sizes])
+        order = np.argsort(hashes)
+        known = np.zeros(1 << max(16, (8 * len(hashes)).bit_length()), bool)
+        known[(hashes & np.uint64(len(known) - 1)).astype(np.int64)] = True
+        return hashes[order], items[order], places[order], known
+
+    def candidates(self, words: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """Document, item and the place where it may start, as three rows, each combination once."""
+        doc = np.repeat(np.arange(len(ends)), np.diff(ends, prepend=0))
+        out = [np.zeros((3, 0), np.int64)]
+        for k, (hashes, items, places, known) in self.tables.items():
+            runs = gram_hashes(words, k)
+            at = np.flatnonzero(known[(runs & np.uint64(len(known) - 1)).astype(np.int64)])
+            at = at[doc[at] == doc[at + k - 1]]
+            low, high = np.searchsorted(hashes, runs[at], "left"), np.searchsorted(hashes, runs[at], "right")
             many = high - low
-            place = np.repeat(low - np.cumsum(many) + many, many) + np.arange(many.sum())
-            pairs.append(np.stack([self.items[place], np.repeat(starts[hit], many) - self.offsets[place]], axis=1))
-        return np.unique(np.concatenate(pairs), axis=0)
-
-    def find(self, words: np.ndarray, ends: np.ndarray, similarity: float) -> Iterator[tuple[int, int, int]]:
+            entry = np.repeat(low - np.cumsum(many) + many, many) + np.arange(many.sum())
+            at, item = np.repeat(at, many), items[entry]
+            start = at - places[entry]
+            # Within a copy, runs are shifted against each other by the number of edits at most.
+            line = (item << 32) + start + (1 << 31)
+            order = np.argsort(line)
+            line, item, start, at = line[order], item[order], start[order], at[order]
+            near = np.searchsorted(line, line + self.most[item], "right") - np.searchsorted(line, line, "left")
+            enough = near >= self.left[item]
+            out.append(np.stack([doc[at], item, start])[:, enough])
+        return np.unique(np.concatenate(out, axis=1), axis=1)
+
+    def find(self, words: np.ndarray, ends: np.ndarray) -> Iterator[tuple[int, int, int]]:
         """Document, item and edits of each candidate with few enough edits; document ``i`` ends before word ``ends[i]``."""
-        item, start = self.candidates(words).T
+        doc, item, start = self.candidates(words, ends)
         sizes = self.lengths[item]
-        # An item that starts before its document's first word has its middle there.
-        reach = [np.searchsorted(ends, np.clip(start + o, 0, len(words) - 1), "right") for o in (0, sizes // 2)]
-        doc, item, start = np.unique(np.concatenate([np.stack([d, item, start]) for d in reach], axis=1), axis=1)
         begins = np.append(0, ends)
         for size in np.unique(sizes).tolist():
-            most = int((1 - similarity) * size + 1e-9)
+            alike = np.flatnonzero(sizes == size)
+            most = int(self.most[item[alike[0]]])
             width = size + 2 * most
-            alike = np.flatnonzero(self.lengths[item] == size)
             for at in range(0, len(alike), 1 + CELLS_AT_ONCE // width):
                 part = alike[at : at + 1 + CELLS_AT_ONCE // width]
                 low = np.maximum(start[part] - most, begins[doc[part]])
@@ -133,15 +117,15 @@ class _Items:
                 yield from zip(doc[part][near].tolist(), item[part][near].tolist(), edits[near].tolist())
 
 
-def find_passages(docs: DataFrame, items: DataFrame, similarity: float = 0.8, min_words: int = 8) -> DataFrame:
+def find_passages(docs: DataFrame, items: DataFrame, similarity: float = 0.8, min_words: int = 1) -> DataFrame:
     """``doc_id``, ``item_id``, ``n_words`` and ``edits`` of all benchmark items found in documents.
 
     An item counts as found if at most ``1 - similarity`` of its words have to be
     changed, added or dropped to turn it into a part of the document; words are
-    compared with A-Z lower-cased.  ``edits`` is the least such number.  Items
-    with fewer than ``min_words`` words prove nothing and are left out, as are
-    null ones.  Exact copies are always found, others by chance: over nine in ten
-    of those with a tenth of their words changed.
+    compared with A-Z lower-cased.  In scripts without spaces each character is a
+    word.  ``edits`` is the least such number.  All such items are found, whatever
+    their length; with ``min_words``, shorter ones are left out.  Null items and
+    those without words are in no document.
 
     The items are sent to all tasks, ``ITEMS_AT_ONCE`` at a time.
     """
@@ -152,16 +136,15 @@ def find_passages(docs: DataFrame, items: DataFrame, similarity: float = 0.8, mi
 
     def search(part: int) -> DataFrame:
         rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part).collect()
-        sent = context.broadcast(_Items([r.item_id for r in rows], [r.text for r in rows], min_words))
+        sent = context.broadcast(_Items([r.item_id for r in rows], [r.text for r in rows], similarity, min_words))
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             known = sent.value
             for batch in slices(batches):
                 ids, texts = batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()
-                words = _word_hashes("\n".join(texts))
-                ends = np.cumsum([len(t.split()) for t in map(str.encode, texts)])
+                words, ends = _word_hashes(texts)
                 best: dict[tuple[int, int], int] = {}
-                for doc, item, edits in known.find(words, ends, similarity):
+                for doc, item, edits in known.find(words, ends):
                     best[doc, item] = min(edits, best.get((doc, item), edits))
                 found = [(ids[d], known.ids[i], len(known.words[i]), e) for (d, i), e in best.items()]
                 columns = list(zip(*found)) or [()] * 4
@@ -172,8 +155,12 @@ def find_passages(docs: DataFrame, items: DataFrame, similarity: float = 0.8, mi
     return reduce(DataFrame.union, map(search, range(parts)))
 
 
-def drop_contaminated(docs: DataFrame, items: DataFrame, similarity: float = 0.8) -> DataFrame:
-    """The documents in which no benchmark item is found, all columns kept."""
+def drop_contaminated(docs: DataFrame, items: DataFrame, similarity: float = 0.8, min_words: int = 8) -> DataFrame:
+    """The documents in which no benchmark item is found, all columns kept.
+
+    Items with fewer than ``min_words`` words don't count: many texts hold such a
+    phrase that have nothing to do with the benchmark.
+    """
     key = free_name(docs, "found_doc")
-    found = find_passages(docs, items, similarity).select(F.col("doc_id").alias(key)).distinct()
+    found = find_passages(docs, items, similarity, min_words).select(F.col("doc_id").alias(key)).distinct()
     return docs.join(found, docs["doc_id"] == found[key], "left_anti")

@@ -114,6 +114,24 @@ def test_benchmark_items_are_found_exact_and_edited(spark):
     assert {r.doc_id for r in drop_contaminated(docs, known).collect()} >= {*range(200, 302)}
 
 
+def test_benchmark_items_of_all_lengths_are_found_with_a_fifth_edited(spark):
+    rng = random.Random(7)
+    say = lambda k: [f"{rng.choice('bdfgklm')}{rng.choice('aeiou')}{rng.randrange(90)}" for _ in range(k)]
+    items, texts = [say(n) for n in range(1, 71) for _ in range(4)], []
+    for item in items:
+        edited = item[:]
+        for at in sorted(rng.sample(range(len(item)), len(item) // 5), reverse=True):
+            edited[at : at + 1] = rng.choice([["changed"], [], [edited[at], "added"]])
+        texts.append(" ".join(say(rng.randint(0, 20)) + edited + say(rng.randint(0, 20))))
+    items.append(["的一是不了人我在有他这中大来上"])  # characters in no meaningful order
+    texts.append("x的一是不了人在有他这中小来上y")
+    known = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(items)], "item_id long, text string")
+    found = {(r.doc_id, int(r.item_id)): r for r in find_passages(table(spark, texts), known).collect()}
+    assert [n for n in range(len(items)) if (n, n) not in found] == []
+    assert (found[280, 280].n_words, found[280, 280].edits) == (15, 2)
+    assert all(5 * r.edits <= r.n_words for r in found.values())
+
+
 def test_surrogates_keep_form_and_identity(spark):
     # All names, numbers and addresses are made up for this test.
     texts = ["Mail ann.lee7@mail.example or +1 (017) 555-7713.", "Call 1 017 5557713? +1 017 555 7713! Frau Petra Koch, 10.20.3.250", None, "card 4111 1111 1111 1111 and 4111111111111111; ANN.LEE7@MAIL.EXAMPLE", "no data"]
