@@ -13,8 +13,9 @@ from feedlake.llm.order import with_next_row
 from feedlake.llm.rolling import byte_symbols, gram_hashes, winnow
 from feedlake.llm.text import documents, slices
 
-GRAM_BYTES = 25
-WINDOW = 76  # every shared passage of GRAM_BYTES + WINDOW - 1 = 100 bytes leaves a shared hash
+GRAM_BYTES = 6
+WINDOW = 4  # every shared passage of GRAM_BYTES + WINDOW - 1 = 9 bytes leaves a shared hash
+MARK = np.dtype([("step", "u1"), ("hash", ">u4")])
 
 
 def marks(text: str) -> tuple[np.ndarray, np.ndarray]:
@@ -26,18 +27,31 @@ def marks(text: str) -> tuple[np.ndarray, np.ndarray]:
     symbols = byte_symbols(text.encode())
     hashes = gram_hashes(symbols, min(GRAM_BYTES, len(symbols))) if len(symbols) else np.zeros(0, np.uint64)
     at = winnow(hashes, WINDOW)
-    return hashes[at], at
+    return (hashes[at] >> np.uint64(32)).astype(np.uint32), at
 
 
 def written(hashes: np.ndarray, at: np.ndarray) -> str:
-    """A fingerprint as text: ``position:hash`` for each mark, both hexadecimal."""
-    return " ".join(map("%x:%016x".__mod__, zip(at.tolist(), hashes.tolist())))
+    """A fingerprint as text, ten hexadecimal digits for each mark.
+
+    The first two are the number of bytes since the mark before, or since the
+    text's start, which is at most ``WINDOW``; the others are the hash.
+    """
+    out = np.empty(len(at), MARK)
+    out["step"], out["hash"] = np.diff(at, prepend=0), hashes
+    return out.tobytes().hex()
+
+
+def distinct(hashes: np.ndarray) -> np.ndarray:
+    """The different hashes, ascending."""
+    hashes = np.sort(hashes)
+    return hashes[np.append(True, hashes[1:] != hashes[:-1])[: len(hashes)]]
 
 
 def likeness(one: np.ndarray, other: np.ndarray) -> float:
-    """The shared part of two fingerprints' different hashes, 0 to 1; two empty ones are alike."""
-    one, other = set(one.tolist()), set(other.tolist())
-    return len(one & other) / len(one | other) if one or other else 1.0
+    """The shared part of two fingerprints' ``distinct`` hashes, 0 to 1; two empty ones are alike."""
+    both = np.sort(np.concatenate([one, other]))
+    shared = int(np.count_nonzero(both[1:] == both[:-1]))
+    return shared / (len(both) - shared) if len(both) else 1.0
 
 
 def fingerprint_edits(docs: DataFrame) -> DataFrame:
@@ -56,13 +70,14 @@ def fingerprint_edits(docs: DataFrame) -> DataFrame:
             out = []
             for doc_id, text, ahead in zip(*(part.column(c).to_pylist() for c in ("doc_id", "text", "ahead"))):
                 found = marks(text)
+                hashes = distinct(found[0])
                 if last:
-                    own_id, own, own_found = last
+                    own_id, own, own_found, own_hashes = last
                     tail = len(own) // 4
                     edited = own[: len(own) - tail] + text[:tail]
                     new = marks(edited)
-                    out.append((own_id, len(own), edited, written(*own_found), written(*new), likeness(own_found[0], new[0]), likeness(own_found[0], found[0])))
-                last = None if ahead else (doc_id, text, found)
+                    out.append((own_id, len(own), edited, written(*own_found), written(*new), likeness(own_hashes, distinct(new[0])), likeness(own_hashes, hashes)))
+                last = None if ahead else (doc_id, text, found, hashes)
             columns = list(zip(*out)) or [()] * len(schema)
             yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, schema)], schema=schema)
 

@@ -78,6 +78,14 @@ def test_fingerprints_of_edited_texts(spark):
     assert fingerprint_edits(table(spark, ["x"]).where("false")).collect() == []
 
 
+def test_short_texts_stay_like_their_edited_versions(spark):
+    rng = random.Random(8)
+    texts = ["".join(rng.choices("abcdefghijklmnop ", k=k)) for k in range(12, 132) for _ in range(3)]
+    rows = fingerprint_edits(table(spark, texts)).collect()
+    assert len(rows) == len(texts) and all(r.near_edited > 0 for r in rows)
+    assert sum(r.near_edited for r in rows) > 0.5 * len(rows) and sum(r.near_next for r in rows) < 0.01 * len(rows)
+
+
 def test_edits_equal_a_plain_count():
     def edits(item, region):
         row = [0] * (len(region) + 1)
