@@ -15,11 +15,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedlake.llm.components import connected_components
 from feedlake.llm.order import in_blocks
 from feedlake.llm.rolling import byte_symbols, mix, span_hashes
 from feedlake.llm.sightings import buckets, by_bucket, first_of_each, unpack
 from feedlake.llm.substrings import word_edges, word_hashes
 from feedlake.llm.text import documents, slices
+from feedlake.session import checkpoint
 
 CELLS = 1 << 16  # words are counted by hash, in a table of fixed size
 PARTNERS = 1  # earlier lines tried at first for each of a line's rare words
@@ -94,9 +96,13 @@ class _Lines:
         self.numbers = numbers[lines[self.starts]]  # of the lines with words
         self.names = (block << 32) + self.numbers
 
+    def sets(self) -> np.ndarray:
+        """A hash of each line's set of words."""
+        return np.add.reduceat(mix(self.words), self.starts) if len(self.starts) else self.words
+
     def first_copies(self) -> np.ndarray:
         """Whether no line before has the same set of words."""
-        return first_of_each(np.add.reduceat(mix(self.words), self.starts) if len(self.starts) else self.words)
+        return first_of_each(self.sets())
 
     def words_of(self, rows: np.ndarray) -> np.ndarray:
         """The words of the given lines, one line after the other."""
@@ -167,11 +173,11 @@ def drop_similar_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
 
     See ``similar_lines``.  A null text becomes empty.
     """
-    found = similar_lines(docs, similarity, carry=True)
+    found = similar_lines(docs, similarity, links=False, carry=True)
     return found.select(*(F.col("kept").alias(c) if c == "text" else F.col(f"rest.`{c}`") for c in docs.columns))
 
 
-def similar_lines(docs: DataFrame, similarity: float = 0.8, carry: bool = False) -> DataFrame:
+def similar_lines(docs: DataFrame, similarity: float = 0.8, links: bool = True, carry: bool = False) -> DataFrame:
     """Every document without the lines that are similar to an earlier one.
 
     A line goes if the Jaccard similarity of its set of words and that of an
@@ -179,10 +185,14 @@ def similar_lines(docs: DataFrame, similarity: float = 0.8, carry: bool = False)
     judged on the input.  Lines without words stay.  Returns ``doc_id``,
     ``n_lines``, ``n_removed`` and ``kept``, the other lines.  A null text is
     one empty line.  Rows with one ``doc_id`` count as documents in the order of
-    their texts.  With ``carry``, ``rest`` holds the input's other columns.
-
-    A line is first compared with a few earlier lines for each of its rare words,
-    which settles most lines in groups of many similar ones.  Lines that are then
+    their texts.
+
+    With ``links``, ``n_links`` counts the pairs of one of the document's lines and
+    any other line, earlier or later, that is similar to it, and ``class_id`` is
+    the least ``doc_id`` that such pairs lead to, over any number of documents.
+    Equal sets of words are merged, and all pairs of different ones that may be
+    similar are compared.  Otherwise, ``carry`` keeps the input's other columns in
+    ``rest``, and only as much is compared as the removal needs: a line is first compared with a few earlier lines for each of its rare words, which settles most lines in groups of many similar ones.  Lines that are then
     still open are compared with all that may be similar.
     """
     ranks = docs.sparkSession.sparkContext.broadcast(word_ranks(documents(docs)))
@@ -231,9 +241,8 @@ def similar_lines(docs: DataFrame, similarity: float = 0.8, carry: bool = False)
         columns = list(zip(*rows)) or [()] * 5
         return pa.table([pa.array(columns[0], pa.int64()), *(pa.array(c, pa.binary()) for c in columns[1:])], names=["block", "pairs", "names", "sizes", "words"])
 
-    def compare(lines: _Lines, sent: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-        """Which lines are similar to an earlier one, and which of the others may have more partners."""
-        similar, more = np.zeros((2, len(lines.names)), bool)
+    def judged(lines: _Lines, sent: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Some pairs at a time, their lines' places in ``lines``, and whether they are similar."""
         for pairs, names, sizes, words in zip(*(sent[c].to_pylist() for c in ("pairs", "names", "sizes", "words"))):
             pairs, names, sizes, words = np.frombuffer(pairs, PAIR), np.frombuffer(names, np.int64), np.frombuffer(sizes, np.int64), np.frombuffer(words, np.uint64)
             starts = np.cumsum(sizes) - sizes
@@ -242,9 +251,14 @@ def similar_lines(docs: DataFrame, similarity: float = 0.8, carry: bool = False)
                 mine, theirs = np.searchsorted(lines.names, part["line"]), np.searchsorted(names, part["partner"])
                 own = sizes[theirs]
                 their_words = words[np.repeat(starts[theirs] - np.cumsum(own) + own, own) + np.arange(own.sum())]
-                found = _similar(lines.words_of(mine), lines.sizes[mine], their_words, own, similarity)
-                similar[mine[found]] = True
-                more[mine[part["more"] > 0]] = True
+                yield part, mine, _similar(lines.words_of(mine), lines.sizes[mine], their_words, own, similarity)
+
+    def compare(lines: _Lines, sent: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        """Which lines are similar to an earlier one, and which of the others may have more partners."""
+        similar, more = np.zeros((2, len(lines.names)), bool)
+        for part, mine, found in judged(lines, sent):
+            similar[mine[found]] = True
+            more[mine[part["more"] > 0]] = True
         return similar, more & ~similar
 
     def still_open(key: tuple, table: pa.Table, sent: pa.Table) -> pa.Table:
@@ -257,9 +271,13 @@ def similar_lines(docs: DataFrame, similarity: float = 0.8, carry: bool = False)
 
     def cut(key: tuple, table: pa.Table, sent: pa.Table) -> pa.Table:
         lines = _Lines(key[0].as_py(), table, ranks.value)
+        return without(lines, lines.numbers[compare(lines, sent)[0] | ~lines.first_copies()])
+
+    def without(lines: _Lines, numbers: np.ndarray) -> pa.Table:
+        """The documents without the lines of these numbers."""
         lengths = [t.count(b"\n") + 1 for t in lines.texts]
         gone = np.zeros(sum(lengths), bool)
-        gone[lines.numbers[compare(lines, sent)[0] | ~lines.first_copies()]] = True
+        gone[numbers] = True
         removed, kept, at = [], [], 0
         for text, length in zip(lines.texts, lengths):
             here = gone[at : at + length]
@@ -271,7 +289,61 @@ def similar_lines(docs: DataFrame, similarity: float = 0.8, carry: bool = False)
             out = out.append_column(name, values)
         return out
 
+    def list_sets(key: tuple, table: pa.Table) -> pa.Table:
+        """Each document's different sets of words, with their first line and the number of lines."""
+        lines = _Lines(key[0].as_py(), table, ranks.value)
+        doc, sets = np.searchsorted(np.cumsum([t.count(b"\n") + 1 for t in lines.texts]), lines.numbers, "right"), lines.sets()
+        order = np.lexsort((lines.names, sets, doc))
+        doc, sets = doc[order], sets[order]
+        new = np.flatnonzero(np.append(True, (doc[1:] != doc[:-1]) | (sets[1:] != sets[:-1]))[: len(doc)])
+        return pa.table({"doc_id": lines.table["doc_id"].to_numpy()[doc[new]], "words": sets[new].view(np.int64), "line": lines.names[order][new], "n": np.diff(np.append(new, len(doc)))})
+
+    def enter_firsts(key: tuple, table: pa.Table, firsts: pa.Table) -> pa.Table:
+        if not len(firsts):
+            return send(np.zeros(0, ENTRY))
+        lines = _Lines(key[0].as_py(), table, ranks.value, firsts["line"].to_numpy())
+        return send(lines.entries(np.arange(len(lines.names)), similarity))
+
+    def meet_each(table: pa.Table) -> pa.Table:
+        entries = unpack(table["entries"], ENTRY)
+        return to_partners(_meet(entries, np.ones(len(entries), bool), similarity, None))
+
+    def link(key: tuple, table: pa.Table, sent: pa.Table) -> pa.Table:
+        found = [np.zeros(0, PAIR)]
+        if len(sent):
+            lines = _Lines(key[0].as_py(), table, ranks.value, unpack(sent["pairs"], PAIR)["line"])
+            found += [part[similar] for part, _, similar in judged(lines, sent)]
+        found = np.concatenate(found)
+        return pa.table({"line": np.ascontiguousarray(found["line"]), "partner": np.ascontiguousarray(found["partner"])})
+
+    def cut_linked(key: tuple, table: pa.Table, facts: pa.Table) -> pa.Table:
+        """Keeps lines without words and those that ``facts`` name; the other facts are of documents."""
+        lines = _Lines(key[0].as_py(), table, ranks.value)
+        out = without(lines, lines.numbers[~np.isin(lines.names, facts["line"].drop_null().to_numpy())])
+        known = {d: (c, n) for d, c, n in zip(*(facts[c].to_pylist() for c in ("doc_id", "class_id", "n_links"))) if d is not None}
+        ids = out["doc_id"].to_pylist()
+        rated = [known.get(d, (d, 0)) for d in ids]
+        return out.append_column("class_id", pa.array([c for c, _ in rated], pa.int64())).append_column("n_links", pa.array([n for _, n in rated], pa.int64()))
+
     words = "block long, pairs binary, names binary, sizes binary, words binary"
+    if links:
+        block = F.shiftright("line", 32).alias("block")
+        held = checkpoint(blocks.applyInArrow(list_sets, "doc_id long, words long, line long, n long"))
+        sets = held.groupBy("words").agg(F.sum("n").alias("total"), F.min("line").alias("line"), F.min("doc_id").alias("first_doc"))
+        entries = blocks.cogroup(sets.select(block, "line").groupBy("block")).applyInArrow(enter_firsts, packed)
+        pairs = entries.groupBy("bucket").applyInArrow(meet_each, "block long, pairs binary")
+        sent = blocks.cogroup(pairs.groupBy("block")).applyInArrow(fetch, words)
+        found = checkpoint(blocks.cogroup(sent.groupBy("block")).applyInArrow(link, "line long, partner long"))
+        near = found.union(found.select("partner", "line")).join(sets.select(F.col("line").alias("partner"), "total"), "partner").groupBy("line").agg(F.sum("total").alias("near"))
+        rated = sets.join(near, "line", "left").select("words", "first_doc", (F.coalesce("near", F.lit(0)) + F.col("total") - 1).alias("others")).where("others > 0")
+        linked = held.join(rated, "words")
+        ends = found.join(sets.select("line", F.col("first_doc").alias("a")), "line").join(sets.select(F.col("line").alias("partner"), F.col("first_doc").alias("b")), "partner")
+        classes = connected_components(linked.select(F.col("doc_id").alias("a"), F.col("first_doc").alias("b")).union(ends.select("a", "b")))
+        counts = linked.groupBy("doc_id").agg(F.min("line").alias("line"), F.sum(F.col("n") * F.col("others")).alias("n_links"))
+        of_docs = counts.join(classes.toDF("doc_id", "class_id"), "doc_id", "left").select(block, F.lit(None).cast("long").alias("line"), "doc_id", F.coalesce("class_id", "doc_id").alias("class_id"), "n_links")
+        none = F.lit(None).cast("long")
+        of_lines = sets.join(found.select("line").distinct(), "line", "left_anti").select(block, "line", none.alias("doc_id"), none.alias("class_id"), none.alias("n_links"))
+        return blocks.cogroup(of_lines.union(of_docs).groupBy("block")).applyInArrow(cut_linked, "doc_id long, n_lines long, n_removed long, kept string, class_id long, n_links long")
     entries = blocks.applyInArrow(enter, packed)
     pairs = entries.groupBy("bucket").applyInArrow(meet, "block long, pairs binary")
     sent = blocks.cogroup(pairs.groupBy("block")).applyInArrow(fetch, words)

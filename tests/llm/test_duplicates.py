@@ -106,6 +106,21 @@ def test_similar_lines_that_miss_their_first_partner(spark):
     assert {r.doc_id: r.kept for r in similar_lines(docs, 0.8).collect()} == without_similar_lines(texts)
 
 
+def test_links_and_classes_of_documents_with_similar_lines(docs, texts):
+    lines = [(3 * i, set(re.findall(r"[^\x20\x09-\x0D]+", line))) for i, text in enumerate(texts) for line in (text or "").split("\n")]
+    n_links, group = dict.fromkeys((d for d, _ in lines), 0), {d: d for d, _ in lines}
+    pairs = [(a, b) for i, (a, one) in enumerate(lines) for b, other in lines[:i] if one and other and 5 * len(one & other) >= 4 * len(one | other)]
+    for a, b in pairs:
+        n_links[a] += 1
+        n_links[b] += 1
+    for _ in texts:
+        for a, b in pairs:
+            group[a] = group[b] = min(group[a], group[b])
+    found = similar_lines(docs, 0.8).collect()
+    assert {r.doc_id: (r.class_id, r.n_links) for r in found} == {d: (group[d], n_links[d]) for d in group}
+    assert len(set(group.values())) < len(group) and max(n_links.values()) > 1
+
+
 def test_line_stage_keeps_all_columns(docs, texts):
     out = drop_similar_lines(docs)
     assert out.columns == docs.columns
