@@ -10,6 +10,8 @@
 ``benchmarks``  benchmark passages found by edit-distance hashing
 ``surrogates``  personal data replaced by consistent stand-ins
 ``byte_runs``   repeated byte strings by run-length indexes
+``quality_rules``  documents unlike others of their language and source, by quantile sketches
+``vector_codes``   short codes for vectors by equal-average search
 
 ``queries`` applies each of them to a folder of tables.
 """

@@ -12,10 +12,12 @@ from feedlake.llm.benchmarks import find_passages
 from feedlake.llm.bpe import encode_documents
 from feedlake.llm.byte_runs import cut_repeated_bytes
 from feedlake.llm.language import identify, learn_prototypes
+from feedlake.llm.quality_rules import judge_quality
 from feedlake.llm.simhash import near_duplicate_groups
 from feedlake.llm.substrings import cut_repeats
 from feedlake.llm.surrogates import replace_personal_data
 from feedlake.llm.url_rules import ALLOW, BLOCK, judge_pages
+from feedlake.llm.vector_codes import compress_vectors
 from feedlake.llm.winnowing import fingerprint_edits
 from feedlake.sources.tables import table_path
 
@@ -92,3 +94,15 @@ def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
 def surrogate_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with stand-ins for its personal data, drawn with the key in SURROGATE_KEY."""
     return replace_personal_data(read(spark, folder, "documents"), os.environ.get("SURROGATE_KEY", "not secret").encode())
+
+
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts of every document's words, symbols and repeats, and whether they are usual for its language and source."""
+    columns = ("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
+    return judge_quality(read(spark, folder, "documents")).select(*columns)
+
+
+def vector_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Eight-byte codes of all vectors, with their errors and those of their labels."""
+    coded = compress_vectors(read(spark, folder, "embeddings"), parts=8, entries=16, rounds=6)
+    return coded.select("vec_id", "code", "error", "label_error", "codebooks_sha256")
