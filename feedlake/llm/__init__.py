@@ -10,6 +10,7 @@
 ``benchmarks``  benchmark passages found by edit-distance hashing
 ``surrogates``  personal data replaced by consistent stand-ins
 ``byte_runs``   repeated byte strings by run-length indexes
+``ranked_search``  best documents for a text's terms, by bit-sliced signatures
 ``quality_rules``  documents unlike others of their language and source, by quantile sketches
 ``vector_codes``   short codes for vectors by equal-average search
 

@@ -13,6 +13,7 @@ from feedlake.llm.bpe import encode_documents
 from feedlake.llm.byte_runs import cut_repeated_bytes
 from feedlake.llm.language import identify, learn_prototypes
 from feedlake.llm.quality_rules import judge_quality
+from feedlake.llm.ranked_search import rank_documents
 from feedlake.llm.simhash import near_duplicate_groups
 from feedlake.llm.substrings import cut_repeats
 from feedlake.llm.surrogates import replace_personal_data
@@ -96,6 +97,11 @@ def surrogate_texts(spark: SparkSession, folder: str) -> DataFrame:
     return replace_personal_data(read(spark, folder, "documents"), os.environ.get("SURROGATE_KEY", "not secret").encode())
 
 
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that fit each benchmark item best, by the terms that they share."""
+    return rank_documents(read(spark, folder, "documents"), read(spark, folder, "benchmark"), k=10)
+
+
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Counts of every document's words, symbols and repeats, and whether they are usual for its language and source."""
     columns = ("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
