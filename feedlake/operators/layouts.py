@@ -111,6 +111,15 @@ class LayoutCatalog:
         return cls(valid=dict(sorted(valid.items())), invalid=frozenset(invalid))
 
 
+def newest_layout(layouts: DataFrame, catalog: LayoutCatalog, client_name: str) -> Layout:
+    """The valid layout of ``client_name`` with the highest version, and of those the lowest id."""
+    own = layouts.where((F.col("client_name") == client_name) & F.col("layout_id").isin(list(catalog.valid)))
+    row = own.orderBy(F.col("layout_version").desc_nulls_last(), "layout_id").select("layout_id").first()
+    if row is None:
+        raise ValueError(f"{client_name} has no valid layout")
+    return catalog.valid[row.layout_id]
+
+
 def layout_version_diff(layouts: DataFrame) -> DataFrame:
     """Field-by-field differences between consecutive valid versions of a layout."""
     valid = layout_validation(layouts).where("is_valid").select("layout_id")

@@ -56,10 +56,9 @@ def field_failure_counts(judged: DataFrame, usable: DataFrame, v: FeedValidator)
     One aggregate of per-field sums per delivery, then a small unpivot, instead
     of exploding every line into one row per field.
     """
-    sums = judged.groupBy("delivery_id").agg(
-        *[F.sum(F.col(v.flag_name(n)).cast("long")).alias(n) for n in v.all_fields]
-    )
-    per_field = sums.unpivot("delivery_id", list(v.all_fields), "field", "failures")
+    sums = judged.groupBy("delivery_id").agg(*[F.sum(F.col(v.flag_name(n)).cast("long")).alias(v.flag_name(n)) for n in v.all_fields])
+    failures = F.array(*[F.struct(F.lit(n).alias("field"), F.col(v.flag_name(n)).alias("failures")) for n in v.all_fields])
+    per_field = sums.select("delivery_id", F.inline(failures))
     elem = "array<struct<field:string,rule:string>>"
     fields = by_layout(
         {

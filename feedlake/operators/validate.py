@@ -19,6 +19,7 @@ Two verdict policies are supported:
 
 from __future__ import annotations
 
+import re
 from collections import defaultdict
 
 from pyspark.sql import Column, DataFrame
@@ -44,6 +45,28 @@ VIOLATIONS_TYPE = T.ArrayType(VIOLATION_TYPE)
 KEYS = ("delivery_id", "line_no")
 CONTROL_COLUMNS = ("validation_status", "reaction_type", "violations")
 LINE = "_line"
+# Columns that stand beside a line's fields at some step.
+OWN_COLUMNS = (*KEYS, *CONTROL_COLUMNS, "layout_id", "value", "client_name", "file_name", "business_date", "received_at", "effective_date")
+
+
+def field_columns(names) -> dict[str, str]:
+    """A column name for each field name: the same, unless it can't be used.
+
+    Fields may be named like a column of the library's own, like another field but
+    for the case of letters, or with signs that column names can't have.  Those get
+    ``field_`` before their letters and digits, and a number where that is taken too.
+    """
+    columns, taken = {}, {c.lower() for c in OWN_COLUMNS}
+    for name in names:
+        column, n = name, 1
+        if not re.fullmatch("[A-Za-z][A-Za-z0-9_]*", name) or name.lower() in taken:
+            column = base = "field_" + re.sub("[^A-Za-z0-9]", "_", name)
+            while column.lower() in taken:
+                n += 1
+                column = f"{base}_{n}"
+        taken.add(column.lower())
+        columns[name] = column
+    return columns
 
 
 def by_layout(branches: dict[int, tuple], default: Column | None = None) -> Column:
@@ -85,10 +108,11 @@ class FeedValidator:
         for lay in catalog.valid.values():
             extra += [n for n in lay.field_names if n not in self.fields and n not in extra]
         self.all_fields = self.fields + tuple(extra)
+        self.columns = field_columns(self.all_fields)
         self.flag_prefix = flag_prefix
 
     def flag_name(self, name: str) -> str:
-        return f"{self.flag_prefix}{name}"
+        return f"{self.flag_prefix}{self.columns[name]}"
 
     @property
     def layouts(self) -> dict[int, Layout]:
@@ -107,7 +131,7 @@ class FeedValidator:
                 if spec is not None:
                     branches[lid] = ((spec.position, spec.length), rules.cut_field(F.col(LINE), spec.position, spec.length))
             missing = any(lay.field(name) is None for lay in self.layouts.values())
-            cols.append(by_layout(branches, F.lit("") if missing else None).alias(name))
+            cols.append(by_layout(branches, F.lit("") if missing else None).alias(self.columns[name]))
         return base.select(*KEYS, "layout_id", *keep, *cols)
 
     # ---- rules ---------------------------------------------------------
@@ -115,7 +139,7 @@ class FeedValidator:
         spec = lay.field(name)
         if spec is None:
             return None
-        return rules.rule_fails(spec, F.col(name), self.allow_year_zero)
+        return rules.rule_fails(spec, F.col(self.columns[name]), self.allow_year_zero)
 
     def flag(self, parsed: DataFrame) -> DataFrame:
         """Add one boolean ``_fails_<field>`` column per field (false where no rule applies)."""
@@ -136,7 +160,7 @@ class FeedValidator:
             specs = [f for f in lay.fields if f.rule == rule]
             items = []
             for f in specs:
-                fails = rules.rule_fails(f, F.col(f.name), self.allow_year_zero)
+                fails = self._fails(lay, f.name)
                 items.append(F.struct(F.lit(f.name).alias("field"), (fails if fails is not None else F.lit(False)).alias("fails")))
             key = tuple((f.name, rules.rule_key(f, self.allow_year_zero)) for f in specs)
             branches[lid] = (key, F.array(*items) if items else F.array().cast("array<struct<field:string,fails:boolean>>"))
@@ -229,7 +253,7 @@ class FeedValidator:
             parts = [
                 F.when(
                     F.col(self.flag_name(f.name)),
-                    F.struct(F.lit(f.name).alias("field"), F.lit(f.rule).alias("rule"), F.col(f.name).alias("value")),
+                    F.struct(F.lit(f.name).alias("field"), F.lit(f.rule).alias("rule"), F.col(self.columns[f.name]).alias("value")),
                 )
                 for f in checked
             ]
@@ -250,8 +274,9 @@ class FeedValidator:
     def bronze(self, lines: DataFrame, keep=()) -> DataFrame:
         """Every usable line with its fields, ``validation_status``, ``reaction_type`` and ``violations``."""
         judged = self.judge(lines, keep)
-        return judged.select(*KEYS, *keep, *self.fields, "validation_status", "reaction_type", self.violations().alias("violations"))
+        return judged.select(*KEYS, *keep, *(self.columns[f] for f in self.fields), "validation_status", "reaction_type", self.violations().alias("violations"))
 
     def cast_dates(self, df: DataFrame, date_fields=DATE_FIELDS) -> DataFrame:
         """Type the date fields: the day where the text passes the date rule, else NULL."""
-        return df.withColumns({c: rules.cast_date(F.col(c), self.allow_year_zero) for c in date_fields})
+        names = [self.columns.get(f, f) for f in date_fields]
+        return df.withColumns({c: rules.cast_date(F.col(c), self.allow_year_zero) for c in names})

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from feedlake.layout import DATE_FIELDS
 from feedlake.operators import quality, refine
 from feedlake.operators.validate import KEYS, by_layout
 from feedlake.plans.feed import FeedJob
@@ -76,15 +77,25 @@ def run_medallion(job: FeedJob, out: LoadFolders) -> DataFrame:
     return spark.read.parquet(out.gold)
 
 
-def load_text(spark: SparkSession, text_path: str, layout_path: str, date_fields: Sequence[str], out: LoadFolders, policy: str = "documented") -> DataFrame:
-    """Load one fixed-width text file, cut by the layout in a JSON file; returns its gold rows.
+def load_text(spark: SparkSession, text_path: str, layout_path: str, date_fields: Sequence[str] | None, out: LoadFolders, policy: str = "documented") -> DataFrame:
+    """Load fixed-width text files, cut by the layout in a JSON file; returns their gold rows.
 
-    All fields of the layout are kept; those named in ``date_fields`` become dates.
+    ``text_path`` is a file, a folder or a pattern; how lines are spread over files
+    changes no record.  All fields of the layout are kept, under their names or, where
+    a name can't be a column, one like it (``operators.validate.field_columns``);
+    those named in ``date_fields``, or in ``layout.DATE_FIELDS`` if it is None, become
+    dates.  The layout is checked before any
+    text is read.
     """
     job = FeedJob(FeedTables.of_text(spark, text_path, layout_path), policy)
     if not job.catalog.valid:
         raise ValueError(f"not a valid layout: {layout_path}")
-    return run_medallion(FeedJob(job.tables, policy, job.catalog.valid[1].field_names, date_fields), out)
+    names = job.catalog.valid[1].field_names
+    if date_fields is None:
+        date_fields = [f for f in DATE_FIELDS if f in names]
+    elif unknown := sorted(set(date_fields) - set(names)):
+        raise ValueError(f"date columns that {layout_path} doesn't have: {', '.join(unknown)}")
+    return run_medallion(FeedJob(job.tables, policy, names, date_fields), out)
 
 
 # ---- restart after a stop ---------------------------------------------------

@@ -9,12 +9,15 @@ back.
 
 from __future__ import annotations
 
+import os
+import secrets
 from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlake.layout import DATE_FIELDS, MEMBER_FIELDS
+from feedlake.operators import corrections, deidentify, enrollment, layout_impact
 from feedlake.operators import deliveries as dl
 from feedlake.operators import layouts as lo
 from feedlake.operators import members as mb
@@ -25,7 +28,7 @@ from feedlake.plans import medallion
 from feedlake.plans.feed import FeedJob
 from feedlake.plans.upsert import MemberTable
 from feedlake.session import new_run_folder
-from feedlake.sinks import layers
+from feedlake.sinks import fixed_width, layers
 
 BRONZE_COLUMNS = (*KEYS, *MEMBER_FIELDS, "validation_status", "reaction_type", "violations")
 
@@ -399,3 +402,50 @@ def delivery_anomaly_detection(spark: SparkSession, folder: str) -> DataFrame:
 def coverage_gaps(spark: SparkSession, folder: str) -> DataFrame:
     """Uncovered days between each member's coverage spans."""
     return mb.coverage_gaps(mb.coverage_spans(_records(_job(spark, folder))))
+
+
+# ---- enrollment corrections and outbound data ---------------------------------
+
+
+def _state(spark: SparkSession, folder: str) -> DataFrame:
+    return mb.latest_member_state(_records(_job(spark, folder)))
+
+
+def retroactive_enrollment_adjustments(spark: SparkSession, folder: str) -> DataFrame:
+    """Members billed at each month end against those now known to be covered, per employer group."""
+    return enrollment.retroactive_adjustments(_records(_job(spark, folder)))
+
+
+def dependents_without_subscriber(spark: SparkSession, folder: str) -> DataFrame:
+    """Days on which a spouse or dependent is covered but no subscriber of the family."""
+    return enrollment.dependents_without_subscriber(_state(spark, folder))
+
+
+def open_member_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    """Members whose newest line was rejected, with its violations and the record still in use."""
+    job = _job(spark, folder)
+    sent = job.with_delivery(corrections.member_lines(job.lines, job.validator), "client_name", "effective_date", "received_at")
+    return corrections.open_member_rejects(sent)
+
+
+def layout_change_impact(spark: SparkSession, folder: str) -> DataFrame:
+    """How many lines of each sender another layout's rules would newly reject or accept."""
+    job = _job(spark, folder)
+    return layout_impact.layout_change_impact(job.lines, job.manifest, job.validator)
+
+
+def outbound_eligibility_file(spark: SparkSession, folder: str) -> DataFrame:
+    """Current member records written as fixed-width files, one folder per sender, in the newest standard layout."""
+    job = _job(spark, folder)
+    layout = lo.newest_layout(job.tables.layouts, job.catalog, "STANDARD")
+    return fixed_width.write_outbound_files(mb.latest_member_state(_records(job)), layout, new_run_folder(spark, "outbound")).lines
+
+
+def deidentified_member_extract(spark: SparkSession, folder: str) -> DataFrame:
+    """Traits of current members who share theirs with at least four others, under keyed tokens.
+
+    The key is in MEMBER_TOKEN_SECRET.  Without it one is drawn for this run, and its
+    tokens fit those of no other run.
+    """
+    secret = os.environ.get("MEMBER_TOKEN_SECRET", "").encode() or secrets.token_bytes(32)
+    return deidentify.deidentified_extract(_state(spark, folder), secret, k=5)

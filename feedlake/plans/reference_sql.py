@@ -621,3 +621,86 @@ SELECT layout_id, CAST(field_order AS INTEGER) AS field_order, field, position,
     reaction_type = 'Reject Record' AND rule <> 'optional' AS rejects
 FROM fields
 """
+
+_EFFECTIVE_DATE = "coalesce(business_date, CAST(timezone('UTC', received_at) AS DATE))"
+_NEWEST_FIRST = "effective_date DESC, received_at DESC, delivery_id DESC, line_no DESC"
+
+# Per month end, sender and group: members billed then, and those now known to be covered.
+RETROACTIVE_SQL = MEMBER_RECORDS_BASE + f""",
+months AS (SELECT last_day(DATE '2024-01-01' + to_months(i::INTEGER)) AS month_end FROM range(24) t(i)),
+known AS (
+    SELECT * FROM months JOIN records ON effective_date <= month_end
+    QUALIFY row_number() OVER (PARTITION BY month_end, client_name, "memberId" ORDER BY {_NEWEST_FIRST}) = 1
+),
+billed AS (
+    SELECT month_end, client_name, "memberId", "groupId", 1 AS b FROM known
+    WHERE "effectiveDate" <= month_end AND month_end <= "terminationDate"
+),
+restated AS (
+    SELECT month_end, client_name, "memberId", "groupId", 1 AS r FROM ({_LATEST})
+    JOIN months ON "effectiveDate" <= month_end AND month_end <= "terminationDate"
+)
+SELECT month_end, client_name, "groupId", count(b) AS billed_members,
+    count(*) FILTER (WHERE b IS NULL) AS added, count(*) FILTER (WHERE r IS NULL) AS removed, count(r) AS restated_members
+FROM billed FULL JOIN restated USING (month_end, client_name, "memberId", "groupId")
+GROUP BY ALL
+"""
+
+# Members whose last line was rejected, trailers aside, and the record still in use.
+OPEN_REJECTS_SQL = MEMBER_RECORDS_BASE + f""",
+sent AS (
+    SELECT u.client_name, c.v AS "memberId", c.delivery_id, c.line_no, {_EFFECTIVE_DATE} AS effective_date, v.reaction_type,
+        row_number() OVER (PARTITION BY u.client_name, c.v ORDER BY {_EFFECTIVE_DATE}, received_at, c.delivery_id, c.line_no) AS n
+    FROM cells c JOIN verdicts v USING (delivery_id, line_no) JOIN lines l USING (delivery_id, line_no)
+    JOIN usable u ON u.delivery_id = c.delivery_id
+    WHERE c.field = 'memberId' AND c.v <> '' AND NOT starts_with(l.clean, 'TRL')
+),
+runs AS (
+    SELECT client_name, "memberId", max(n) AS last, coalesce(max(n) FILTER (WHERE reaction_type <> 'Reject'), 0) AS accepted
+    FROM sent GROUP BY ALL
+),
+reasons AS (
+    SELECT delivery_id, line_no,
+        list({{'field': field, 'rule': rule, 'reaction_code': reaction_code, 'reaction': reaction_type}} ORDER BY field_order) AS violations
+    FROM judged_cells WHERE fails GROUP BY ALL
+)
+SELECT r.client_name, r."memberId", l.delivery_id, l.line_no, l.effective_date, f.effective_date AS open_since,
+    x.violations, s.delivery_id AS used_delivery_id, s.effective_date AS used_date
+FROM runs r
+JOIN sent l ON l.client_name = r.client_name AND l."memberId" = r."memberId" AND l.n = r.last
+JOIN sent f ON f.client_name = r.client_name AND f."memberId" = r."memberId" AND f.n = r.accepted + 1
+JOIN reasons x ON x.delivery_id = l.delivery_id AND x.line_no = l.line_no
+LEFT JOIN ({_LATEST}) s ON s.client_name = r.client_name AND s."memberId" = r."memberId"
+WHERE r.accepted < r.last
+"""
+
+# Verdicts of every line under its own layout and under others that cut it alike.
+LAYOUT_IMPACT_SQL = FEED_BASE + """,
+places AS (SELECT layout_id, list((field, position, length) ORDER BY field) AS p FROM fields GROUP BY layout_id),
+pairs AS (
+    SELECT a.layout_id, b.layout_id AS candidate_layout_id FROM places a JOIN places b ON a.p = b.p AND a.layout_id <> b.layout_id
+),
+other_cells AS (
+    SELECT l.delivery_id, l.line_no, p.candidate_layout_id, f.rule, f.reaction_type, f.vv, trim(substring(l.clean, f.position, f.length), ' ') AS v
+    FROM lines l JOIN pairs p USING (layout_id) JOIN fields f ON f.layout_id = p.candidate_layout_id
+),
+others AS (
+    SELECT delivery_id, line_no, candidate_layout_id,
+        bool_or(reaction_type = 'Reject Record' AND rule <> 'optional' AND """ + FEED_BASE[FEED_BASE.index("CASE rule\n") : FEED_BASE.index(" AS fails\n")] + """) AS after
+    FROM other_cells GROUP BY ALL
+)
+SELECT u.layout_id, o.candidate_layout_id, u.client_name, count(*) AS lines,
+    count(*) FILTER (WHERE v.reaction_type = 'Reject') AS rejected,
+    count(*) FILTER (WHERE o.after) AS candidate_rejected,
+    count(*) FILTER (WHERE o.after AND v.reaction_type <> 'Reject') AS newly_rejected,
+    count(*) FILTER (WHERE NOT o.after AND v.reaction_type = 'Reject') AS newly_accepted
+FROM others o JOIN verdicts v USING (delivery_id, line_no) JOIN usable u USING (delivery_id)
+GROUP BY ALL
+"""
+
+# Traits of current members who share theirs with at least four others.
+COMMON_TRAITS_SQL = MEMBER_RECORDS_BASE + f"""
+SELECT (year("dateOfBirth") // 10 * 10)::INTEGER AS birth_decade, "sexCode", relationship, country, plan
+FROM ({_LATEST})
+QUALIFY count(*) OVER (PARTITION BY birth_decade, "sexCode", relationship, country, plan) >= 5
+"""

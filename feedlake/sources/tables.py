@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import datetime as dt
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,16 +37,19 @@ class FeedTables:
 
     @classmethod
     def of_text(cls, spark: SparkSession, text_path: str, layout_path: str) -> "FeedTables":
-        """The tables of a single delivery: a fixed-width text file and the JSON file of its layout.
+        """The tables of a load from fixed-width text files, all cut by the layout in one JSON file.
 
-        Delivery and layout have the id 1.  ``line_no`` ascends in the file's
-        order, with gaps where a large file is split between tasks.
+        Every file under ``text_path`` is a delivery, with a number made from its
+        path; Spark leaves empty files out.  The layout has the id 1.  ``line_no`` ascends in each file's order,
+        with gaps where tasks read several files or parts of one.
         """
         layout = spark.read.text(layout_path, wholetext=True).select(F.lit(1).cast("long").alias("layout_id"), F.col("value").alias("layout_json"))
-        manifest = [(1, None, text_path, 1, None, dt.datetime.now(dt.timezone.utc))]
+        delivery = F.abs(F.shiftright(F.xxhash64("file_path"), 1)).alias("delivery_id")
+        # Lists the files without reading what they hold.
+        files = spark.read.format("binaryFile").load(text_path).select("_metadata.file_path", F.col("_metadata.file_modification_time").alias("received_at"))
         return cls(
             layouts=layout,
-            deliveries=spark.createDataFrame(manifest, "delivery_id long, client_name string, file_name string, layout_id long, business_date date, received_at timestamp"),
-            lines=scan_text(spark, text_path).select(F.lit(1).cast("long").alias("delivery_id"), (F.monotonically_increasing_id() + 1).alias("line_no"), "value"),
+            deliveries=files.select(delivery, F.lit(None).cast("string").alias("client_name"), F.col("file_path").alias("file_name"), F.lit(1).cast("long").alias("layout_id"), F.lit(None).cast("date").alias("business_date"), "received_at"),
+            lines=scan_text(spark, text_path).select(delivery, (F.monotonically_increasing_id() + 1).alias("line_no"), "value"),
             history=spark.createDataFrame([], "run_id long, delivery_id long, stage string, status string, started_at timestamp, finished_at timestamp, error_message string"),
         )

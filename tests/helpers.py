@@ -25,6 +25,8 @@ def _norm(v):
         return v.astimezone(dt.timezone.utc).replace(tzinfo=None)
     if isinstance(v, float):
         return round(v, 6) if not math.isnan(v) else "nan"
+    if isinstance(v, dict):
+        return tuple(_norm(x) for x in v.values())
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     if hasattr(v, "asDict"):

@@ -56,6 +56,10 @@ CASES = [
     ("member_field_changes", q.member_field_changes, R.FIELD_CHANGES_SQL),
     ("coverage_gaps", q.coverage_gaps, R.COVERAGE_GAPS_SQL),
     ("layout_fields", q.layout_fields, R.LAYOUT_FIELDS_SQL),
+    ("retroactive_enrollment_adjustments", q.retroactive_enrollment_adjustments, R.RETROACTIVE_SQL),
+    ("open_member_rejects", q.open_member_rejects, R.OPEN_REJECTS_SQL),
+    ("layout_change_impact", q.layout_change_impact, R.LAYOUT_IMPACT_SQL),
+    ("deidentified_member_extract", lambda spark, folder: q.deidentified_member_extract(spark, folder).drop("member_token"), R.COMMON_TRAITS_SQL),
 ]
 
 
