@@ -35,16 +35,17 @@ def _order_key() -> Column:
     return F.struct(*[F.col(c) for c in ORDER])
 
 
-def _latest(records: DataFrame, cols) -> DataFrame:
-    best = records.groupBy(*MEMBER).agg(
+def newest_records(records: DataFrame, cols, *within: str) -> DataFrame:
+    """Each member's last record in the record order, or its last one for each value of ``within``."""
+    best = records.groupBy(*within, *MEMBER).agg(
         F.max_by(F.struct(*[F.col(c) for c in cols if c not in MEMBER]), _order_key()).alias("s")
     )
-    return best.select(*MEMBER, "s.*").select(*cols)
+    return best.select(*within, *MEMBER, "s.*").select(*within, *cols)
 
 
 def latest_member_state(records: DataFrame) -> DataFrame:
     """Each member's last record in the record order."""
-    return _latest(records, STATE_COLUMNS)
+    return newest_records(records, STATE_COLUMNS)
 
 
 def merge_member_state(current: DataFrame | None, records: DataFrame) -> DataFrame:
@@ -57,7 +58,7 @@ def merge_member_state(current: DataFrame | None, records: DataFrame) -> DataFra
     """
     incoming = records.select(*TABLE_COLUMNS)
     both = incoming if current is None else current.select(*TABLE_COLUMNS).unionByName(incoming)
-    return _latest(both, TABLE_COLUMNS)
+    return newest_records(both, TABLE_COLUMNS)
 
 
 def _fields_struct(prefix: str = "") -> Column:

@@ -1,27 +1,34 @@
 """Structured Streaming versions of the load: lines and manifest rows as they arrive.
 
+Lines and manifest rows are two streams that one query reads together, so rows of
+either start a batch.  A line is loaded once its delivery's manifest row has come.
+Lines that come first wait in files, in buckets by delivery: they are written once,
+and the batch with their manifest row reads their buckets.  Nothing but files by
+batch number is kept, so a stream grows no state in memory.
+
 Every stream keeps its progress in a checkpoint folder, so a restart resumes
 after the last committed micro-batch.  Outputs are written so that replaying a
 batch after a failure cannot double rows:
 
-* bronze and quarantine batches go to one folder per batch id, overwritten
-  when a batch is replayed;
+* layers, quarantine, waiting lines and the manifest go to one folder per batch id,
+  overwritten when a batch is replayed, and a batch reads only those before it;
 * per-delivery metrics are counts of each batch, in such folders too;
+* documents are replaced by their key;
 * the member table is versioned by batch id (``plans.upsert.MemberTable``).
 
-The validation itself is the same compiled projection as in batch loads.  Each
-batch reads the delivery manifest anew and joins it with the lines; lines without
-a manifest row wait for it.
+The validation itself is the same compiled projection as in batch loads.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import dataclass
 from functools import reduce
 from operator import add
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from feedlake.operators import deliveries as dl
@@ -30,8 +37,9 @@ from feedlake.operators import quality, refine
 from feedlake.plans.feed import FeedJob
 from feedlake.plans.upsert import MemberTable
 from feedlake.session import sized_broadcast
+from feedlake.sinks import layers
 
-Manifest = Callable[[], DataFrame]
+WAITING_BUCKETS = 64
 
 
 def _batch_folder(root: str, batch_id: int) -> str:
@@ -44,24 +52,65 @@ def read_batched(spark, root: str, before: int | None = None) -> DataFrame:
     return (rows if before is None else rows.where(F.col("batch_id") < before)).drop("batch_id")
 
 
-def _announced(job: FeedJob, batch: DataFrame, batch_id: int, waiting: str, manifest: Manifest | None) -> tuple[FeedJob, DataFrame]:
-    """The lines of this and earlier batches whose delivery is in the manifest by now.
-
-    ``manifest`` reads the delivery manifest anew; without it the job's own is
-    used.  Lines that came before their manifest row are kept in ``waiting``, one
-    folder for each batch, and are tried again with the next one.
-    """
-    now = job.with_deliveries(manifest()) if manifest else job
-    if batch_id:
-        before = batch.sparkSession.read.schema(batch.schema).parquet(_batch_folder(waiting, batch_id - 1))
-        batch = batch.unionByName(before)
-    known = sized_broadcast(now.manifest.select("delivery_id"))
-    batch.join(known, "delivery_id", "left_anti").write.mode("overwrite").parquet(_batch_folder(waiting, batch_id))
-    return now, batch.join(known, "delivery_id", "left_semi")
-
-
-def _with_layout(job: FeedJob, lines: DataFrame) -> DataFrame:
-    return lines.join(sized_broadcast(job.usable.select("delivery_id", "layout_id")), "delivery_id")
+@dataclass(frozen=True)
+class Arrived:
+    """What a batch lets into the load."""
+
+    job: FeedJob
+    """The job with all deliveries announced so far."""
+    announced: DataFrame
+    """Manifest rows of the deliveries that this batch is the first to announce."""
+    lines: DataFrame
+    """Lines of announced deliveries that no earlier batch had."""
+
+    @property
+    def usable_lines(self) -> DataFrame:
+        """The lines whose delivery has a valid layout, with its ``layout_id``."""
+        return self.lines.join(sized_broadcast(self.job.usable.select("delivery_id", "layout_id")), "delivery_id")
+
+    @property
+    def quarantine(self) -> DataFrame:
+        return dl.delivery_quarantine(self.announced, self.job.catalog)
+
+
+class _Arrivals:
+    """Matches the lines and manifest rows of two streams, batch by batch."""
+
+    def __init__(self, job: FeedJob, lines: DataFrame, manifest_rows: DataFrame, folder: str):
+        self.job, self.folder = job, folder.rstrip("/")
+        self.line_columns, self.manifest_columns = lines.columns, manifest_rows.columns
+        self.manifest_schema = manifest_rows.schema
+        self.waiting_schema = T.StructType([*lines.schema, T.StructField("batch_id", T.LongType()), T.StructField("bucket", T.IntegerType())])
+        sides = [rows.select(F.lit(is_line).alias("is_line"), F.struct(*rows.columns).alias(side)) for rows, is_line, side in ((lines, True, "line"), (manifest_rows, False, "delivery"))]
+        self.rows = sides[0].unionByName(sides[1], allowMissingColumns=True)
+
+    def _before(self, spark, name: str, schema: T.StructType, batch_id: int) -> DataFrame:
+        """Rows that earlier batches wrote to the folder ``name``."""
+        if not batch_id:
+            return spark.createDataFrame([], schema)
+        return spark.read.schema(schema).parquet(f"{self.folder}/{name}").where(F.col("batch_id") < batch_id)
+
+    def match(self, batch: DataFrame, batch_id: int) -> Arrived:
+        spark = batch.sparkSession
+        known_schema = T.StructType([*self.manifest_schema, T.StructField("batch_id", T.LongType())])
+        known = self._before(spark, "manifest", known_schema, batch_id).select(*self.manifest_columns)
+        new = dl.manifest(batch.where(~F.col("is_line")).select("delivery.*")).join(known, "delivery_id", "left_anti")
+        new = layers.write_layer(new.select(*self.manifest_columns), _batch_folder(f"{self.folder}/manifest", batch_id))
+        known = known.unionByName(new)
+
+        bucket = F.pmod(F.xxhash64("delivery_id"), F.lit(WAITING_BUCKETS)).cast("int")
+        lines, announced = batch.where("is_line").select("line.*"), sized_broadcast(known.select("delivery_id"))
+        early = lines.join(announced, "delivery_id", "left_anti").select(*self.line_columns, bucket.alias("bucket"))
+        early.write.mode("overwrite").partitionBy("bucket").parquet(_batch_folder(f"{self.folder}/waiting", batch_id))
+        lines = lines.join(announced, "delivery_id", "left_semi").select(*self.line_columns)
+        if buckets := [r[0] for r in new.select(bucket).distinct().collect()]:
+            waited = self._before(spark, "waiting", self.waiting_schema, batch_id).where(F.col("bucket").isin(buckets))
+            released = waited.join(sized_broadcast(new.select("delivery_id")), "delivery_id", "left_semi")
+            lines = lines.unionByName(released.select(*self.line_columns))
+        return Arrived(self.job.with_deliveries(known), new, lines)
+
+    def start(self, write: Callable[[Arrived, int], None], checkpoint: str, trigger: dict | None) -> StreamingQuery:
+        return _start(self.rows, lambda batch, batch_id: write(self.match(batch, batch_id), batch_id), checkpoint, trigger)
 
 
 def _start(rows: DataFrame, write, checkpoint: str, trigger: dict | None) -> StreamingQuery:
@@ -70,31 +119,57 @@ def _start(rows: DataFrame, write, checkpoint: str, trigger: dict | None) -> Str
 
 
 def start_bronze_ingest(
-    job: FeedJob, lines: DataFrame, bronze: str, quarantine: str, checkpoint: str, trigger: dict | None = None, manifest: Manifest | None = None
+    job: FeedJob, lines: DataFrame, manifest_rows: DataFrame, bronze: str, quarantine: str, checkpoint: str, trigger: dict | None = None
 ) -> StreamingQuery:
-    """Validate streamed lines into bronze, and quarantine unusable deliveries as they show up."""
+    """Validate streamed lines into bronze, and quarantine unusable deliveries as they are announced."""
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        now, arrived = _announced(job, batch, batch_id, f"{bronze}-waiting", manifest)
-        job.validator.bronze(_with_layout(now, arrived)).write.mode("overwrite").parquet(_batch_folder(bronze, batch_id))
-        seen = arrived.select("delivery_id").distinct()
-        seen.join(now.quarantine, "delivery_id").write.mode("overwrite").parquet(_batch_folder(quarantine, batch_id))
+    def write(arrived: Arrived, batch_id: int) -> None:
+        job.validator.bronze(arrived.usable_lines).write.mode("overwrite").parquet(_batch_folder(bronze, batch_id))
+        arrived.quarantine.write.mode("overwrite").parquet(_batch_folder(quarantine, batch_id))
 
-    return _start(lines, write, checkpoint, trigger)
+    return _Arrivals(job, lines, manifest_rows, f"{bronze}-arrivals").start(write, checkpoint, trigger)
 
 
-def start_delivery_metrics(
-    job: FeedJob, lines: DataFrame, metrics: str, checkpoint: str, trigger: dict | None = None, manifest: Manifest | None = None
-) -> StreamingQuery:
+@dataclass(frozen=True)
+class FeedFolders:
+    """Where ``start_member_feed`` writes to; all but ``documents`` are read with ``read_batched``."""
+
+    bronze: str
+    silver: str
+    gold: str
+    documents: str
+    quarantine: str
+
+    @classmethod
+    def under(cls, root: str) -> "FeedFolders":
+        return cls(*(f"{root}/{name}" for name in ("bronze", "silver", "gold", "documents", "quarantine")))
+
+
+def start_member_feed(job: FeedJob, lines: DataFrame, manifest_rows: DataFrame, out: FeedFolders, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Load streamed lines into bronze, silver, gold and keyed documents.
+
+    Each layer is made from the stored rows of the one before, so text is parsed once.
+    """
+
+    def write(arrived: Arrived, batch_id: int) -> None:
+        layers.write_layer(arrived.quarantine, _batch_folder(out.quarantine, batch_id))
+        bronze = layers.write_layer(job.validator.bronze(arrived.usable_lines), _batch_folder(out.bronze, batch_id))
+        silver = layers.write_layer(job.silver_of(bronze), _batch_folder(out.silver, batch_id))
+        gold = layers.write_layer(refine.silver_to_gold(silver), _batch_folder(out.gold, batch_id))
+        layers.upsert_documents(refine.gold_to_documents(gold), out.documents)
+
+    return _Arrivals(job, lines, manifest_rows, f"{out.bronze}-arrivals").start(write, checkpoint, trigger)
+
+
+def start_delivery_metrics(job: FeedJob, lines: DataFrame, manifest_rows: DataFrame, metrics: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Per-delivery counts of each batch, to be summed by ``delivery_metrics_result``.
 
     A batch writes only the deliveries that it has lines of, and no state is kept.
     """
     failing = reduce(add, (F.col(job.validator.flag_name(name)).cast("long") for name in job.validator.all_fields))
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        now, arrived = _announced(job, batch, batch_id, f"{metrics}-waiting", manifest)
-        counts = job.validator.judge(_with_layout(now, arrived)).groupBy("delivery_id").agg(
+    def write(arrived: Arrived, batch_id: int) -> None:
+        counts = job.validator.judge(arrived.usable_lines).groupBy("delivery_id").agg(
             F.count(F.lit(1)).alias("lines"),
             F.count_if(F.col("reaction_type") == "Load").alias("loaded"),
             F.count_if(F.col("reaction_type") == "Report").alias("reported"),
@@ -103,7 +178,7 @@ def start_delivery_metrics(
         )
         counts.write.mode("overwrite").parquet(_batch_folder(metrics, batch_id))
 
-    return _start(lines, write, checkpoint, trigger)
+    return _Arrivals(job, lines, manifest_rows, f"{metrics}-arrivals").start(write, checkpoint, trigger)
 
 
 def delivery_metrics_result(job: FeedJob, metrics: str) -> DataFrame:
@@ -132,19 +207,16 @@ def start_delivery_quarantine(
     return _start(manifest_rows, write, checkpoint, trigger)
 
 
-def start_gold_upsert(
-    job: FeedJob, lines: DataFrame, table_root: str, checkpoint: str, trigger: dict | None = None, manifest: Manifest | None = None
-) -> StreamingQuery:
+def start_gold_upsert(job: FeedJob, lines: DataFrame, manifest_rows: DataFrame, table_root: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Keep the member table current as lines stream in; version n is written by batch n."""
     table = MemberTable(table_root)
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        now, arrived = _announced(job, batch, batch_id, f"{table_root}-waiting", manifest)
-        gold = refine.silver_to_gold(job.silver_of(job.validator.bronze(_with_layout(now, arrived))))
-        senders = now.manifest.select("delivery_id", "client_name", "received_at", dl.effective_date().alias("effective_date"))
+    def write(arrived: Arrived, batch_id: int) -> None:
+        gold = refine.silver_to_gold(job.silver_of(job.validator.bronze(arrived.usable_lines)))
+        senders = arrived.job.manifest.select("delivery_id", "client_name", "received_at", dl.effective_date().alias("effective_date"))
         table.merge(mb.member_records(gold.join(sized_broadcast(senders), "delivery_id")), batch_id)
 
-    return _start(lines, write, checkpoint, trigger)
+    return _Arrivals(job, lines, manifest_rows, f"{table_root}-arrivals").start(write, checkpoint, trigger)
 
 
 def gold_upsert_result(spark, table_root: str, last_batch_id: int) -> DataFrame:

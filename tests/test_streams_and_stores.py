@@ -9,11 +9,14 @@ from pyspark.sql import functions as F
 
 from feedlake.operators import deliveries, layouts, members, quality, refine, sketches
 from feedlake.plans.feed import FeedJob
+from feedlake.plans.upsert import MemberTable
 from feedlake.session import new_run_folder
 from feedlake.sinks import layers
 from feedlake.sources.text import scan_text
 from feedlake.streaming import feeds
 
+from .helpers import assert_same_rows, spark_rows
+
 
 @pytest.fixture(scope="module")
 def job(spark, data_dir):
@@ -35,16 +38,39 @@ def test_quarantine_takes_late_manifest_rows_and_each_delivery_once(spark, job):
 
 
 def test_lines_wait_for_their_manifest_row(spark, job):
+    """Lines and manifest rows in any order, the last of them manifest rows without a line; one more run brings nothing."""
     root = new_run_folder(spark, "early-lines")
-    lines, all_rows = job.tables.lines, job.tables.deliveries
-    half = all_rows.where("delivery_id % 2 = 0")
-    for part, known in (("delivery_id % 3 > 0", half), ("delivery_id % 3 = 0", all_rows)):
-        lines.where(part).coalesce(1).write.mode("append").parquet(f"{root}/in")
-        source = stream(spark, f"{root}/in", lines.schema)
-        feeds.start_bronze_ingest(job, source, f"{root}/bronze", f"{root}/bad", f"{root}/chk", manifest=lambda: known).awaitTermination()
-    key = ["delivery_id", "line_no"]
-    got, want = feeds.read_batched(spark, f"{root}/bronze").select(*key), job.bronze.select(*key)
-    assert got.count() == want.count() and not got.exceptAll(want).count()
+    lines, sent = job.tables.lines, job.tables.deliveries
+    out = feeds.FeedFolders.under(f"{root}/out")
+    steps = [(lines.where("delivery_id % 3 > 0"), sent.where("delivery_id % 4 = 0")), (lines.where("delivery_id % 3 = 0"), sent.where("delivery_id % 4 < 2")), (lines.limit(0), sent), (lines.limit(0), sent)]
+    for some_lines, some_rows in steps:
+        for rows, name in ((some_lines, "lines"), (some_rows, "deliveries")):
+            rows.coalesce(1).write.mode("append").parquet(f"{root}/{name}")
+        sources = (stream(spark, f"{root}/lines", lines.schema), stream(spark, f"{root}/deliveries", sent.schema))
+        feeds.start_member_feed(job, *sources, out, f"{root}/chk").awaitTermination()
+    for layer, want in ((out.bronze, job.bronze), (out.silver, job.silver), (out.gold, job.gold), (out.quarantine, job.quarantine)):
+        assert_same_rows(spark_rows(feeds.read_batched(spark, layer), want.columns), spark_rows(want))
+    documents = refine.gold_to_documents(job.gold)
+    assert_same_rows(spark_rows(layers.read_upserted_documents(spark, out.documents, documents.schema), documents.columns), spark_rows(documents))
+
+
+def test_a_merge_rewrites_only_buckets_with_new_records(spark, tmp_path):
+    record = lambda member, day, plan: ("A", member, day, 1, dt.date(2025, 1, day), plan, dt.datetime(2025, 1, day))
+    names = ["client_name", "memberId", "delivery_id", "line_no", "effective_date", "plan", "received_at"]
+
+    def records(rows):
+        df = spark.createDataFrame(rows, "client_name string, memberId string, delivery_id long, line_no int, effective_date date, plan string, received_at timestamp")
+        return df.select(*(F.col(c) if c in names else F.lit("").alias(c) for c in members.TABLE_COLUMNS))
+
+    table = MemberTable(str(tmp_path), buckets=16)
+    first = table.merge(records([record(str(i), 1, "old") for i in range(100)]), 0)
+    assert first.count() == 100 and table.merge(records([record("7", 2, "new"), record("x", 2, "new")]), 1).count() == 101
+    written = table.bucket_versions(spark, 1)
+    assert 1 <= sum(v == 1 for v in written.values()) <= 2 and len(written) == 16
+    assert table.read(spark, 0).where("plan = 'new'").count() == 0  # readers of the earlier version see no change
+    assert {r.memberId for r in table.merge(records([record("7", 1, "late")]), 2).where("plan = 'new'").collect()} == {"7", "x"}
+    assert table.merge(records([]), 3).count() == 101
+    assert MemberTable(str(tmp_path / "none")).merge(records([]), 0).count() == 0
 
 
 def test_documents_are_replaced_by_their_whole_key(spark):
