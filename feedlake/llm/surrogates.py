@@ -10,7 +10,9 @@ from __future__ import annotations
 import hashlib
 import hmac
 import re
+import unicodedata
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import cycle
 
 import pyarrow as pa
@@ -24,18 +26,19 @@ TITLES = r"Mr|Mrs|Ms|Miss|Dr|Prof|Professor|Herr|Frau|Monsieur|Madame|Mme|Señor
 PARTICLES = r"von|van|vom|zu|zum|zur|der|den|de|del|della|des|di|da|do|dos|du|la|le|ten|ter|bin|ibn|al|el"
 _CAPITAL = rf"[^\W\d_{''.join(c for c in map(chr, range(0x530)) if c.islower())}]"  # or a letter of a script without case
 # A name's word may have parts, as in O'Brien or Anne-Marie; initials have full stops.
-_NAME_WORD = rf"(?!(?:{TITLES})\b)(?:[dl]['’])?(?:(?:{_CAPITAL}\.-?)+|{_CAPITAL}(?:\w|['’-]\w)+)"
+# An e-mail address or a secret that follows is no part of it.
+_NAME_WORD = rf"(?!(?:{TITLES})\b|[\w.+'’-]*@|[0-9a-fA-F]{{32}})(?:[dl]['’])?(?:(?:{_CAPITAL}\.-?)+|{_CAPITAL}(?:\w|['’-]\w)+)"
 _MORE_NAME = rf"(?: (?:(?:{PARTICLES}) )*{_NAME_WORD})*"
 KINDS = {
     "email": r"[\w.+-]*\w@[\w-]+(?:\.[\w-]+)+",
-    "secret": r"(?<=[\"'= ])[0-9a-fA-F]{32,}\b",
+    "secret": r"(?<![\w/.-])[0-9a-fA-F]{32,}\b",
     "address": r"(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?!\.?\d)",
     "card": r"(?<!\d)\d(?:[ -]?\d){12,18}(?!\d)",
     "phone": r"(?:\+\d{1,3}[ .-]?)?\(\d{2,4}\)[ .-]?\d{3}[ .-]?\d{3,4}(?!\d)|\+\d(?:[ .-]?\d){7,14}(?!\d)|(?<![\d-])\d{3}[-.]\d{2,3}[-.]\d{4}(?![\d-])",
-    "name": rf"\b(?:(?:{TITLES})\.? )+(?:(?:{PARTICLES}) )*(?:{_NAME_WORD}|[^\W\d_]\w+){_MORE_NAME}",
+    "name": rf"\b(?:(?:{TITLES})\.? )+(?:(?:{PARTICLES}) )*(?:{_NAME_WORD}|(?![\w.+'’-]*@)[^\W\d_]\w+){_MORE_NAME}",
 }
 PATTERN = re.compile("|".join(f"(?P<{kind}>{pattern})" for kind, pattern in KINDS.items()))
-WITH_UNTITLED = re.compile(rf"{PATTERN.pattern}|(?P<untitled>\b{_NAME_WORD}{_MORE_NAME})")
+UNTITLED = re.compile(rf"\b{_NAME_WORD}{_MORE_NAME}")
 WORD = re.compile(r"[^\W\d_]\w+")
 INITIAL = re.compile(r"\b[^\W\d_](?=\.)")
 NOT_NAMES = {*TITLES.split("|"), *PARTICLES.split("|")}
@@ -43,9 +46,22 @@ HINT = rf"[0-9][0-9. )-]?[0-9]|@|[0-9a-fA-F]{{32}}|({TITLES})[.]? "  # stands in
 # Letters are replaced within their group, so that script and sound stay.
 GROUPS = ("0123456789", "aeiou", "bcdfghklmnprstvwz", "äöü", "éèê", "аеиоу", "бвгдзклмнпрст")
 _GROUP = {letter: group for group in GROUPS for letter in group} | dict.fromkeys("jqx", GROUPS[2]) | {"y": GROUPS[1]}
+LOOSE = 8  # one in so many draws departs from an entity's exact form, so that short forms never run out
 
 
-LOOSE_AFTER = 8  # attempts that keep an entity's exact form
+@lru_cache(1 << 14)
+def alike(sign: str) -> str:
+    """What may stand for a letter or digit: its group, or signs of its script nearby; '' for other signs, which stay."""
+    if sign in _GROUP:
+        return _GROUP[sign]
+    if sign.isdecimal():
+        return "".join(chr(ord(sign) - int(sign) + i) for i in range(10))
+    if not sign.isalnum():
+        return ""
+    script = lambda c: unicodedata.name(c, "").split(" ")[0]
+    first = ord(sign) & ~0x7F
+    near = [c for c in map(chr, range(first, first + 0x80)) if c.isalpha() and c == c.lower() and len(c.upper()) == 1 and script(c) == script(sign)]
+    return "".join(near) if len(near) > 4 else GROUPS[2]
 
 
 def identity(kind: str, mention: str) -> str:
@@ -64,17 +80,20 @@ def stand_in(kind: str, entity: str, attempt: int, key: bytes) -> str:
     """A keyed stand-in of the same kind and form for an entity's identity."""
     seed = f"{kind}\0{entity}\0{attempt}".encode()
     draws = (b for n in cycle(range(1 << 30)) for b in hmac.digest(key, seed + n.to_bytes(4, "big"), hashlib.sha256))
+    loose = lambda: next(draws) % LOOSE == 0
     if kind == "address":
-        limits = {1: (0, 10), 2: (10, 100), 3: (100, 256)} if attempt < LOOSE_AFTER else dict.fromkeys((1, 2, 3), (0, 256))
-        return ".".join(str(low + next(draws) % (high - low)) for low, high in (limits[len(part)] for part in entity.split(".")))
+        limits = {1: (0, 10), 2: (10, 100), 3: (100, 256)}
+        ranges = ((0, 256) if loose() else limits[len(part)] for part in entity.split("."))
+        return ".".join(str(low + next(draws) % (high - low)) for low, high in ranges)
     if kind == "secret":
         return "".join("0123456789abcdef"[next(draws) % 16] for _ in entity)
     body, sign, domain = entity.partition("@") if kind == "email" else (entity, "", "")
-    letters = [group[next(draws) % len(group)] if (group := _GROUP.get(c)) else c for c in body]
+    letters = [group[next(draws) % len(group)] if (group := alike(c)) else c for c in body]
     if kind == "name":
-        if len(body) > 2:  # the last letter often tells the gender
+        if len(body) > 2 and body[-1] != body[-1].upper():  # the last letter often tells the gender
             letters[-1] = body[-1]
-        letters += ["bdfklmnrst"[next(draws) % 10] + "aeiou"[next(draws) % 5] for _ in range(attempt - LOOSE_AFTER)]
+        while loose():
+            letters += ["bdfklmnrst"[next(draws) % 10], "aeiou"[next(draws) % 5]]
     if kind == "card" and _checksum(entity) == 0:
         letters[-1] = "0"
         letters[-1] = str(-_checksum("".join(letters)) % 10)
@@ -103,30 +122,34 @@ def replaced(text: str, new: dict[tuple[str, str], str], key: bytes) -> tuple[st
 
     Words that follow a title with a capital are replaced wherever they stand with one.
     """
-    names = [m[0] for m in PATTERN.finditer(text) if m.lastgroup == "name"] if any(kind == "name" for kind, _ in new) else []
+    found = list(PATTERN.finditer(text))
+    names = [m[0] for m in found if m.lastgroup == "name"]
     linked = {w.lower() for name in names for w in WORD.findall(name) if w not in NOT_NAMES and not w[0].islower()}
-    count = 0
-
-    def rename(word: re.Match) -> str:
-        return word[0] if word[0] in NOT_NAMES else in_form("name", word[0], new["name", word[0].lower()])
-
-    def put(found: re.Match) -> str:
-        nonlocal count
-        kind, mention = found.lastgroup, found[0]
-        if kind not in ("name", "untitled"):
-            count += 1
-            return in_form(kind, mention, new[kind, identity(kind, mention)])
-        if kind == "untitled" and linked.isdisjoint(w.lower() for w in WORD.findall(mention)):
-            return mention
-        count += 1
-        mention = WORD.sub(lambda w: rename(w) if kind == "name" or w[0].lower() in linked else w[0], mention)
+    pieces, count, at = [], 0, 0
+
+    def rename(mention: str, words: set[str] | None = None) -> str:
+        """A name with new words, or with new ones for ``words`` only."""
+        known = lambda w: w not in NOT_NAMES and (words is None or w.lower() in words)
+        mention = WORD.sub(lambda w: in_form("name", w[0], new["name", w[0].lower()]) if known(w[0]) else w[0], mention)
         return INITIAL.sub(lambda i: in_form("initial", i[0], stand_in("initial", i[0].lower(), 0, key)), mention)
 
-    return (WITH_UNTITLED if linked else PATTERN).sub(put, text), count
+    for m in [*found, None]:
+        end = m.start() if m else len(text)
+        # Names without a title are looked for between all other entities, never inside one.
+        for untitled in UNTITLED.finditer(text, at, end) if linked else ():
+            if not linked.isdisjoint(w.lower() for w in WORD.findall(untitled[0])):
+                pieces += [text[at : untitled.start()], rename(untitled[0], linked)]
+                at, count = untitled.end(), count + 1
+        pieces.append(text[at:end])
+        if m:
+            kind, mention = m.lastgroup, m[0]
+            pieces.append(rename(mention) if kind == "name" else in_form(kind, mention, new[kind, identity(kind, mention)]))
+            at, count = m.end(), count + 1
+    return "".join(pieces), count
 
 
 def _choose(entities: DataFrame, key: bytes) -> DataFrame:
-    """``kind``, ``entity`` and ``new``, with no stand-in used twice or equal to a real entity."""
+    """``kind``, ``entity`` and ``new``, with no stand-in used twice, equal to a real entity or holding its own."""
 
     @F.udf("string")
     def draw(kind: str, entity: str, attempt: int) -> str:
@@ -137,7 +160,7 @@ def _choose(entities: DataFrame, key: bytes) -> DataFrame:
         first = tried.groupBy("kind", "new").agg(F.min("entity").alias("holder"))
         real = entities.select("kind", F.col("entity").alias("new"), F.lit(True).alias("real"))
         judged = tried.join(first, ["kind", "new"]).join(real, ["kind", "new"], "left")
-        clash = (F.col("entity") != F.col("holder")) | F.col("real").isNotNull()
+        clash = (F.col("entity") != F.col("holder")) | F.col("real").isNotNull() | F.contains("new", "entity")
         judged = judged.select("kind", "entity", "attempt", "new", clash.alias("clash"))
         if not judged.where("clash").limit(1).count():
             return tried.select("kind", "entity", "new")
@@ -150,10 +173,10 @@ def replace_personal_data(docs: DataFrame, key: bytes) -> DataFrame:
 
     All mentions of one entity get the same stand-in, in any spacing or case, and
     different entities get different ones.  A name is known by its title; its words
-    are then replaced in the whole document, also where no title stands.  Who has ``key`` can draw the same
-    stand-ins again.  A null text is empty.  Stand-ins are drawn anew until none
-    clashes; where that takes over ``LOOSE_AFTER`` attempts, names may grow longer
-    and parts of network addresses may change their number of digits.
+    are then replaced in the whole document, also where no title stands.  Who has
+    ``key`` can draw the same stand-ins again.  A null text is empty, and repeated
+    rows each keep theirs.  Stand-ins are drawn anew until none clashes.  Some names
+    grow longer, and some parts of network addresses change their number of digits.
     """
     docs = documents(docs)
 

@@ -177,6 +177,34 @@ def test_names_stay_together_in_a_document(spark):
     assert rows[2].startswith("John Smith has no title here, ")
 
 
+def test_no_personal_data_is_left_in_any_mixture(spark):
+    # All names, addresses and secrets are made up for this test.
+    names = ["Bob Jones", "王小明", "Παπαδόπουλος", "Zoë Ångström", "O'Brien", "محمد", "Иван Петров", "Bo", "Jean-Luc", "जगदीश"]
+    others = ["John.Smith@mail.example", "O'Brien4@mail.example", "παππος@mail.example", "Bob@x.example", "DEADBEEF" * 5, "10.20.3.250", "+49 (030) 555-7713", "+٤٩ ١٢٣ ٤٥٦ ٧٨٩", "4111 1111 1111 1111"]
+    texts = ["Mr. Bob Jones wrote. Contact John.Smith@mail.example today.", "Mr. Bob Jones wrote to O'Brien4@mail.example", f"Mr. Bob Jones has Key {'DEADBEEF' * 5}", "Mr. 王小明", "Mr. Παπαδόπουλος", "παππος@mail.example"]
+    rng = random.Random(9)
+    held = [[x for x in names + others if x in text] for text in texts]
+    for _ in range(300):
+        own = rng.sample(names, 2) + rng.sample(others, 3)
+        parts = [rng.choice(["Mr. ", "Frau ", "Dr "]) + x if x in names else x for x in own] + [x for x in own if x in names] + ["Contact", "Then", "ask", "Key"]
+        rng.shuffle(parts)
+        held.append(own)
+        texts.append(rng.choice([" ", ", ", "; "]).join(parts))
+    for row in replace_personal_data(table(spark, texts), b"made-up key").collect():
+        words = {w for x in held[row.doc_id] for w in (re.findall(r"[^\W\d_]\w+", x) if x in names else [x])}
+        left = [w for w in words if re.search(rf"(?<!\w){re.escape(w)}(?!\w)", row.text)]
+        assert not left and row.n_replaced >= (5 if row.doc_id > 5 else 1), (texts[row.doc_id], row.text)
+
+
+def test_personal_data_in_odd_tables(spark):
+    empty = spark.createDataFrame([], "doc_id long, text string")
+    assert replace_personal_data(empty, b"made-up key").count() == 0
+    # The address is made up for this test.
+    rows = [(1, "a@b.example", 5), (1, "a@b.example", 5), (2, "n", 6), (None, "c@b.example", 7)]
+    found = replace_personal_data(spark.createDataFrame(rows, "doc_id long, text string, n_replaced long"), b"made-up key").collect()
+    assert sorted((r.doc_id, r.n_replaced) for r in found) == [(1, 1), (1, 1), (2, 0)] and len({r.text for r in found}) == 2
+
+
 def test_page_verdicts(spark):
     rules = [("org/", "allow"), ("bad.org/x", "block"), ("com/de/", "block")]
     canonical = '<head><link rel="canonical" href="{}"></head>'
