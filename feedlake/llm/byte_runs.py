@@ -18,7 +18,7 @@ from feedlake.llm.rolling import byte_symbols, gram_hashes, span_hashes, window_
 from feedlake.llm.sightings import QUESTIONS, ask, buckets, by_bucket, first_of_each, seen, unpack
 from feedlake.llm.text import documents
 
-SEED_BYTES = 16
+SEED_BYTES = 24
 ALL = np.uint64(2**64 - 1)
 INDEXED = 20_000  # stretches in one index, about
 MAX_LENGTH = SEED_BYTES + 63  # the strings around a seed are flagged in 64 bits
