@@ -18,7 +18,7 @@ from feedlake.llm.rolling import byte_symbols, gram_hashes, span_hashes, window_
 from feedlake.llm.sightings import QUESTIONS, ask, buckets, by_bucket, first_of_each, seen, unpack
 from feedlake.llm.text import documents
 
-SEED_BYTES = 24
+SEED_BYTES = 20
 ALL = np.uint64(2**64 - 1)
 INDEXED = 20_000  # stretches in one index, about
 MAX_LENGTH = SEED_BYTES + 63  # the strings around a seed are flagged in 64 bits
@@ -155,12 +155,13 @@ def cut_repeated_bytes(docs: DataFrame, length: int = 50) -> DataFrame:
         parts = [(b, chosen[places]) for b, places in by_bucket(block.seeds[chosen], n)]
         texts = [b"".join(block.texts[r][a:z] for r, a, z in zip(block.rows[at].tolist(), block.starts[at].tolist(), (block.stops[at] + length - 1).tolist())) for _, at in parts]
         packed = lambda values: pa.array([values[at].tobytes() for _, at in parts], pa.binary())
-        sizes = (block.stops - block.starts + length - 1).astype(np.int64)
+        sizes = (block.stops - block.starts + length - 1).astype(np.uint8)  # less than two lengths
         return pa.table([pa.array([b for b, _ in parts], pa.int64()), pa.array([key[0].as_py()] * len(parts), pa.int64()), packed(block.seeds), packed(block.stretches), packed(block.owners), packed(sizes), pa.array(texts, pa.binary())], names=["bucket", "block", "seeds", "stretches", "owners", "sizes", "texts"])
 
     def match(table: pa.Table) -> pa.Table:
         """For each stretch, a bit for every string in it that an earlier document has."""
-        seeds, stretches, owners, sizes = (unpack(table[c], t) for c, t in (("seeds", np.uint64), ("stretches", np.uint64), ("owners", np.int64), ("sizes", np.int64)))
+        seeds, stretches, owners, sizes = (unpack(table[c], t) for c, t in (("seeds", np.uint64), ("stretches", np.uint64), ("owners", np.int64), ("sizes", np.uint8)))
+        sizes = sizes.astype(np.int64)
         order = np.lexsort((owners, stretches))
         first = np.append(True, stretches[order[1:]] != stretches[order[:-1]])
         different = order[first]  # one of each text, from its earliest document
@@ -181,7 +182,7 @@ def cut_repeated_bytes(docs: DataFrame, length: int = 50) -> DataFrame:
             found[part] = np.bitwise_or.reduceat(bits, np.cumsum(own) - own)
         flags = np.empty(len(stretches), np.uint64)
         flags[order] = np.where(owners[order] == owners[different][kind], found[kind], ALL)
-        blocks_, sent = table["block"].to_pylist(), [len(s) // 8 for s in table["sizes"].to_pylist()]
+        blocks_, sent = table["block"].to_pylist(), [len(s) for s in table["sizes"].to_pylist()]
         cuts = np.cumsum(sent)[:-1]
         rows = [(b, h[f > 0].tobytes(), f[f > 0].tobytes()) for b, h, f in zip(blocks_, np.split(stretches, cuts), np.split(flags, cuts))]
         return pa.table({"block": pa.array([r[0] for r in rows], pa.int64()), "stretches": pa.array([r[1] for r in rows], pa.binary()), "flags": pa.array([r[2] for r in rows], pa.binary())})
