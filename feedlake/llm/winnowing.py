@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from base64 import b64encode
 from collections.abc import Iterator
 
 import numpy as np
@@ -14,7 +15,7 @@ from feedlake.llm.rolling import byte_symbols, gram_hashes, winnow
 from feedlake.llm.text import documents, slices
 
 GRAM_BYTES = 6
-WINDOW = 4  # every shared passage of GRAM_BYTES + WINDOW - 1 = 9 bytes leaves a shared hash
+WINDOW = 14  # every shared passage of GRAM_BYTES + WINDOW - 1 = 19 bytes leaves a shared hash
 MARK = np.dtype([("step", "u1"), ("hash", ">u4")])
 
 
@@ -22,23 +23,29 @@ def marks(text: str) -> tuple[np.ndarray, np.ndarray]:
     """The chosen hashes of a text and their byte positions, ascending.
 
     Of each ``WINDOW`` consecutive hashes of ``GRAM_BYTES`` bytes the least is
-    chosen, the rightmost of equals.  A shorter text is one gram; an empty one has none.
+    chosen, the rightmost of equals.  The first windows begin before the text and
+    hold fewer hashes, so that short texts have several marks too.  A text shorter
+    than a gram is one gram; an empty one has none.
     """
     symbols = byte_symbols(text.encode())
     hashes = gram_hashes(symbols, min(GRAM_BYTES, len(symbols))) if len(symbols) else np.zeros(0, np.uint64)
     at = winnow(hashes, WINDOW)
+    if len(at):
+        early = hashes[: at[0]] >> np.uint64(20)  # as compared within windows
+        at = np.concatenate([np.flatnonzero(early == np.minimum.accumulate(early)), at])
     return (hashes[at] >> np.uint64(32)).astype(np.uint32), at
 
 
 def written(hashes: np.ndarray, at: np.ndarray) -> str:
-    """A fingerprint as text, ten hexadecimal digits for each mark.
+    """A fingerprint as text: five bytes for each mark, in base 64.
 
-    The first two are the number of bytes since the mark before, or since the
-    text's start, which is at most ``WINDOW``; the others are the hash.
+    The first is the number of bytes since the mark before, or since the text's
+    start, which is at most ``WINDOW``; the others are the hash.  On average this is
+    shorter than the text.
     """
     out = np.empty(len(at), MARK)
     out["step"], out["hash"] = np.diff(at, prepend=0), hashes
-    return out.tobytes().hex()
+    return b64encode(out.tobytes()).decode()
 
 
 def distinct(hashes: np.ndarray) -> np.ndarray:

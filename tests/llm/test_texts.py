@@ -75,6 +75,7 @@ def test_fingerprints_of_edited_texts(spark):
         assert (row.n_chars, row.edited) == (len(text), text[: len(text) - tail] + after[:tail])
         assert len(text) < 500 or row.near_edited > 0.3 > row.near_next
     assert rows[9].fingerprint == rows[5].fingerprint != rows[6].fingerprint
+    assert sum(len(r.fingerprint) for r in rows) < sum(len(t.encode()) for t in plain)
     assert fingerprint_edits(table(spark, ["x"]).where("false")).collect() == []
 
 
@@ -83,6 +84,7 @@ def test_short_texts_stay_like_their_edited_versions(spark):
     texts = ["".join(rng.choices("abcdefghijklmnop ", k=k)) for k in range(12, 132) for _ in range(3)]
     rows = fingerprint_edits(table(spark, texts)).collect()
     assert len(rows) == len(texts) and all(r.near_edited > 0 for r in rows)
+    assert sum(len(r.fingerprint) for r in rows) < 1.5 * sum(map(len, texts))
     assert sum(r.near_edited for r in rows) > 0.5 * len(rows) and sum(r.near_next for r in rows) < 0.01 * len(rows)
 
 
