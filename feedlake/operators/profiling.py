@@ -2,76 +2,63 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedlake.functions import rules
+from feedlake.functions.splitting import OTHER, SIGNS, SPACE, count_signs, split_columns
 from feedlake.operators.validate import FeedValidator
 from feedlake.session import sized_broadcast
 
-# A column counts as padding when at least this share of lines hold a space there.
-BLANK_SHARE = 0.95
-# A column has a class when at least this share of its non-space characters share it.
-CLASS_SHARE = 0.8
+WIDEST = 2048  # columns of a record; what lies beyond in a line belongs to no field
+_FIELDS = "delivery_id long, field_no int, position int, length int, kind string, fill_rate double"
 
 
 def column_profile(lines: DataFrame) -> DataFrame:
-    """Per delivery and character position: how many lines hold a space, digit or letter there.
+    """Per delivery and column: how many lines hold each sign there, and in how many a word starts.
 
-    Only the lines passed in are profiled (for inference: those of deliveries
-    without a usable layout).  Each line becomes one row per character, and the
-    counts are summed map-side before one exchange keyed by (delivery, position).
+    Each task sums up the lines of a delivery before anything is shuffled, so a line
+    is never taken apart into rows.  ``signs`` and ``starts`` are arrays that add up.
     """
-    chars = lines.select(
-        "delivery_id",
-        F.posexplode(F.split(rules.clean_line(F.col("value")), "(?!^)")).alias("pos0", "ch"),
-    )
-    return chars.groupBy("delivery_id", (F.col("pos0") + 1).alias("position")).agg(
-        F.count(F.lit(1)).alias("filled"),
-        F.count_if(F.col("ch") == " ").alias("spaces"),
-        F.count_if(F.col("ch").rlike("^[0-9]$")).alias("digits"),
-        F.count_if(F.col("ch").rlike("^\\p{L}$")).alias("letters"),
-    )
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for delivery, texts in batch.groupby("delivery_id")["line"]:
+                signs, starts = count_signs(list(texts))
+                columns = {"delivery_id": delivery, "position": range(1, len(signs) + 1), "signs": list(signs), "starts": list(starts.T)}
+                yield pd.DataFrame(columns)
+
+    texts = lines.select("delivery_id", F.substring(rules.clean_line(F.col("value")), 1, WIDEST).alias("line"))
+    counted = texts.mapInPandas(count, "delivery_id long, position int, signs array<long>, starts array<long>")
+    total = lambda name, size: F.array(*(F.sum(F.col(name)[i]) for i in range(size))).alias(name)
+    return counted.groupBy("delivery_id", "position").agg(total("signs", SIGNS), total("starts", 2))
 
 
 def infer_fields(lines: DataFrame) -> DataFrame:
-    """Proposed fields per delivery: runs of non-padding columns of one character class.
+    """Proposed fields per delivery: the split of its columns that explains them at the least cost.
 
-    Columns where nearly every line holds a space separate fields; inside a run a
-    change between digit and letter columns also starts a new field, while
-    punctuation columns continue the current one.  Each field
-    gets its 1-based ``position``, ``length``, dominant ``kind`` and the share of
-    lines that fill its first column.
+    See ``functions.splitting``.  Records are up to ``WIDEST`` characters wide.  Each field gets its 1-based ``position``, ``length``,
+    the ``kind`` of most of its signs and the share of lines that fill its first column.
     """
-    n = lines.groupBy("delivery_id").agg(F.count(F.lit(1)).alias("lines"))
-    prof = column_profile(lines).join(n, "delivery_id")
-    non_space = F.col("filled") - F.col("spaces")
-    blank = (F.col("spaces") + (F.col("lines") - F.col("filled"))) >= F.lit(BLANK_SHARE) * F.col("lines")
-    kind = (
-        F.when(blank, "padding")
-        .when(F.col("digits") >= F.lit(CLASS_SHARE) * non_space, "digits")
-        .when(F.col("letters") >= F.lit(CLASS_SHARE) * non_space, "letters")
-        .otherwise("mixed")
-    )
-    cols = prof.select("delivery_id", "position", "lines", "filled", "spaces", kind.alias("kind"))
-    w = Window.partitionBy("delivery_id").orderBy("position")
-    kind_now, kind_before = F.col("kind"), F.col("_prev")
-    # A run starts after padding, or where digits turn into letters or back;
-    # punctuation ("mixed") columns, such as the dashes of a date, continue it.
-    opens = (kind_now != "padding") & (
-        kind_before.isNull()
-        | (kind_before == "padding")
-        | (kind_now.isin("digits", "letters") & kind_before.isin("digits", "letters") & (kind_now != kind_before))
-    )
-    starts = cols.withColumn("_prev", F.lag("kind").over(w)).withColumn("_new", F.when(opens, 1).otherwise(0))
-    runs = starts.withColumn("field_no", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    fields = runs.where(F.col("kind") != "padding").groupBy("delivery_id", "field_no").agg(
-        F.min("position").alias("position"),
-        F.count(F.lit(1)).alias("length"),
-        F.max_by("kind", F.lit(0) - F.col("position")).alias("kind"),
-        F.max_by((F.col("filled") - F.col("spaces")) / F.col("lines"), F.lit(0) - F.col("position")).alias("fill_rate"),
-    )
-    return fields.select("delivery_id", F.col("field_no").cast("int"), F.col("position").cast("int"), F.col("length").cast("int"), "kind", "fill_rate")
+    sizes = lines.groupBy("delivery_id").agg(F.count(F.lit(1)).alias("lines"))
+
+    def split(columns: pd.DataFrame) -> pd.DataFrame:  # one row per column of a delivery's lines
+        columns, n = columns.sort_values("position"), int(columns["lines"].iloc[0])
+        counts, starts = np.stack(columns["signs"]), np.stack(columns["starts"]).T
+        rows = []
+        for i, (at, length) in enumerate(split_columns(counts, starts, n), start=1):
+            own = counts[at : at + length].sum(axis=0)
+            own[SPACE] = 0
+            digits, letters = own[48:58].sum(), own[65:91].sum() + own[97:123].sum() + own[OTHER]
+            kind = "digits" if digits >= 0.8 * own.sum() else "letters" if letters >= 0.8 * own.sum() else "mixed"
+            rows.append((columns["delivery_id"].iloc[0], i, at + 1, length, kind, 1 - (counts[at, SPACE] + n - counts[at].sum()) / n))
+        return pd.DataFrame(rows, columns=["delivery_id", "field_no", "position", "length", "kind", "fill_rate"])
+
+    return column_profile(lines).join(sizes, "delivery_id").groupBy("delivery_id").applyInPandas(split, _FIELDS)
 
 
 def layout_inference(lines: DataFrame, quarantined: DataFrame, layout_fields: DataFrame) -> DataFrame:

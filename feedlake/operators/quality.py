@@ -8,12 +8,8 @@ which keep only the pattern of digits and letters.
 
 from __future__ import annotations
 
-from typing import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from feedlake.functions import rules
 from feedlake.operators.validate import KEYS, FeedValidator, by_layout
@@ -184,40 +180,15 @@ def reject_counts_by_group(judged: DataFrame) -> DataFrame:
     )
 
 
-_EXAMPLE_SCHEMA = T.StructType(
-    [
-        T.StructField("validation_status", T.StringType()),
-        T.StructField("delivery_id", T.LongType()),
-        T.StructField("line_no", T.IntegerType()),
-    ]
-)
-
-
-def _partial_top_k(k: int):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        best = None
-        for pdf in batches:
-            cand = pdf if best is None else pd.concat([best, pdf], ignore_index=True)
-            cand = cand.sort_values(["validation_status", "delivery_id", "line_no"], kind="mergesort")
-            best = cand.groupby("validation_status", sort=False, dropna=False).head(k)
-        if best is not None and len(best):
-            yield best.reset_index(drop=True)
-
-    return run
-
-
 def reject_examples_per_code(judged: DataFrame, k: int = 5) -> DataFrame:
     """The first ``k`` rejected lines per validation status, by (delivery_id, line_no).
 
-    Two-phase top-k: each task keeps at most ``k`` candidates per status (a
-    bounded, vectorised pass), and only those candidates are shuffled and
-    ranked.  A status that covers most rejected lines therefore never lands in
-    one task.
+    Spark keeps at most ``k`` candidates per status in each task before it shuffles
+    them, so a status that covers most rejected lines never lands in one task.
     """
     rejected = judged.where(F.col("reaction_type") == "Reject").select("validation_status", *KEYS)
-    cands = rejected.mapInPandas(_partial_top_k(k), _EXAMPLE_SCHEMA)
     w = Window.partitionBy("validation_status").orderBy("delivery_id", "line_no")
-    ranked = cands.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+    ranked = rejected.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
     return ranked.select("validation_status", "rank", *KEYS)
 
 

@@ -106,8 +106,11 @@ class FeedJob:
         splits and is used as read; a feed stored as a few large row groups
         would otherwise be validated by a few tasks, so it is hash-partitioned
         on (delivery_id, line_no), which also spreads one very large delivery.
+        Lines in buckets by delivery stay there.
         """
         lines = self.tables.lines
+        if self.tables.by_delivery:
+            return lines
         want = self.spark.sparkContext.defaultParallelism
         if lines.rdd.getNumPartitions() >= want:
             return lines

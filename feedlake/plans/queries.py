@@ -27,6 +27,7 @@ from feedlake.operators.validate import KEYS, FeedValidator
 from feedlake.plans import medallion
 from feedlake.plans.feed import FeedJob
 from feedlake.plans.upsert import MemberTable
+from feedlake.plans.withdrawal import LoadedFeed, newest_deliveries
 from feedlake.session import new_run_folder
 from feedlake.sinks import fixed_width, layers
 
@@ -449,3 +450,10 @@ def deidentified_member_extract(spark: SparkSession, folder: str) -> DataFrame:
     """
     secret = os.environ.get("MEMBER_TOKEN_SECRET", "").encode() or secrets.token_bytes(32)
     return deidentify.deidentified_extract(_state(spark, folder), secret, k=5)
+
+
+def delivery_rollback(spark: SparkSession, folder: str) -> DataFrame:
+    """A full load, then each sender's last delivery withdrawn; returns the members whose record came from one."""
+    job = _job(spark, folder)
+    feed = LoadedFeed.load(job, new_run_folder(spark, "rollback"))
+    return feed.withdraw(newest_deliveries(job.usable))[1]

@@ -704,3 +704,32 @@ SELECT (year("dateOfBirth") // 10 * 10)::INTEGER AS birth_decade, "sexCode", rel
 FROM ({_LATEST})
 QUALIFY count(*) OVER (PARTITION BY birth_decade, "sexCode", relationship, country, plan) >= 5
 """
+
+# Rejected lines with their text, file and reasons.
+REJECTED_LINES_SQL = FEED_BASE + """,
+reasons AS (
+    SELECT delivery_id, line_no,
+        list({'field': field, 'rule': rule, 'reaction_code': reaction_code, 'reaction': reaction_type} ORDER BY field_order) AS violations
+    FROM judged_cells WHERE fails GROUP BY ALL
+)
+SELECT l.delivery_id, l.line_no, u.file_name, l.value, v.validation_status, r.violations
+FROM lines l JOIN verdicts v USING (delivery_id, line_no) JOIN reasons r USING (delivery_id, line_no) JOIN usable u USING (delivery_id)
+WHERE v.reaction_type = 'Reject'
+"""
+
+# Gold of the whole load under the compat policy, its dates as text: year 0000 is no year for most clients.
+COMPAT_GOLD_SQL = COMPAT_VERDICTS_SQL + f""",
+wide AS (
+    SELECT delivery_id, line_no,
+        {_WIDE}
+    FROM cells GROUP BY delivery_id, line_no
+)
+SELECT w.* REPLACE (""" + ", ".join(
+    f"CASE WHEN regexp_full_match(\"{f}\", '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') AND "
+    f"try_strptime(CASE WHEN substr(\"{f}\", 1, 4) = '0000' THEN '2000' || substr(\"{f}\", 5) ELSE \"{f}\" END, '%Y-%m-%d') IS NOT NULL "
+    f"THEN \"{f}\" END AS \"{f}\""
+    for f in DATE_FIELDS
+) + """)
+FROM wide w JOIN compat c USING (delivery_id, line_no)
+WHERE c.validation_status = '' OR NOT c.last_rejects
+"""

@@ -1,11 +1,8 @@
 """A keyed member table updated by merges, safe to rerun.
 
-Members lie in a fixed number of buckets, by a hash of their key.  A merge writes
-new copies of the buckets that it has records for, and then a list that names the
-newest copy of every bucket; this list is what makes it a version of the table.
-Nothing is changed in place, so a merge that stops half-way is simply run again
-with the same number, and readers of the version before it notice nothing.
-Versions are numbered by the caller (a batch number, a streaming batch id).
+Members lie in hash buckets, of which a merge rewrites those that it has records
+for (``sinks.buckets``).  Versions are numbered by the caller (a batch number, a
+streaming batch id).
 """
 
 from __future__ import annotations
@@ -15,67 +12,24 @@ from pyspark.sql import functions as F
 
 from feedlake.operators.members import MEMBER, STATE_COLUMNS, TABLE_COLUMNS, merge_member_state, newest_records
 from feedlake.session import checkpoint, sized_broadcast, utc_date
+from feedlake.sinks.buckets import BUCKETS, BucketedTable
 
-BUCKETS = 256
 
-
-class MemberTable:
+class MemberTable(BucketedTable):
     """Member records keyed by (client_name, memberId), in versions."""
 
     def __init__(self, root: str, buckets: int = BUCKETS):
-        self.root = root.rstrip("/")
-        self.buckets = buckets
-
-    def path(self, version: int) -> str:
-        """The folder of the buckets that ``version`` wrote."""
-        return f"{self.root}/data/v={version:010d}"
-
-    def _list(self, version: int) -> str:
-        return f"{self.root}/versions/v={version:010d}"
-
-    def bucket_versions(self, spark, version: int) -> dict[int, int]:
-        """The version that wrote each bucket's newest copy, as of ``version``; buckets without members have none."""
-        return {r.bucket: r.written for r in spark.read.parquet(self._list(version)).collect()}
-
-    def _read_buckets(self, spark, written: dict[int, int]) -> DataFrame:
-        paths = [f"{self.path(v)}/bucket={b}" for b, v in sorted(written.items())]
-        return spark.read.parquet(*paths)
-
-    def read(self, spark, version: int) -> DataFrame:
-        written = self.bucket_versions(spark, version)
-        # A table without members still has columns: those of its first, empty write.
-        return self._read_buckets(spark, written) if written else spark.read.parquet(f"{self.root}/empty")
-
-    def replace(self, rows: DataFrame, touched: set[int], version: int) -> DataFrame:
-        """Store ``rows`` as the whole content of the ``touched`` buckets; the others stay as in ``version - 1``."""
-        spark = rows.sparkSession
-        if version == 0:
-            rows.limit(0).write.mode("overwrite").parquet(f"{self.root}/empty")
-        written = self.bucket_versions(spark, version - 1) if version > 0 else {}
-        bucketed = rows.withColumn("bucket", self.bucket()).repartition("bucket")
-        bucketed.write.mode("overwrite").partitionBy("bucket").parquet(self.path(version))
-        filled = self._filled(spark, version, rows)
-        written = {b: v for b, v in written.items() if b not in touched} | {b: version for b in filled}
-        spark.createDataFrame(sorted(written.items()), "bucket int, written long").coalesce(1).write.mode("overwrite").parquet(self._list(version))
-        return self.read(spark, version)
-
-    def _filled(self, spark, version: int, rows: DataFrame) -> list[int]:
-        """The buckets that ``version`` wrote, by its folders; there are ``buckets`` at most."""
-        schema = rows.withColumn("bucket", F.lit(0)).schema
-        return [r.bucket for r in spark.read.schema(schema).parquet(self.path(version)).select("bucket").distinct().collect()]
-
-    def bucket(self):
-        return F.pmod(F.xxhash64(*MEMBER), F.lit(self.buckets)).cast("int")
+        super().__init__(root, MEMBER, buckets)
 
     def merge(self, records: DataFrame, version: int) -> DataFrame:
         """Merge ``records`` into version ``version - 1`` and store the result as ``version``."""
         spark = records.sparkSession
         # One row per member, so that neither the buckets nor the merge read the records again.
         newest = checkpoint(merge_member_state(None, records))
-        touched = {r[0] for r in newest.select(self.bucket()).distinct().collect()}
-        before = self.bucket_versions(spark, version - 1) if version > 0 else {}
-        old = {b: v for b, v in before.items() if b in touched}
-        return self.replace(merge_member_state(self._read_buckets(spark, old), newest) if old else newest, touched, version)
+        touched = self.buckets_of(newest)
+        if version == 0:
+            return self.replace(newest, version)
+        return self.change(spark, version, touched, lambda current: merge_member_state(current, newest))
 
     def merge_in_arrival_batches(self, records: DataFrame, manifest: DataFrame) -> DataFrame:
         """Merge records one arrival quarter at a time; returns the final member table."""

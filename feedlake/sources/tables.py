@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +24,8 @@ class FeedTables:
     deliveries: DataFrame
     lines: DataFrame
     history: DataFrame
+    by_delivery: bool = False
+    """Whether lines and manifest are stored in buckets by delivery."""
 
     @classmethod
     def read(cls, spark: SparkSession, folder: str) -> "FeedTables":
@@ -35,6 +37,23 @@ class FeedTables:
             history=r.parquet(table_path(folder, "load_history")),
         )
 
+    def bucketed(self, name: str, folder: str, buckets: int) -> "FeedTables":
+        """The same tables, with lines and manifest stored as catalog tables in buckets by delivery.
+
+        For feeds of so many deliveries that their manifest can't be broadcast: lines
+        and manifest then join bucket by bucket, and no later job shuffles the lines.
+        A bucket is read by one task, so no single delivery should hold a large part
+        of the feed; take at least as many buckets as there are cores.  The tables are
+        called ``<name>_lines`` and ``<name>_deliveries``, and replace earlier ones.
+        """
+        spark, stored = self.lines.sparkSession, {}
+        for part, order in (("lines", ["delivery_id", "line_no"]), ("deliveries", ["delivery_id"])):
+            rows = getattr(self, part).repartition(buckets, "delivery_id")
+            writer = rows.write.mode("overwrite").bucketBy(buckets, "delivery_id").sortBy(*order)
+            writer.option("path", f"{folder.rstrip('/')}/{part}").saveAsTable(f"{name}_{part}")
+            stored[part] = spark.table(f"{name}_{part}")
+        return replace(self, by_delivery=True, **stored)
+
     @classmethod
     def of_text(cls, spark: SparkSession, text_path: str, layout_path: str) -> "FeedTables":
         """The tables of a load from fixed-width text files, all cut by the layout in one JSON file.

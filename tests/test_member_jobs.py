@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from feedlake.layout import MEMBER_FIELDS
 from feedlake.operators import deliveries as dl
 from feedlake.operators import members as mb
+from feedlake.operators import profiling
 from feedlake.operators import quality as qa
 from feedlake.operators import sketches
 from feedlake.plans import queries as q
@@ -250,3 +251,26 @@ def test_identity_clusters_on_a_long_chain(spark):
     got = mb.member_identity_clusters(df).collect()
     assert len(got) == 41
     assert {r.cluster_id for r in got} == {"C|M000"} and {r.cluster_size for r in got} == {41}
+
+
+def test_age_quartiles(records):
+    as_of = dt.date(2025, 12, 31)
+    ages = defaultdict(list)
+    for r in mb.latest_member_state(records).collect():
+        if (born := r.dateOfBirth) and born <= as_of:
+            ages[r.plan].append(as_of.year - born.year - ((as_of.month, as_of.day) < (born.month, born.day)))
+    found = q.mb.approx_member_age_quantiles(mb.latest_member_state(records), as_of).collect()
+    assert {r.plan: r.members for r in found} == {plan: len(own) for plan, own in ages.items()}
+    for r in found:
+        own = sorted(ages[r.plan])
+        assert [r.q25, r.q50, r.q75] == [own[-(-len(own) * i // 4) - 1] for i in (1, 2, 3)]
+
+
+def test_only_unusual_deliveries_are_flagged(spark):
+    """Made-up defect rates: of one sender's ten deliveries, one has many rejects."""
+    rates = {m: 0.02 for m in profiling.ANOMALY_METRICS}
+    rows = [{"delivery_id": i, "lines": 100} | rates | {"reject_rate": 0.5 if i == 7 else 0.02 + i / 1000} for i in range(10)]
+    rows += [{"delivery_id": 20 + i, "lines": 100} | rates | {"reject_rate": 0.5} for i in range(5)]  # usual for this sender
+    manifest = spark.createDataFrame([(r["delivery_id"], "a" if r["delivery_id"] < 20 else "b") for r in rows], "delivery_id long, client_name string")
+    found = profiling.delivery_anomalies(spark.createDataFrame(pd.DataFrame(rows)), manifest).collect()
+    assert [(r.delivery_id, r.metric, r.value) for r in found] == [(7, "reject_rate", 0.5)] and found[0].robust_z > 10

@@ -10,6 +10,11 @@ from .helpers import assert_same_rows, duck_rows, spark_rows
 
 SCALES = ["sf0.001", "odd"]
 
+
+def with_text_dates(df):
+    return df.withColumns({f: df[f].cast("string") for f in DATE_FIELDS})
+
+
 CASES = [
     ("parse_fixed_width", q.parse_fixed_width, R.PARSED_FIELDS_SQL),
     ("rule_required", q.rule_required, R.rule_outcomes_sql("required")),
@@ -56,6 +61,8 @@ CASES = [
     ("member_field_changes", q.member_field_changes, R.FIELD_CHANGES_SQL),
     ("coverage_gaps", q.coverage_gaps, R.COVERAGE_GAPS_SQL),
     ("layout_fields", q.layout_fields, R.LAYOUT_FIELDS_SQL),
+    ("reject_quarantine", q.reject_quarantine, R.REJECTED_LINES_SQL),
+    ("member_feed_medallion_compat", lambda spark, folder: with_text_dates(q.member_feed_medallion_compat(spark, folder)), R.COMPAT_GOLD_SQL),
     ("retroactive_enrollment_adjustments", q.retroactive_enrollment_adjustments, R.RETROACTIVE_SQL),
     ("open_member_rejects", q.open_member_rejects, R.OPEN_REJECTS_SQL),
     ("layout_change_impact", q.layout_change_impact, R.LAYOUT_IMPACT_SQL),

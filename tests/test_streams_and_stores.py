@@ -136,3 +136,20 @@ def test_field_cardinality_is_exact_when_small_and_near_when_large(spark):
     values = spark.range(60_000).select(F.col("id").cast("string").alias("many"), (F.col("id") % 900).cast("string").alias("few"), F.lit("").alias("none"))
     found = {r.field: r.approx_distinct for r in sketches.approx_field_cardinality(values, values.columns).collect()}
     assert found["few"] == 900 and found["none"] == 0 and abs(found["many"] - 60_000) < 3_000
+
+
+def test_bucketed_lines_join_a_large_manifest_without_a_shuffle(spark, job, monkeypatch):
+    name = "made_up_feed"
+    stored = FeedJob(job.tables.bucketed(name, new_run_folder(spark, "bucketed"), buckets=32))
+    assert_same_rows(spark_rows(stored.bronze), spark_rows(job.bronze))
+    # As with a manifest beyond the bound for broadcasts.
+    monkeypatch.setattr(deliveries, "sized_broadcast", lambda df: df)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = stored.lines._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in plan and "Exchange" not in plan
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+        for part in ("lines", "deliveries"):
+            spark.sql(f"DROP TABLE {name}_{part}")
