@@ -3,8 +3,8 @@
 Every usable line carries its delivery's ``layout_id``.  For each output column
 the compiler groups layouts that agree on the expression (same position and
 width, same rule and arguments, ...) and emits one ``CASE layout_id`` branch per
-group, so the whole of parsing, the rules and both verdicts is a single
-map-only projection inside whole-stage code generation: no shuffle, no UDF.
+group, so the whole of parsing, the rules and both verdicts is map-only and
+made of built-in expressions: no shuffle, no UDF.
 
 Two verdict policies are supported:
 
@@ -132,7 +132,9 @@ class FeedValidator:
                     branches[lid] = ((spec.position, spec.length), rules.cut_field(F.col(LINE), spec.position, spec.length))
             missing = any(lay.field(name) is None for lay in self.layouts.values())
             cols.append(by_layout(branches, F.lit("") if missing else None).alias(self.columns[name]))
-        return base.select(*KEYS, "layout_id", *keep, *cols)
+        # The optimizer moves no filter below a generated row, so a filter on a verdict reads
+        # the fields instead of cutting the line again for each of them.
+        return base.select(*KEYS, "layout_id", *keep, F.inline_outer(F.array(F.struct(*cols))))
 
     # ---- rules ---------------------------------------------------------
     def _fails(self, lay: Layout, name: str) -> Column | None:
@@ -168,8 +170,8 @@ class FeedValidator:
         return parsed.select(*KEYS, F.explode_outer(arr).alias("r")).where(F.col("r").isNotNull()).select(*KEYS, "r.field", "r.fails")
 
     # ---- verdicts ------------------------------------------------------
-    # Verdicts refer to each ``_fails_*`` flag once.  A filter on a verdict that
-    # is pushed below the projection inlines the flags, so one reference per
+    # Verdicts refer to each ``_fails_*`` flag once.  A filter on a verdict is
+    # pushed down to the parsed fields and inlines the flags, so one reference per
     # flag keeps that filter the size of the rules themselves.
 
     def _constant(self, values: dict[int, object], default=None) -> Column:

@@ -6,6 +6,8 @@ import pytest
 
 from feedlake.operators.layouts import LayoutCatalog, layout_validation
 from feedlake.operators.validate import FeedValidator
+from feedlake.plans import queries
+from feedlake.plans.feed import FeedJob
 
 # A made-up three-field layout: listed out of position order, with a
 # report-only list rule, a shared code, and an optional last field.
@@ -77,3 +79,9 @@ def test_no_valid_layout_is_an_error(spark):
     df = spark.createDataFrame([(1, "nope")], "layout_id bigint, layout_json string")
     with pytest.raises(ValueError):
         FeedValidator(LayoutCatalog.load(df))
+
+
+def test_a_filter_on_the_verdict_does_not_cut_lines_again(spark, data_dir):
+    rows = (FeedJob.read(spark, f"{data_dir}/sf0.001").gold, queries.policy_verdict_diff(spark, f"{data_dir}/sf0.001"))
+    plans = [df._jdf.queryExecution().optimizedPlan().toString() for df in rows]
+    assert [plan.count("regexp_replace") for plan in plans] == [1, 1]
