@@ -7,11 +7,11 @@ writes overwrite their folder, so a rerun leaves the same rows once.
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from feedlake.session import checkpoint
+from feedlake.session import new_run_folder
 
 _BUCKET = T.StructField("_bucket", T.IntegerType())
 
@@ -67,16 +67,22 @@ def upsert_documents(df: DataFrame, path: str, keys: tuple[str, ...] = ("deliver
 
     Documents lie in a fixed number of folders, by a hash of their keys, so the
     number of files doesn't grow with the deliveries.  Only folders that get new
-    documents are rewritten.  The merged rows are checkpointed before that, and a
-    rerun of a stopped write gives the same documents.
+    documents are rewritten.  Merged rows are stored elsewhere before that, and a
+    rerun of a stopped write gives the same documents.  Files are compressed.
     """
-    new = df.dropDuplicates(list(keys)).withColumn(_BUCKET.name, F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int"))
-    old = _stored(df.sparkSession, path, df.schema)
+    spark = df.sparkSession
+    rows = df.withColumn(_BUCKET.name, F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int")).withColumn("_old", F.lit(False))
+    old = _stored(spark, path, df.schema)
     if old is not None:
-        touched = new.select(_BUCKET.name).distinct()
-        new = new.unionByName(old.join(F.broadcast(touched), _BUCKET.name, "left_semi").join(new, list(keys), "left_anti"))
-    merged = checkpoint(new).repartition(buckets, _BUCKET.name)
-    writer = merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        touched = rows.select(_BUCKET.name).distinct()
+        rows = rows.unionByName(old.join(F.broadcast(touched), _BUCKET.name, "left_semi").withColumn("_old", F.lit(True)))
+    # Documents move once, to the task of their folder, which also finds those with the same key.
+    same_key = Window.partitionBy(_BUCKET.name, *keys).orderBy("_old")
+    merged = rows.repartition(buckets, _BUCKET.name).withColumn("_place", F.row_number().over(same_key)).where("_place = 1").drop("_place", "_old")
+    if old is not None:
+        # A file holds whole folders, so the rows need not be dealt out again.
+        merged = write_layer(merged, new_run_folder(spark, "merged-documents"))
+    writer = merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").option("compression", "gzip")
     writer.option("ignoreNullFields", "false").partitionBy(_BUCKET.name).json(path)
 
 

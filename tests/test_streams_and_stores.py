@@ -82,7 +82,17 @@ def test_documents_are_replaced_by_their_whole_key(spark):
     schema = spark.createDataFrame([], "delivery_id long, line_no int, name string").schema
     rows = {(r.delivery_id, r.line_no): r.name for r in layers.read_upserted_documents(spark, path, schema).collect()}
     assert rows == {(1, 1): "new", (1, 2): None, (2, 1): "b"} | {(d, 1): "c" for d in range(3, 200)}
-    assert len(list(Path(path.removeprefix("file:")).rglob("part-*.json"))) <= 4
+    assert len(list(Path(path.removeprefix("file:")).rglob("part-*.json.gz"))) <= 4
+
+
+def test_documents_move_once_to_their_folder(spark, monkeypatch):
+    """The rows that a second write merges are shuffled by their folder only."""
+    path, merged = new_run_folder(spark, "moved-documents"), []
+    monkeypatch.setattr(layers, "write_layer", lambda df, to, write=layers.write_layer: merged.append(df) or write(df, to))
+    for name in ("a", "b"):
+        layers.upsert_documents(spark.createDataFrame([(1, 1, name)], "delivery_id long, line_no int, name string"), path, buckets=4)
+    plan = merged[0]._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("REPARTITION_BY_NUM") == 1 and "SortMergeJoin" not in plan
 
 
 def test_a_byte_order_mark_is_no_foreign_letter(job):
