@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedlake.operators.members import MEMBER, ORDER
+from feedlake.session import checkpoint
 
 FIRST_MONTH_END, LAST_MONTH_END = date(2024, 1, 31), date(2025, 12, 31)
 
@@ -82,6 +83,8 @@ def dependents_without_subscriber(state: DataFrame) -> DataFrame:
     cover of each dependent.  A blank ``familyId`` names no family.
     """
     family = ["client_name", "familyId"]
+    # Four parts of the work read the members; without this each would find their newest records again.
+    state = checkpoint(state.select(*MEMBER, "familyId", "relationship", "effectiveDate", "terminationDate"))
     covered = F.col("effectiveDate") <= F.col("terminationDate")  # not with a null date
     subscribers = state.where((F.col("relationship") == SUBSCRIBER) & (F.col("familyId") != ""))
     counted = subscribers.groupBy(*family).agg(F.count("*").alias("subscribers"))

@@ -104,3 +104,9 @@ def test_tokens_and_rare_traits(spark):
     assert {r.member_token for r in found} == {deidentify.member_token(b"made up", c, m) for c, m, _ in rows[:5]}
     assert sorted((r.birth_decade or 0, r.sexCode or "") for r in found) == [(0, "")] * 2 + [(1970, "1")] * 3
     assert len({r.member_token for r in found} | {r.member_token for r in deidentify.deidentified_extract(state, b"other", k=1).collect()}) == 11
+
+
+def test_newest_records_are_found_once_for_dependents(spark):
+    state = spark.range(9).select(F.lit("A").alias("client_name"), F.col("id").cast("string").alias("memberId"), F.lit("f").alias("familyId"), F.lit("2").alias("relationship"), F.lit(FIRST).alias("effectiveDate"), F.lit(FIRST).alias("terminationDate"))
+    found = enrollment.dependents_without_subscriber(state)
+    assert found.count() == 9 and "Range (" not in found._jdf.queryExecution().optimizedPlan().toString()
