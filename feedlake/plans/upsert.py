@@ -23,10 +23,12 @@ class MemberTable(BucketedTable):
 
     def merge(self, records: DataFrame, version: int) -> DataFrame:
         """Merge ``records`` into version ``version - 1`` and store the result as ``version``."""
-        spark = records.sparkSession
         # One row per member, so that neither the buckets nor the merge read the records again.
-        newest = checkpoint(merge_member_state(None, records))
-        touched = self.buckets_of(newest)
+        return self._merge_newest(checkpoint(merge_member_state(None, records)), version)
+
+    def _merge_newest(self, newest: DataFrame, version: int) -> DataFrame:
+        """Merge stored records, one for each member."""
+        spark, touched = newest.sparkSession, self.buckets_of(newest)
         if version == 0:
             return self.replace(newest, version)
         return self.change(spark, version, touched, lambda current: merge_member_state(current, newest))
@@ -38,12 +40,15 @@ class MemberTable(BucketedTable):
         arrivals = manifest.select("delivery_id", quarter.alias("_batch"))
         # One value per calendar quarter of arrivals: a handful of numbers.
         batches = sorted(r["_batch"] for r in arrivals.select("_batch").distinct().collect())
-        # Each member's newest record of a quarter is found once for all merges.
+        # Each member's newest record of a quarter is found once for all merges, and stored
+        # by quarter, so that a merge reads only its own records.
         tagged = records.join(sized_broadcast(arrivals), "delivery_id")
-        newest = checkpoint(newest_records(tagged, TABLE_COLUMNS, "_batch"))
+        newest = newest_records(tagged, TABLE_COLUMNS, "_batch")
+        newest.write.mode("overwrite").partitionBy("_batch").parquet(f"{self.root}/arrivals")
+        newest = spark.read.schema(newest.schema).parquet(f"{self.root}/arrivals")
         version = -1
         for version, b in enumerate(batches):
-            self.merge(newest.where(F.col("_batch") == b), version)
+            self._merge_newest(newest.where(F.col("_batch") == b).select(*TABLE_COLUMNS), version)
         if version < 0:
             return spark.createDataFrame([], records.select(*STATE_COLUMNS).schema)
         return self.read(spark, version).select(*STATE_COLUMNS)

@@ -274,3 +274,13 @@ def test_only_unusual_deliveries_are_flagged(spark):
     manifest = spark.createDataFrame([(r["delivery_id"], "a" if r["delivery_id"] < 20 else "b") for r in rows], "delivery_id long, client_name string")
     found = profiling.delivery_anomalies(spark.createDataFrame(pd.DataFrame(rows)), manifest).collect()
     assert [(r.delivery_id, r.metric, r.value) for r in found] == [(7, "reject_rate", 0.5)] and found[0].robust_z > 10
+
+
+def test_records_lie_by_quarter_of_arrival(spark, tmp_path):
+    """Made-up deliveries of three quarters: each merge reads its own records, and the last one wins."""
+    sent = spark.createDataFrame([(d, dt.datetime(2024, 3 * d, 3)) for d in (1, 2, 3)], "delivery_id long, received_at timestamp")
+    records = sent.crossJoin(spark.range(5)).withColumns({"client_name": F.lit("A"), "memberId": F.col("id").cast("string"), "line_no": F.lit(1), "effective_date": F.to_date("received_at")})
+    records = records.select(*(F.col(c) if c in records.columns else F.lit("").alias(c) for c in mb.TABLE_COLUMNS))
+    found = MemberTable(str(tmp_path)).merge_in_arrival_batches(records, sent)
+    assert {(r.memberId, r.delivery_id) for r in found.collect()} == {(str(i), 3) for i in range(5)}
+    assert len(list((tmp_path / "arrivals").glob("_batch=*"))) == 3
