@@ -54,9 +54,9 @@ class LoadedFeed:
         """Load all usable deliveries; each layer is made from the one before."""
         feed = cls(job, root)
         bronze = feed.layer("bronze").replace(job.bronze, 0)
-        silver = feed.layer("silver").replace(job.silver_of(bronze), 0)
-        gold = feed.layer("gold").replace(refine.silver_to_gold(silver), 0)
-        feed.layer("documents").replace(refine.gold_to_documents(gold), 0)
+        silver = feed.layer("silver").replace(job.silver_of(bronze), 0, in_buckets=True)
+        gold = feed.layer("gold").replace(refine.silver_to_gold(silver), 0, in_buckets=True)
+        feed.layer("documents").replace(refine.gold_to_documents(gold), 0, in_buckets=True)
         feed.members.merge(feed.records(gold), 0)
         return feed
 

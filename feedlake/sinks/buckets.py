@@ -49,13 +49,18 @@ class BucketedTable:
         none = spark.read.parquet(f"{self.root}/empty")  # knows the columns, also of a table without rows
         return spark.read.schema(none.schema).format(self.fmt).load(paths) if paths else none
 
-    def replace(self, rows: DataFrame, version: int, touched: Collection[int] | None = None) -> DataFrame:
-        """Store ``rows`` as all that the ``touched`` buckets hold, by default all; the others stay as in ``version - 1``."""
+    def replace(self, rows: DataFrame, version: int, touched: Collection[int] | None = None, in_buckets: bool = False) -> DataFrame:
+        """Store ``rows`` as all that the ``touched`` buckets hold, by default all; the others stay as in ``version - 1``.
+
+        Rows read from a table with the same keys and buckets are ``in_buckets``: they are
+        written where they are read, without a shuffle.
+        """
         spark = rows.sparkSession
         if version == 0:
             rows.limit(0).write.mode("overwrite").parquet(f"{self.root}/empty")
-        writer = rows.withColumn("bucket", self.bucket()).repartition("bucket").write.mode("overwrite").partitionBy("bucket").format(self.fmt)
-        (writer.option("ignoreNullFields", "false") if self.fmt == "json" else writer).save(self._path(version))
+        rows = rows.withColumn("bucket", self.bucket())
+        writer = (rows if in_buckets else rows.repartition("bucket")).write.mode("overwrite").partitionBy("bucket").format(self.fmt)
+        (writer.options(ignoreNullFields="false", compression="gzip") if self.fmt == "json" else writer).save(self._path(version))
         stored = spark.read.schema("bucket int").format(self.fmt).load(self._path(version))
         filled = [r.bucket for r in stored.select("bucket").distinct().collect()]
         kept = {} if touched is None else {b: v for b, v in self.bucket_versions(spark, version - 1).items() if b not in touched}

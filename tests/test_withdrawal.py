@@ -5,6 +5,7 @@ from feedlake.operators.members import STATE_COLUMNS, latest_member_state
 from feedlake.plans.feed import FeedJob
 from feedlake.plans.withdrawal import LoadedFeed, newest_deliveries
 from feedlake.session import new_run_folder
+from feedlake.sinks.buckets import BucketedTable
 
 from .helpers import assert_same_rows, spark_rows
 
@@ -30,3 +31,13 @@ def test_as_if_the_deliveries_had_never_been_loaded(spark, data_dir):
     assert none.count() == 0
     for name in ("bronze", "documents", "members"):
         assert_same_rows(spark_rows(again.read(name)), spark_rows(after.read(name)))
+
+
+def test_rows_in_buckets_stay_there(spark):
+    rows = spark.range(300).selectExpr("id % 40 AS delivery_id", "id AS x")
+    root = new_run_folder(spark, "in-buckets")
+    stored = BucketedTable(f"{root}/a", ["delivery_id"], 8).replace(rows, 0)
+    table = BucketedTable(f"{root}/b", ["delivery_id"], 8, "json")
+    assert_same_rows(spark_rows(table.replace(stored, 0, in_buckets=True)), spark_rows(rows))
+    one = table.read(spark, 0, {3})
+    assert one.count() and not one.where(table.bucket() != 3).count()
