@@ -44,7 +44,7 @@ VIOLATIONS_TYPE = T.ArrayType(VIOLATION_TYPE)
 
 KEYS = ("delivery_id", "line_no")
 CONTROL_COLUMNS = ("validation_status", "reaction_type", "violations")
-LINE = "_line"
+LINE, LINE_BYTES, FIELDS = "_line", "_line_bytes", "_fields"
 # Columns that stand beside a line's fields at some step.
 OWN_COLUMNS = (*KEYS, *CONTROL_COLUMNS, "layout_id", "value", "client_name", "file_name", "business_date", "received_at", "effective_date")
 
@@ -123,18 +123,21 @@ class FeedValidator:
         """Cut each line into fields: ``delivery_id``, ``line_no``, ``layout_id``, ``keep`` and the fields."""
         keep = tuple(keep)
         base = lines.select(*KEYS, "layout_id", *keep, rules.clean_line(F.col("value")).alias(LINE))
+        base = base.withColumn(LINE_BYTES, rules.single_bytes(F.col(LINE)))
         cols = []
         for name in self.all_fields:
             branches = {}
             for lid, lay in self.layouts.items():
                 spec = lay.field(name)
                 if spec is not None:
-                    branches[lid] = ((spec.position, spec.length), rules.cut_field(F.col(LINE), spec.position, spec.length))
+                    branches[lid] = ((spec.position, spec.length), rules.cut_field(F.col(LINE), spec.position, spec.length, F.col(LINE_BYTES)))
             missing = any(lay.field(name) is None for lay in self.layouts.values())
             cols.append(by_layout(branches, F.lit("") if missing else None).alias(self.columns[name]))
         # The optimizer moves no filter below a generated row, so a filter on a verdict reads
-        # the fields instead of cutting the line again for each of them.
-        return base.select(*KEYS, "layout_id", *keep, F.inline_outer(F.array(F.struct(*cols))))
+        # the fields instead of cutting the line again for each of them.  Spark compiles no
+        # expressions inside a generator, so the fields are cut before it.
+        cut = base.select(*KEYS, "layout_id", *keep, F.struct(*cols).alias(FIELDS))
+        return cut.select(*KEYS, "layout_id", *keep, F.inline_outer(F.array(FIELDS)))
 
     # ---- rules ---------------------------------------------------------
     def _fails(self, lay: Layout, name: str) -> Column | None:

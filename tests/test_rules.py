@@ -71,3 +71,12 @@ def test_cut_field_short_line_multibyte_and_tabs(spark):
 @pytest.mark.parametrize("value,shape", [("04/12/1980", "99/99/9999"), ("555ABC1234", "999AAA9999"), ("", ""), ("Ñ-1 é", "A-9 A")])
 def test_value_shape(spark, value, shape):
     assert evaluate(spark, [value], rules.value_shape) == [shape]
+
+
+def test_fields_of_single_byte_lines_are_cut_from_their_bytes(spark):
+    line = " ab  cd"
+    for position, length in ((1, 3), (4, 9), (7, 1), (8, 2), (20, 5)):
+        plain, cut = (evaluate(spark, [line, "é" + line, None], lambda c: rules.cut_field(c, position, length, b(c))) for b in (lambda c: None, rules.single_bytes))
+        assert cut == plain
+    # A value that is only in the bytes shows which of both a field came from.
+    assert evaluate(spark, [line, "é" + line], lambda c: rules.cut_field(F.lit("other"), 1, 3, rules.single_bytes(c))) == ["ab", "oth"]
