@@ -163,3 +163,17 @@ def test_bucketed_lines_join_a_large_manifest_without_a_shuffle(spark, job, monk
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
         for part in ("lines", "deliveries"):
             spark.sql(f"DROP TABLE {name}_{part}")
+
+
+def test_tasks_read_no_more_of_a_larger_feed(spark, tmp_path):
+    """As each file counts as 16 MB here, a task may read one of them, however many there are."""
+    for table in ("feed_layouts", "feed_deliveries", "load_history"):
+        spark.range(1).write.parquet(f"{tmp_path}/{table}.parquet")
+    files = 4 * spark.sparkContext.defaultParallelism
+    spark.range(files).repartition(files, "id").write.option("maxRecordsPerFile", 1).parquet(f"{tmp_path}/feed_lines.parquet")
+    lines = FeedJob.read(spark, str(tmp_path)).tables.lines
+    spark.conf.set("spark.sql.files.openCostInBytes", "16m")
+    try:
+        assert lines.rdd.getNumPartitions() >= files
+    finally:
+        spark.conf.unset("spark.sql.files.openCostInBytes")
