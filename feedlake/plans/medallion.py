@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 from feedlake.layout import DATE_FIELDS
 from feedlake.operators import quality, refine
 from feedlake.operators.validate import KEYS, by_layout
-from feedlake.plans.feed import FeedJob
+from feedlake.plans.feed import FeedJob, configure
 from feedlake.session import checkpoint, sized_broadcast
 from feedlake.sinks import layers
 from feedlake.sources.tables import FeedTables
@@ -87,6 +87,7 @@ def load_text(spark: SparkSession, text_path: str, layout_path: str, date_fields
     dates.  The layout is checked before any
     text is read.
     """
+    configure(spark)  # before the text files are listed
     job = FeedJob(FeedTables.of_text(spark, text_path, layout_path), policy)
     if not job.catalog.valid:
         raise ValueError(f"not a valid layout: {layout_path}")

@@ -112,3 +112,20 @@ def test_one_odd_layout_among_tables(spark, data_dir):
     assert FeedJob(tables).bronze.count() == good
     assert 777 in FeedJob(tables).catalog.valid
     assert {r.field for r in quality.field_failure_counts(FeedJob(tables).judged, job.usable, FeedJob(tables).validator).collect()} <= set(MEMBER_FIELDS)
+
+
+def test_folders_of_many_deliveries_are_listed_by_few_tasks(spark, tmp_path):
+    spark.conf.unset("spark.sql.sources.parallelPartitionDiscovery.parallelism")
+    for n in range(70):
+        (tmp_path / f"text/delivery_id={n}").mkdir(parents=True)
+        (tmp_path / f"text/delivery_id={n}/lines.txt").write_text("x\n")
+    (tmp_path / "layout.json").write_text("{}")
+    spark.sparkContext.setJobGroup("listing", "listing")
+    try:
+        with pytest.raises(ValueError, match="not a valid layout"):
+            load_text(spark, f"{tmp_path}/text", f"{tmp_path}/layout.json", None, LoadFolders.under(f"{tmp_path}/out"))
+        status = spark.sparkContext.statusTracker()
+        stages = [status.getStageInfo(s) for j in status.getJobIdsForGroup("listing") for s in status.getJobInfo(j).stageIds]
+        assert max(s.numTasks for s in stages if s) <= 64
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
