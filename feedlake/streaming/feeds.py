@@ -4,7 +4,8 @@ Lines and manifest rows are two streams that one query reads together, so rows o
 either start a batch.  A line is loaded once its delivery's manifest row has come.
 Lines that come first wait in files, in buckets by delivery: they are written once,
 and the batch with their manifest row reads their buckets.  Nothing but files by
-batch number is kept, so a stream grows no state in memory.
+batch number is kept, so a stream grows no state in memory.  The lines that a batch
+loads are spread evenly over tasks.
 
 Every stream keeps its progress in a checkpoint folder, so a restart resumes
 after the last committed micro-batch.  Outputs are written so that replaying a
@@ -102,12 +103,12 @@ class _Arrivals:
         lines, announced = batch.where("is_line").select("line.*"), sized_broadcast(known.select("delivery_id"))
         early = lines.join(announced, "delivery_id", "left_anti").select(*self.line_columns, bucket.alias("bucket"))
         early.write.mode("overwrite").partitionBy("bucket").parquet(_batch_folder(f"{self.folder}/waiting", batch_id))
-        lines = lines.join(announced, "delivery_id", "left_semi").select(*self.line_columns)
+        lines, read = lines.join(announced, "delivery_id", "left_semi").select(*self.line_columns), [batch]
         if buckets := [r[0] for r in new.select(bucket).distinct().collect()]:
             waited = self._before(spark, "waiting", self.waiting_schema, batch_id).where(F.col("bucket").isin(buckets))
             released = waited.join(sized_broadcast(new.select("delivery_id")), "delivery_id", "left_semi")
-            lines = lines.unionByName(released.select(*self.line_columns))
-        return Arrived(self.job.with_deliveries(known), new, lines)
+            lines, read = lines.unionByName(released.select(*self.line_columns)), [batch, waited]
+        return Arrived(self.job.with_deliveries(known), new, self.job.spread(lines, *read))
 
     def start(self, write: Callable[[Arrived, int], None], checkpoint: str, trigger: dict | None) -> StreamingQuery:
         return _start(self.rows, lambda batch, batch_id: write(self.match(batch, batch_id), batch_id), checkpoint, trigger)

@@ -193,3 +193,25 @@ def test_lines_of_one_large_file_are_spread_over_tasks(spark, tmp_path):
     finally:
         spark.conf.unset("spark.sql.files.openCostInBytes")
     assert sum(sizes) == 101 * files and max(sizes) < 10 * files
+
+
+STARTS = [
+    pytest.param(lambda job, lines, sent, out: feeds.start_bronze_ingest(job, lines, sent, *out), id="bronze"),
+]
+
+
+@pytest.mark.parametrize("start", STARTS)
+def test_streamed_lines_of_one_file_are_spread_over_tasks(spark, job, monkeypatch, start):
+    root, judge, sizes = new_run_folder(spark, "one-file"), job.validator.judge, []
+
+    def counting(lines, *keep):
+        sizes.extend(r["count"] for r in lines.groupBy(F.spark_partition_id()).count().collect())
+        return judge(lines, *keep)
+
+    monkeypatch.setattr(job.validator, "judge", counting)
+    tables = (job.tables.lines, job.tables.deliveries)
+    for n, rows in enumerate(tables):
+        rows.coalesce(1).write.parquet(f"{root}/{n}")
+    outputs = [f"{root}/{name}" for name in ("out", "quarantine", "chk")]
+    start(job, *(stream(spark, f"{root}/{n}", rows.schema) for n, rows in enumerate(tables)), outputs).awaitTermination()
+    assert sum(sizes) == job.lines.count() and max(sizes) < sum(sizes) / 2
