@@ -197,6 +197,7 @@ def test_lines_of_one_large_file_are_spread_over_tasks(spark, tmp_path):
 
 STARTS = [
     pytest.param(lambda job, lines, sent, out: feeds.start_bronze_ingest(job, lines, sent, *out), id="bronze"),
+    pytest.param(lambda job, lines, sent, out: feeds.start_delivery_metrics(job, lines, sent, out[0], out[2]), id="metrics"),
 ]
 
 
