@@ -8,7 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from feedlake.operators import deliveries, layouts, members, quality, refine, sketches
-from feedlake.plans.feed import FeedJob
+from feedlake.plans import queries as q
+from feedlake.plans.feed import SESSION_SETTINGS, FeedJob
 from feedlake.plans.upsert import MemberTable
 from feedlake.session import new_run_folder
 from feedlake.sinks import layers
@@ -216,3 +217,18 @@ def test_streamed_lines_of_one_file_are_spread_over_tasks(spark, job, monkeypatc
     outputs = [f"{root}/{name}" for name in ("out", "quarantine", "chk")]
     start(job, *(stream(spark, f"{root}/{n}", rows.schema) for n, rows in enumerate(tables)), outputs).awaitTermination()
     assert sum(sizes) == job.lines.count() and max(sizes) < sum(sizes) / 2
+
+
+def test_documents_of_a_large_file_are_written_by_many_tasks(spark, job, tmp_path, monkeypatch):
+    """Nearly all lines lie in one file that one task reads, beside many small files with a task each."""
+    monkeypatch.setitem(SESSION_SETTINGS, "spark.sql.files.openCostInBytes", "16m")
+    for table in ("layouts", "deliveries"):
+        getattr(job.tables, table).write.parquet(f"{tmp_path}/feed_{table}.parquet")
+    job.tables.history.write.parquet(f"{tmp_path}/load_history.parquet")
+    files = 4 * spark.sparkContext.defaultParallelism
+    other = spark.range(files).repartition(files, "id").select((-F.col("id")).alias("delivery_id"), F.lit(1).alias("line_no"), F.lit("").alias("value"))
+    for rows in (job.tables.lines.coalesce(1), other):
+        rows.write.mode("append").parquet(f"{tmp_path}/feed_lines.parquet")
+    documents = q.sink_documents(spark, str(tmp_path))
+    sizes = [r["count"] for r in documents.groupBy(F.input_file_name()).count().collect()]
+    assert sum(sizes) == job.gold.count() and max(sizes) < sum(sizes) / 2
