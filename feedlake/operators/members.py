@@ -76,14 +76,15 @@ def member_history_scd2(records: DataFrame) -> DataFrame:
     only, whether the delivery opens a version, how many versions precede it,
     and when the last version it opens ends.
     """
-    rec = records.select(*MEMBER, *ORDER, *PAYLOAD, _fields_struct().alias("_f"))
+    rec = records.select(*MEMBER, *ORDER, _fields_struct().alias("_f"))
     inner = Window.partitionBy(*MEMBER, "delivery_id").orderBy("line_no")
     changed = F.col("_prev").isNotNull() & ~F.col("_prev").eqNullSafe(F.col("_f"))
     rec = rec.withColumn("_prev", F.lag("_f").over(inner)).withColumn("_chg", changed.cast("int"))
     rec = rec.withColumn("_k", F.sum("_chg").over(inner.rowsBetween(Window.unboundedPreceding, 0)))
     # Both the per-delivery summary and the in-delivery starts read this frame;
     # materialising it once keeps the input (and its shuffle) from running twice.
-    rec = checkpoint(rec)
+    # It holds each record's fields once.
+    rec = checkpoint(rec.drop("_prev"))
 
     # Same keys as the window above, so this aggregate needs no further exchange.
     d = rec.groupBy(*MEMBER, "delivery_id").agg(
@@ -122,9 +123,9 @@ def member_history_scd2(records: DataFrame) -> DataFrame:
         d.where(F.col("_opens") == 1), F.col("offset") + 1, F.col("first_line"), {f: F.col(f"_first.{f}") for f in PAYLOAD}
     )
     keys = d.select(*MEMBER, "delivery_id", "effective_date", "_opens", "n_starts", "offset", "next_eff")
-    inside = rec.where(F.col("_chg") == 1).select(*MEMBER, "delivery_id", "line_no", "_k", *PAYLOAD).join(keys, [*MEMBER, "delivery_id"])
+    inside = rec.where(F.col("_chg") == 1).select(*MEMBER, "delivery_id", "line_no", "_k", "_f").join(keys, [*MEMBER, "delivery_id"])
     within = versions(
-        inside, F.col("offset") + F.col("_opens") + F.col("_k"), F.col("line_no"), {f: F.col(f) for f in PAYLOAD}
+        inside, F.col("offset") + F.col("_opens") + F.col("_k"), F.col("line_no"), {f: F.col(f"_f.{f}") for f in PAYLOAD}
     )
     return opening.unionByName(within)
 
