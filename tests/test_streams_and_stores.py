@@ -185,15 +185,15 @@ def test_lines_of_one_large_file_are_spread_over_tasks(spark, tmp_path):
     for table in ("feed_layouts", "feed_deliveries", "load_history"):
         spark.range(1).write.parquet(f"{tmp_path}/{table}.parquet")
     files = 4 * spark.sparkContext.defaultParallelism
-    for rows in (spark.range(100 * files).coalesce(1), spark.range(files).repartition(files, "id")):
-        rows.select(F.lit(1).alias("delivery_id"), F.col("id").alias("line_no")).write.option("maxRecordsPerFile", 100 * files).mode("append").parquet(f"{tmp_path}/feed_lines.parquet")
+    for rows in (spark.range(10_000 * files).coalesce(1), spark.range(files).repartition(files, "id")):
+        rows.select(F.lit(1).alias("delivery_id"), F.col("id").alias("line_no")).write.option("maxRecordsPerFile", 10_000 * files).mode("append").parquet(f"{tmp_path}/feed_lines.parquet")
     job = FeedJob.read(spark, str(tmp_path))
     spark.conf.set("spark.sql.files.openCostInBytes", "16m")
     try:
         sizes = [r["count"] for r in job.spread_lines.groupBy(F.spark_partition_id()).count().collect()]
     finally:
         spark.conf.unset("spark.sql.files.openCostInBytes")
-    assert sum(sizes) == 101 * files and max(sizes) < 10 * files
+    assert sum(sizes) == 10_001 * files and max(sizes) < sum(sizes) / 10
 
 
 STARTS = [
